@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from marketspark.sources.html import rate_table_rows
 from marketspark.sources.payloads import kline_elements
 
-# Source name, page size and the function that lists a body's decoded elements.
+# Source name, page size, the function that lists a body's decoded elements, and
+# whether elements count once per distinct date (candles keep one element per date).
 PAGED_SOURCES = {
-    "klines": (1000, lambda body: kline_elements(body)),  # one element per distinct date
-    "fx_table": (10, lambda body: rate_table_rows(body, "rate_grid")),
+    "klines": (1000, lambda body: kline_elements(body), True),
+    "fx_table": (10, lambda body: rate_table_rows(body, "rate_grid"), False),
 }
 
 REQUEST = ["source", "series", "request_date"]
@@ -34,7 +35,7 @@ def page_summaries(payloads: DataFrame, sources: dict | None = None) -> DataFram
     earliest element date and page size."""
     sources = sources or PAGED_SOURCES
     parts = []
-    for name, (size, elements) in sources.items():
+    for name, (size, elements, per_date) in sources.items():
         rows = payloads.where(F.col("source") == name).select(
             *REQUEST, "page", "fetch_id", "fetched_at", "status",
             elements(F.col("body")).alias("els"),
@@ -44,7 +45,9 @@ def page_summaries(payloads: DataFrame, sources: dict | None = None) -> DataFram
                 *REQUEST, "page", "fetch_id", "fetched_at",
                 (F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("els").isNotNull()).alias("ok"),
                 F.coalesce(
-                    F.size(F.array_distinct(F.transform("els", lambda e: e["date"]))), F.lit(0)
+                    F.size(F.array_distinct(F.transform("els", lambda e: e["date"])))
+                    if per_date else F.size("els"),
+                    F.lit(0),
                 ).alias("n"),
                 F.array_min(F.transform("els", lambda e: e["date"])).alias("min_date"),
                 F.lit(size).alias("page_size"),
