@@ -41,6 +41,7 @@ def _amount(x: str) -> str:
 def _elements(name: str, source: str, path: str, top: str, extra: str = "") -> str:
     """CTEs ``{name}_p`` (distinct good responses) and ``{name}_e`` (elements)."""
     cond = f"{_jt('body', path)} = 'ARRAY'" if path != "$" else f"{_jt('body')} = 'ARRAY'"
+    safe = "CASE WHEN json_valid(body) THEN body END"
     return f"""
 {name}_p AS (
   SELECT DISTINCT fetch_id, source, series, page, request_date, fetched_at, body FROM payloads
@@ -48,8 +49,8 @@ def _elements(name: str, source: str, path: str, top: str, extra: str = "") -> s
     AND {cond} {extra}),
 {name}_e AS (
   SELECT fetch_id, source, series, page, request_date, fetched_at,
-         unnest(json_extract(body, '{path}[*]')) AS e,
-         generate_subscripts(json_extract(body, '{path}[*]'), 1) - 1 AS position
+         unnest(json_extract({safe}, '{path}[*]')) AS e,
+         generate_subscripts(json_extract({safe}, '{path}[*]'), 1) - 1 AS position
   FROM {name}_p)"""
 
 
@@ -296,3 +297,533 @@ SELECT source, series, count(*) AS total, count(*) FILTER (WHERE class = 'ok') A
        count(*) FILTER (WHERE class = 'failed') AS failed, count(*) FILTER (WHERE class = 'empty') AS empty,
        count(*) FILTER (WHERE class = 'malformed') AS malformed
 FROM cls GROUP BY source, series"""
+
+
+def _newest(partition: str) -> str:
+    return (f"QUALIFY row_number() OVER (PARTITION BY {partition} "
+            f"ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1")
+
+
+def _band(score: str, field: int = 0) -> str:
+    """English label (0), Korean label (1) or colour (2) of a score's sentiment band."""
+    bands = [(24, ("Extreme Fear", "극도의 공포", "#dc2626")), (44, ("Fear", "공포", "#ea580c")),
+             (55, ("Neutral", "중립", "#ca8a04")), (75, ("Greed", "탐욕", "#16a34a"))]
+    whens = " ".join(f"WHEN {score} <= {b} THEN '{v[field]}'" for b, v in bands)
+    last = ("Extreme Greed", "극도의 탐욕", "#15803d")[field]
+    return f"(CASE WHEN {score} IS NULL THEN NULL {whens} ELSE '{last}' END)"
+
+
+RUN_DATE = "DATE '2025-01-04'"
+GOLD_SPOT_DATE = "DATE '2024-03-30'"
+START = "DATE '2017-01-01'"
+
+# --- histories --------------------------------------------------------------------------------
+
+FX_HISTORY = f"""
+fx_history AS (
+  SELECT date, rate AS usd_krw_rate FROM fx
+  WHERE fetch_id IN (SELECT fetch_id FROM kept WHERE source = 'fx_table')
+  {_newest('date')})"""
+
+GOLD_HISTORY = _SETTLEMENT + """,
+gold_history AS (
+  SELECT date, krx FROM gs WHERE krx IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY date ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
+
+COIN_PRICES = f"""
+sym AS (SELECT DISTINCT asset, symbol FROM asset_symbols WHERE exchange = 'spot_usdt'),
+kl_daily AS (
+  SELECT series, date, close FROM kl
+  WHERE fetch_id IN (SELECT fetch_id FROM kept WHERE source = 'klines')
+  {_newest('series, date')}),
+coin_primary AS (
+  SELECT s.asset, d.date, d.close AS price, 'klines' AS source
+  FROM kl_daily d JOIN sym s ON d.series = s.symbol),
+mc_daily AS (SELECT series AS asset, date, price FROM mc {_newest('series, date')}),
+coin_prices AS (
+  SELECT * FROM coin_primary
+  UNION ALL
+  SELECT asset, date, price, 'market_chart' AS source FROM mc_daily
+  WHERE asset NOT IN (SELECT asset FROM coin_primary))"""
+
+CRYPTO_DAILY = f"""
+crypto_daily AS (SELECT date, score, classification FROM cs {_newest('date')})"""
+
+STOCK_DAILY = f"""
+stock_daily AS (SELECT date, score FROM ss {_newest('date')})"""
+
+FX_RATE_HISTORY_SQL = _with(PAGES, FX_HISTORY) + "\nSELECT date, usd_krw_rate FROM fx_history"
+GOLD_LOCAL_HISTORY_SQL = _with(GOLD_HISTORY) + "\nSELECT date, krx FROM gold_history"
+COIN_PRICE_HISTORY_SQL = _with(PAGES, MARKET_CHART, COIN_PRICES) + "\nSELECT asset, date, price, source FROM coin_prices"
+CRYPTO_SENTIMENT_TABLE_SQL = _with(CRYPTO_SENTIMENT, CRYPTO_DAILY) + """
+SELECT date, score AS fear_greed_value, classification FROM crypto_daily"""
+
+# --- panels -----------------------------------------------------------------------------------
+
+STOCK_PANEL = f"""
+idx AS (SELECT ticker, date, close FROM bar_close
+        WHERE ticker IN ('^TCX', '^BRD') AND date >= {START}),
+stock_score AS (SELECT date, score FROM stock_daily WHERE date >= {START}),
+stock_dates AS (SELECT date FROM idx UNION SELECT date FROM stock_score),
+stock_panel AS (
+  SELECT d.date, n.close AS nasdaq, s.close AS sp500, sc.score AS fear_greed
+  FROM stock_dates d
+  LEFT JOIN idx n ON n.date = d.date AND n.ticker = '^TCX'
+  LEFT JOIN idx s ON s.date = d.date AND s.ticker = '^BRD'
+  LEFT JOIN stock_score sc ON sc.date = d.date)"""
+
+COIN_PANEL = """
+panel_prices AS (
+  SELECT * FROM coin_prices WHERE asset IN ('axc-coin', 'brn-chain', 'cyl-network', 'dmt-token')),
+coin_dates AS (SELECT date FROM panel_prices UNION SELECT date FROM crypto_daily),
+coin_panel AS (
+  SELECT d.date, c.score AS crypto_fear_greed,
+         max(p.price) FILTER (WHERE p.asset = 'axc-coin') AS axc,
+         max(p.price) FILTER (WHERE p.asset = 'brn-chain') AS brn,
+         max(p.price) FILTER (WHERE p.asset = 'cyl-network') AS cyl,
+         max(p.price) FILTER (WHERE p.asset = 'dmt-token') AS dmt
+  FROM coin_dates d LEFT JOIN crypto_daily c ON c.date = d.date
+  LEFT JOIN panel_prices p ON p.date = d.date
+  GROUP BY d.date, c.score)"""
+
+VOLATILITY = f"""
+vol_stored AS (SELECT date, value AS close_price, written_at FROM stored_closes WHERE series = '^VLT'),
+vol_in AS (
+  SELECT date, round_even(close * 100, 0) / 100 + 0.0 AS close_price FROM bar_close
+  WHERE ticker = '^VLT' AND close IS NOT NULL
+    AND ((SELECT count(*) FROM vol_stored) = 0
+         OR date BETWEEN {RUN_DATE} - 7 AND {RUN_DATE})),
+vol_old AS (
+  SELECT date, close_price FROM vol_stored
+  QUALIFY row_number() OVER (PARTITION BY date ORDER BY written_at DESC, close_price DESC NULLS LAST) = 1),
+volatility AS (
+  SELECT date, close_price FROM vol_in
+  UNION ALL
+  SELECT date, close_price FROM vol_old WHERE date NOT IN (SELECT date FROM vol_in))"""
+
+STOCK_PANEL_SQL = _with(BAR_CLOSES, STOCK_SENTIMENT, STOCK_DAILY, STOCK_PANEL) + "\nSELECT * FROM stock_panel"
+COIN_PANEL_SQL = _with(PAGES, MARKET_CHART, CRYPTO_SENTIMENT, COIN_PRICES, CRYPTO_DAILY, COIN_PANEL) + """
+SELECT date, crypto_fear_greed, axc, brn, cyl, dmt FROM coin_panel"""
+VOLATILITY_REFRESH_SQL = _with(BAR_CLOSES, VOLATILITY) + "\nSELECT date, close_price FROM volatility"
+
+# --- premiums ---------------------------------------------------------------------------------
+
+COIN_PREMIUM = f"""
+local_daily AS (SELECT date, price FROM dc WHERE series = 'KRW-AXC' {_newest('date')}),
+local_n AS (SELECT * FROM local_daily ORDER BY date DESC LIMIT 200),
+foreign_daily AS (SELECT date, close FROM kl WHERE series = 'AXCUSDT' {_newest('date')}),
+coin_premium AS (
+  SELECT l.date, l.price AS local_price_krw, f.close AS foreign_price_usd, r.close AS usd_krw_rate,
+         round_even((l.price / nullif(f.close * r.close, 0) - 1) * 100 * 100, 0) / 100 + 0.0
+           AS premium_percent
+  FROM local_n l
+  JOIN foreign_daily f ON f.date = l.date AND f.date >= (SELECT min(date) FROM local_n)
+  JOIN bar_close r ON r.date = l.date AND r.ticker = 'KRW=X')"""
+
+GOLD_PREMIUM = f"""
+gold_premium AS (
+  SELECT k.date, k.krx, u.close AS usd, f.usd_krw_rate,
+         round_even((k.krx / nullif((u.close / 31.1035) * f.usd_krw_rate, 0) - 1) * 100 * 100, 0) / 100 + 0.0
+           AS premium_percent
+  FROM gold_history k
+  JOIN bar_close u ON u.date = k.date AND u.ticker = 'GLD=F'
+  JOIN fx_history f ON f.date = k.date
+  WHERE k.date BETWEEN {START} AND {RUN_DATE})"""
+
+COIN_PREMIUM_HISTORY_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, COIN_PREMIUM) + "\nSELECT * FROM coin_premium"
+GOLD_PREMIUM_HISTORY_SQL = _with(PAGES, GOLD_HISTORY, BAR_CLOSES, FX_HISTORY, GOLD_PREMIUM) + """
+SELECT * FROM gold_premium"""
+
+
+def _exact2(x: str) -> str:
+    return f"(CAST(printf('%.2f', {x}) AS DOUBLE) + 0.0)"
+
+
+COIN_PREMIUM_SPOT_SQL = _with(BAR_CLOSES) + f""",
+vq AS (
+  SELECT asset, venue, (ts AT TIME ZONE 'UTC')::DATE AS date, ts, quote_id, value FROM quotes
+  WHERE value IS NOT NULL AND NOT {_nan('value')} AND value <> 0),
+lq AS (
+  SELECT * FROM vq WHERE date = {RUN_DATE}
+  QUALIFY row_number() OVER (PARTITION BY asset, venue ORDER BY ts DESC, quote_id DESC) = 1),
+fb AS (
+  SELECT close FROM bc WHERE ticker = 'KRW=X' AND date BETWEEN {RUN_DATE} - 5 AND {RUN_DATE}
+    AND close IS NOT NULL AND close <> 0
+  ORDER BY date DESC, loaded_at DESC, close DESC LIMIT 1),
+rate AS (
+  SELECT coalesce((SELECT value FROM lq WHERE asset = 'USDKRW' AND venue = 'fx'),
+                  (SELECT close FROM fb)) AS r)
+SELECT l.asset, {RUN_DATE} AS date, l.value AS local_price_krw, {_exact2('f.value')} AS foreign_price_usd,
+       {_exact2('rate.r')} AS usd_krw_rate,
+       {_exact2('(l.value / nullif(f.value * rate.r, 0) - 1) * 100')} AS premium_percent
+FROM lq l JOIN lq f ON f.asset = l.asset AND f.venue = 'foreign', rate
+WHERE l.venue = 'local' AND l.asset NOT IN ('USDKRW', 'GOLD') AND rate.r IS NOT NULL"""
+
+GOLD_PREMIUM_SPOT_SQL = _with(BAR_CLOSES) + f""",
+px AS ({PAGE_PRICES_SQL.replace("WITH p AS", "WITH p0 AS").replace("FROM p\n", "FROM p0\n")}),
+krx AS (SELECT price AS krx FROM px WHERE request_date = {GOLD_SPOT_DATE}
+        ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1),
+lab AS ({LABELLED_RATES_SQL.replace("WITH p AS", "WITH p1 AS").replace("FROM p\n", "FROM p1\n")}),
+spot AS (SELECT value AS rate FROM lab WHERE request_date = {GOLD_SPOT_DATE}
+         ORDER BY fetched_at DESC, fetch_id DESC LIMIT 1),
+fb AS (SELECT close FROM bc WHERE ticker = 'KRW=X' AND date BETWEEN {GOLD_SPOT_DATE} - 5 AND {GOLD_SPOT_DATE}
+       ORDER BY date DESC, loaded_at DESC, close DESC NULLS LAST LIMIT 1),
+usd AS (SELECT close AS usd FROM bc WHERE ticker = 'GLD=F' AND date <= {GOLD_SPOT_DATE}
+        ORDER BY date DESC, loaded_at DESC, close DESC NULLS LAST LIMIT 1),
+v AS (SELECT (SELECT krx FROM krx) AS krx, (SELECT usd FROM usd) AS usd,
+             coalesce((SELECT rate FROM spot), (SELECT close FROM fb)) AS rate)
+SELECT {GOLD_SPOT_DATE} AS date, krx, usd, rate AS usd_krw_rate,
+       {_exact2('(krx / ((usd / 31.1035) * rate) - 1) * 100')} AS premium_percent
+FROM v WHERE krx IS NOT NULL AND usd IS NOT NULL AND rate IS NOT NULL AND rate <> 0"""
+
+PREMIUM_WITH_SENTIMENT_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, COIN_PREMIUM, CRYPTO_SENTIMENT,
+                                   CRYPTO_DAILY) + f"""
+SELECT p.date, p.premium_percent, c.score, {_band('c.score')} AS label
+FROM coin_premium p LEFT JOIN crypto_daily c ON c.date = p.date"""
+
+# --- dashboard ----------------------------------------------------------------------------------
+
+
+def _points(parts: list[tuple[str, str, str]], period_days: int = 365) -> str:
+    """Chart points of (series name, table, column) over the trailing period ending at
+    2025-01-04 12:00 UTC."""
+    union = "\n  UNION ALL\n  ".join(
+        f"SELECT '{name}' AS series, date, CAST({col} AS DOUBLE) AS value FROM {table}"
+        for name, table, col in parts)
+    return f"""
+SELECT series, CAST(date - DATE '1970-01-01' AS BIGINT) * 86400000 AS epoch_ms, value
+FROM ({union}) pts
+WHERE value IS NOT NULL AND NOT {_nan('value')}
+  AND CAST(date AS TIMESTAMP) BETWEEN TIMESTAMP '2025-01-04 12:00:00' - INTERVAL {period_days} DAY
+                                  AND TIMESTAMP '2025-01-04 12:00:00'"""
+
+
+CHART_STOCK_VIEW_SQL = _with(BAR_CLOSES, STOCK_SENTIMENT, STOCK_DAILY, STOCK_PANEL, VOLATILITY) + _points(
+    [("nasdaq", "stock_panel", "nasdaq"), ("sp500", "stock_panel", "sp500"),
+     ("fear_greed", "stock_panel", "fear_greed"), ("close_price", "volatility", "close_price")])
+CHART_CRYPTO_VIEW_SQL = _with(PAGES, MARKET_CHART, CRYPTO_SENTIMENT, COIN_PRICES, CRYPTO_DAILY, COIN_PANEL) + _points(
+    [(c, "coin_panel", c) for c in ("crypto_fear_greed", "axc", "brn", "cyl", "dmt")])
+CHART_PREMIUM_VIEW_SQL = _with(PAGES, DAY_CANDLES, BAR_CLOSES, COIN_PREMIUM, GOLD_HISTORY, FX_HISTORY,
+                               GOLD_PREMIUM) + _points(
+    [("coin_premium", "coin_premium", "premium_percent"), ("gold_premium", "gold_premium", "premium_percent")])
+
+SENTIMENT_CARDS_SQL = _with(STOCK_SENTIMENT, STOCK_DAILY, CRYPTO_SENTIMENT, CRYPTO_DAILY) + f""",
+latest AS (
+  (SELECT 'stock' AS market, date, score FROM stock_daily WHERE date >= {START} AND score IS NOT NULL
+   ORDER BY date DESC, score DESC LIMIT 1)
+  UNION ALL
+  (SELECT 'crypto' AS market, date, score FROM crypto_daily WHERE score IS NOT NULL
+   ORDER BY date DESC, score DESC LIMIT 1)),
+markets AS (SELECT * FROM (VALUES ('stock'), ('crypto')) t(market))
+SELECT m.market, l.date, l.score, {_band('l.score', 0)} AS label, {_band('l.score', 1)} AS label_ko,
+       {_band('l.score', 2)} AS color
+FROM markets m LEFT JOIN latest l USING (market)"""
+
+SENTIMENT_BANDS_SQL = f"""
+SELECT score, {_band('score', 0)} AS label, {_band('score', 1)} AS label_ko, {_band('score', 2)} AS color
+FROM (SELECT DISTINCT fear_greed_value AS score FROM legacy_panels)"""
+
+# --- alignment, sources and reductions --------------------------------------------------------
+
+_ALIGNED = [("nasdaq", "tcx"), ("sp500", "brd"), ("volatility", "vlt"), ("gold_usd", "gld"), ("usd_krw", "krw")]
+_ALIGN_COLS = ", ".join(f"max(close) FILTER (WHERE series = '{s}') AS {c}" for s, c in _ALIGNED)
+_ALIGN_IN = ", ".join(f"'{s}'" for s, _ in _ALIGNED)
+
+ALIGNED_OUTER_SQL = _with(CLOSE_BARS) + f"""
+SELECT date, {_ALIGN_COLS} FROM named WHERE series IN ({_ALIGN_IN}) GROUP BY date"""
+
+ALIGNED_INNER_SQL = _with(CLOSE_BARS) + f"""
+SELECT date, {_ALIGN_COLS} FROM named WHERE series IN ({_ALIGN_IN}) GROUP BY date
+HAVING count(DISTINCT series) = 5"""
+
+FORWARD_FILLED_SQL = _with(CLOSE_BARS) + f""",
+a AS (SELECT date, {_ALIGN_COLS} FROM named WHERE series IN ({_ALIGN_IN}) GROUP BY date)
+SELECT date, {", ".join(f"last_value({c} IGNORE NULLS) OVER (ORDER BY date) AS {c}" for _, c in _ALIGNED)}
+FROM a"""
+
+CLIPPED_CLOSES_SQL = _with(DAY_CANDLES, KLINES) + """,
+anchors AS (SELECT substr(series, 5) AS code, min(date) AS anchor FROM dc
+            WHERE series LIKE 'KRW-%' GROUP BY 1)
+SELECT k.fetch_id, k.series, k.request_date, k.fetched_at, CAST(k.position AS INTEGER) AS position,
+       k.date, k.close
+FROM kl k JOIN anchors a ON k.series = a.code || 'USDT' WHERE k.date >= a.anchor"""
+
+SYMBOL_MAP_SQL = """
+WITH assets AS (SELECT asset FROM asset_symbols
+                UNION SELECT series FROM payloads WHERE source = 'market_chart'),
+sym AS (SELECT DISTINCT asset, symbol FROM asset_symbols WHERE exchange = 'spot_usdt')
+SELECT a.asset, s.symbol, CASE WHEN s.symbol IS NOT NULL THEN 'klines' ELSE 'market_chart' END AS source,
+       a.asset AS name
+FROM assets a LEFT JOIN sym s USING (asset)"""
+
+PREFERRED_ROWS_SQL = _with(KLINES, MARKET_CHART) + """,
+sym AS (SELECT DISTINCT asset, symbol FROM asset_symbols WHERE exchange = 'spot_usdt'),
+k AS (SELECT s.asset, 'klines' AS source, kl.fetch_id, CAST(kl.position AS INTEGER) AS position,
+             kl.date, kl.close AS value FROM kl JOIN sym s ON kl.series = s.symbol),
+m AS (SELECT series AS asset, 'market_chart' AS source, fetch_id, CAST(position AS INTEGER) AS position,
+             date, price AS value FROM mc)
+SELECT * FROM k UNION ALL SELECT * FROM m WHERE asset NOT IN (SELECT asset FROM k)"""
+
+RATE_WITH_FALLBACK_SQL = _with(CLOSE_BARS) + f""",
+days AS (SELECT DISTINCT (ts AT TIME ZONE 'UTC')::DATE AS date FROM quotes),
+spot AS (
+  SELECT date, value AS rate FROM (
+    SELECT (ts AT TIME ZONE 'UTC')::DATE AS date, ts, quote_id, value FROM quotes
+    WHERE asset = 'USDKRW' AND venue = 'fx' AND value IS NOT NULL AND NOT {_nan('value')} AND value <> 0)
+  QUALIFY row_number() OVER (PARTITION BY date ORDER BY ts DESC, quote_id DESC) = 1),
+cl AS (SELECT date, close FROM named WHERE series = 'usd_krw' AND close IS NOT NULL AND close <> 0),
+fb AS (SELECT d.date, (SELECT c.close FROM cl c WHERE c.date BETWEEN d.date - 5 AND d.date
+                       ORDER BY c.date DESC LIMIT 1) AS close FROM days d)
+SELECT d.date, coalesce(s.rate, f.close) AS usd_krw_rate,
+       CASE WHEN s.rate IS NOT NULL THEN 'spot' WHEN f.close IS NOT NULL THEN 'close' END AS origin
+FROM days d LEFT JOIN spot s USING (date) LEFT JOIN fb f USING (date)"""
+
+COMPLETE_ASSET_QUOTES_SQL = """
+SELECT quote_id, asset, venue, ts, value FROM quotes
+WHERE asset IN (SELECT asset FROM quotes GROUP BY asset
+                HAVING count(*) FILTER (WHERE venue = 'local') > 0
+                   AND count(*) FILTER (WHERE venue = 'foreign') > 0)"""
+
+APPENDED_BATCHES_SQL = _with(KLINES) + """
+SELECT series, date, value, written_at, NULL::BIGINT AS fetch_id FROM stored_closes
+UNION ALL
+SELECT series, date, close AS value, NULL::TIMESTAMPTZ AS written_at, fetch_id FROM kl"""
+
+NEWEST_ROWS_SQL = """
+SELECT series, date, value, written_at, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY series
+                               ORDER BY date DESC, written_at DESC, value DESC NULLS LAST) AS rank
+  FROM stored_closes) WHERE rank <= 5"""
+
+LAST_WRITTEN_SQL = """
+SELECT series, date, value, written_at FROM stored_closes
+QUALIFY row_number() OVER (PARTITION BY series, date ORDER BY written_at DESC, value DESC NULLS LAST) = 1"""
+
+FIRST_LANDED_CLOSES_SQL = _with(KLINES) + """
+SELECT series, date, close, fetch_id FROM kl
+QUALIFY row_number() OVER (PARTITION BY series, date ORDER BY fetched_at, fetch_id, position) = 1"""
+
+LATEST_SCORES_SQL = """
+SELECT book, date, fear_greed_value AS score FROM legacy_panels WHERE fear_greed_value IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY book ORDER BY date DESC, fear_greed_value DESC) = 1"""
+
+LAST_CLOSES_SQL = _with(BAR_CLOSES) + """
+SELECT ticker, date, close FROM bc
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC, loaded_at DESC, close DESC NULLS LAST) = 1"""
+
+SERIES_EXTENTS_SQL = """
+SELECT series, count(*) AS rows, min(date) AS first_date, max(date) AS last_date
+FROM stored_closes GROUP BY series"""
+
+_SPINE = "unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE"
+
+CALENDAR_SPINE_SQL = f"SELECT series, {_SPINE} AS date FROM stored_closes GROUP BY series"
+
+CALENDAR_ALIGNED_SQL = _with(CLOSE_BARS) + f""",
+spine AS (SELECT series, {_SPINE} AS date FROM named GROUP BY series)
+SELECT s.series, s.date, n.close FROM spine s LEFT JOIN named n USING (series, date)
+WHERE isodow(s.date) <= 5 AND s.date NOT IN (SELECT date FROM holidays WHERE market = 'US')"""
+
+CALENDAR_ISSUES_SQL = f"""
+WITH present AS (SELECT DISTINCT ticker, (ts AT TIME ZONE 'UTC')::DATE AS date FROM bars),
+closed AS (SELECT DISTINCT date FROM holidays WHERE market = 'US'),
+spine AS (SELECT ticker, {_SPINE} AS date FROM present GROUP BY ticker)
+SELECT ticker, date, 'weekend' AS issue FROM present WHERE isodow(date) >= 6
+UNION ALL
+SELECT ticker, date, 'holiday' FROM present WHERE date IN (SELECT date FROM closed)
+UNION ALL
+SELECT s.ticker, s.date, 'missing' FROM spine s
+WHERE isodow(s.date) <= 5 AND s.date NOT IN (SELECT date FROM closed)
+  AND NOT EXISTS (SELECT 1 FROM present p WHERE p.ticker = s.ticker AND p.date = s.date)"""
+
+_FIELDS = ["fear_greed_value", "price_axc_price", "price_brn_price", "price_cyl_price", "price_dmt_price"]
+VALUE_CHECKS_SQL = f"""
+WITH v AS ({" UNION ALL ".join(f"SELECT book, '{f}' AS field, CAST({f} AS DOUBLE) AS v FROM legacy_panels" for f in _FIELDS)})
+SELECT book, field, count(*) AS rows,
+       count(*) FILTER (WHERE v IS NULL OR {_nan('v')}) AS empty,
+       count(*) FILTER (WHERE v IS NOT NULL AND NOT {_nan('v')} AND CASE WHEN field = 'fear_greed_value'
+                         THEN v < 0 OR v > 100 ELSE v <= 0 END) AS out_of_range
+FROM v GROUP BY book, field"""
+
+# --- projections and filters ---------------------------------------------------------------------
+
+RENAMED_PANELS_SQL = """
+SELECT book, date, fear_greed_value AS crypto_fear_greed, price_axc_price AS axc, price_brn_price AS brn,
+       price_cyl_price, price_dmt_price, classification FROM legacy_panels"""
+SELECTED_PANEL_COLUMNS_SQL = "SELECT date, book, price_dmt_price, fear_greed_value FROM legacy_panels"
+MIGRATED_PANELS_SQL = """
+SELECT book, date, fear_greed_value AS crypto_fear_greed_value, price_axc_price AS axc,
+       price_brn_price AS brn, price_cyl_price AS cyl, price_dmt_price AS dmt FROM legacy_panels"""
+PANELS_WITHOUT_CLASSIFICATION_SQL = """
+SELECT book, date, fear_greed_value, price_axc_price, price_brn_price, price_cyl_price, price_dmt_price
+FROM legacy_panels"""
+CLEANED_CLOSES_SQL = f"""
+SELECT series, date, round_even(value * 100, 0) / 100 + 0.0 AS value, written_at FROM stored_closes
+WHERE value IS NOT NULL AND NOT {_nan('value')} AND series IS NOT NULL AND date IS NOT NULL
+  AND written_at IS NOT NULL"""
+RUN_DATE_ROWS_SQL = f"SELECT * FROM stored_closes WHERE date = {RUN_DATE}"
+DATE_RANGE_ROWS_SQL = "SELECT * FROM stored_closes WHERE date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31'"
+TRAILING_ROWS_SQL = """
+SELECT * FROM stored_closes
+WHERE CAST(date AS TIMESTAMP) BETWEEN TIMESTAMP '2025-01-04 12:00:00' - INTERVAL 90 DAY
+                                AND TIMESTAMP '2025-01-04 12:00:00'"""
+SWITCHED_ON_SERIES_SQL = """
+SELECT book, date, 'price_axc_price' AS series, price_axc_price AS value FROM legacy_panels
+UNION ALL SELECT book, date, 'price_cyl_price', price_cyl_price FROM legacy_panels
+UNION ALL SELECT book, date, 'fear_greed_value', CAST(fear_greed_value AS DOUBLE) FROM legacy_panels"""
+PRESENT_RATES_SQL = f"""
+SELECT quote_id, asset, venue, ts, value FROM quotes
+WHERE asset = 'USDKRW' AND venue = 'fx' AND value IS NOT NULL AND NOT {_nan('value')} AND value <> 0"""
+DATE_POSITIONS_SQL = """
+SELECT series, date, value, written_at,
+       row_number() OVER (PARTITION BY series ORDER BY date, written_at, value NULLS LAST) - 1 AS position
+FROM stored_closes"""
+SNAPSHOT_ROWS_SQL = "SELECT series, date, value, written_at FROM stored_closes"
+
+UPSERTED_CLOSES_SQL = _with(KLINES) + """,
+stored AS (
+  SELECT series, date, value, written_at FROM stored_closes
+  QUALIFY row_number() OVER (PARTITION BY series, date ORDER BY written_at DESC, value DESC NULLS LAST) = 1),
+incoming AS (
+  SELECT regexp_replace(lower(series), 'usdt$', '') AS series, date, close AS value,
+         fetched_at AS written_at FROM kl
+  QUALIFY row_number() OVER (PARTITION BY regexp_replace(lower(series), 'usdt$', ''), date
+                             ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1)
+SELECT * FROM incoming
+UNION ALL
+SELECT * FROM stored s
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.series = s.series AND i.date = s.date)"""
+
+# --- CSV text and scalar functions ----------------------------------------------------------------
+
+_CELL_TRIM = r"'^[ \t\r]+|[ \t\r]+$'"
+LENIENT = f"""
+ln AS (SELECT DISTINCT file, line_no, text FROM csv_lines),
+hdr AS (SELECT file, list_transform(string_split(text, ','), lambda x: regexp_replace(x, {_CELL_TRIM}, '', 'g'))
+          AS header FROM ln WHERE line_no = 1),
+bod AS (SELECT file, line_no, list_transform(string_split(text, ','), lambda x: regexp_replace(x, {_CELL_TRIM}, '', 'g'))
+          AS cells FROM ln WHERE line_no > 1),
+lr AS (SELECT b.file, b.line_no, b.cells, h.header FROM bod b JOIN hdr h USING (file) WHERE b.cells[1] <> ''),
+lx AS (SELECT file, line_no, cells, header, unnest(generate_series(2, len(header))) AS i FROM lr),
+lenient AS (SELECT file, line_no, cells[1] AS date_text, header[i] AS field, cells[i] AS value_text FROM lx)"""
+
+LENIENT_ROWS_SQL = _with(LENIENT) + "\nSELECT file, line_no, date_text, field, value_text FROM lenient"
+
+
+def _any_date(t: str) -> str:
+    return rf"""(CASE
+  WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST({t} AS DATE)
+  WHEN regexp_full_match({t}, '\d{{4}}-\d{{2}}-\d{{2}}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+    THEN TRY_CAST(substr({t}, 1, 10) AS DATE)
+  WHEN regexp_full_match({t}, '\d{{4}}\.\d{{1,2}}\.\d{{1,2}}') THEN TRY_CAST(
+    split_part({t}, '.', 1) || '-' || lpad(split_part({t}, '.', 2), 2, '0') || '-' ||
+    lpad(split_part({t}, '.', 3), 2, '0') AS DATE) END)"""
+
+
+PARSED_DATES_SQL = _with(LENIENT) + f"""
+SELECT DISTINCT file, line_no, date_text,
+       {_any_date(f"regexp_replace(date_text, {TRIM}, '', 'g')")} AS date FROM lenient"""
+
+PARSED_AMOUNTS_SQL = _with(LENIENT) + f"""
+SELECT file, line_no, field, value_text, {_amount('value_text')} AS amount FROM lenient"""
+
+PREFIX_NUMBERS_SQL = _with(LENIENT) + r"""
+SELECT file, line_no, field, value_text,
+       TRY_CAST(nullif(regexp_extract(value_text, '^\s*([+-]?\d+)', 1), '') AS INTEGER) + 0 AS as_int,
+       TRY_CAST(nullif(regexp_extract(value_text, '^\s*([+-]?\d+(\.\d+)?)', 1), '') AS DOUBLE) + 0.0 AS as_double
+FROM lenient"""
+
+CHART_TEXT_POINTS_SQL = _with(LENIENT) + r""",
+p AS (
+  SELECT file, line_no,
+         CASE WHEN regexp_full_match(date_text, '\d{4}-\d{2}-\d{2}') THEN TRY_CAST(date_text AS DATE) END AS d,
+         TRY_CAST(nullif(regexp_extract(value_text, '^\s*([+-]?\d+(\.\d+)?)', 1), '') AS DOUBLE) + 0.0 AS value
+  FROM lenient WHERE file LIKE '%\_price.csv' ESCAPE '\' AND field = 'price')
+SELECT file, line_no, CAST(d - DATE '1970-01-01' AS BIGINT) * 86400000 AS epoch_ms, value FROM p
+WHERE d IS NOT NULL AND value IS NOT NULL"""
+
+FIRST_NUMBERS_SQL = f"""
+SELECT file, line_no, {_dec("replace(regexp_extract(text, '[0-9,.]+', 0), ',', '')")} AS number FROM csv_lines"""
+
+HALF_EVEN_ROUNDED_SQL = f"""
+SELECT quote_id, value, round_even(value * 100, 0) / 100 + 0.0 AS r2,
+       round_even(value * 10000, 0) / 10000 + 0.0 AS r4
+FROM quotes WHERE value IS NOT NULL AND NOT {_nan('value')}"""
+
+EXACT_ROUNDED_SQL = f"""
+SELECT quote_id, value, {_exact2('value')} AS r2
+FROM quotes WHERE value IS NOT NULL AND NOT {_nan('value')}"""
+
+FORMATTED_DATES_SQL = """
+SELECT date, strftime(date, '%Y-%m-%d') AS iso, strftime(date, '%Y%m%d') AS compact,
+       CAST(date - DATE '1970-01-01' AS BIGINT) * 86400000 AS epoch_ms
+FROM (SELECT DISTINCT date FROM stored_closes)"""
+
+_MANIFEST = ", ".join(f"('{m}')" for m in ["axc_price.csv", "brn_price.csv", "cyl_price.csv", "dmt_price.csv",
+                                          "crypto_fear_greed.csv", "vix_index.csv"])
+CATALOG_SQL = f"""
+WITH f AS (
+  SELECT regexp_extract(file, '(^|/)exports/([^/]+)/', 2) AS book, regexp_extract(file, '([^/]+)$', 1) AS name,
+         line_no, regexp_replace(split_part(text, ',', 1), {_CELL_TRIM}, '', 'g') AS first
+  FROM (SELECT DISTINCT file, line_no, text FROM csv_lines)),
+c AS (SELECT book, name, count(*) AS lines, count(*) FILTER (WHERE line_no > 1 AND first <> '') AS rows
+      FROM f WHERE book <> '' GROUP BY book, name),
+m AS (SELECT b.book, n.name FROM (SELECT DISTINCT book FROM c) b, (VALUES {_MANIFEST}) n(name))
+SELECT m.book, m.name,
+       CASE WHEN coalesce(c.lines, 0) = 0 THEN 'missing' WHEN coalesce(c.rows, 0) = 0 THEN 'empty' ELSE 'ok' END
+         AS status,
+       coalesce(c.rows, 0) AS rows
+FROM m LEFT JOIN c USING (book, name)"""
+
+_EXPORTS = [("axc_price.csv|price", "axc"), ("brn_price.csv|price", "brn"), ("cyl_price.csv|price", "cyl"),
+            ("dmt_price.csv|price", "dmt"), ("crypto_fear_greed.csv|fear_greed_value", "crypto_fear_greed"),
+            ("crypto_fear_greed.csv|classification", "classification")]
+CONSOLIDATED_PANELS_SQL = _with(LENIENT) + rf""",
+cells AS (
+  SELECT regexp_extract(file, '(^|/)exports/([^/]+)/', 2) AS book,
+         CASE regexp_extract(file, '([^/]+)$', 1) || '|' || field
+           {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in _EXPORTS)} END AS series,
+         line_no,
+         CASE WHEN regexp_full_match(date_text, '\d{{4}}-\d{{2}}-\d{{2}}') THEN TRY_CAST(date_text AS DATE) END AS date,
+         value_text
+  FROM lenient),
+latest AS (
+  SELECT * FROM cells WHERE book <> '' AND series IS NOT NULL AND date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY book, series, date ORDER BY line_no DESC) = 1)
+SELECT book, date,
+       {", ".join(f"max(CASE WHEN series = '{c}' THEN {_dec('value_text')} END) AS {c}" for c in ("axc", "brn", "cyl", "dmt"))},
+       max(CASE WHEN series = 'crypto_fear_greed' AND regexp_full_match(value_text, '[+-]?\d+')
+           THEN TRY_CAST(value_text AS INTEGER) END) AS crypto_fear_greed,
+       max(CASE WHEN series = 'classification' THEN value_text END) AS classification
+FROM latest GROUP BY book, date"""
+
+# --- streaming ----------------------------------------------------------------------------------
+
+DECODED_VALUES_SQL = _with(STOCK_SENTIMENT, CRYPTO_SENTIMENT, KLINES, MARKET_CHART, DAY_CANDLES) + """
+SELECT fetch_id, CAST(position AS INTEGER) AS position, 'stock_sentiment' AS source, series, fetched_at, date,
+       CAST(score AS DOUBLE) AS value FROM ss
+UNION ALL SELECT fetch_id, position, 'crypto_sentiment', series, fetched_at, date, CAST(score AS DOUBLE) FROM cs
+UNION ALL SELECT fetch_id, position, 'klines', series, fetched_at, date, close FROM kl
+UNION ALL SELECT fetch_id, position, 'market_chart', series, fetched_at, date, price FROM mc
+UNION ALL SELECT fetch_id, position, 'day_candles', series, fetched_at, date, price FROM dc"""
+
+REFRESHED_PRICES_SQL = _with(KLINES, MARKET_CHART, DAY_CANDLES) + """,
+el AS (
+  SELECT 'klines' AS source, series, request_date, fetched_at, fetch_id, position, date, close AS value FROM kl
+  UNION ALL SELECT 'market_chart', series, request_date, fetched_at, fetch_id, position, date, price FROM mc
+  UNION ALL SELECT 'day_candles', series, request_date, fetched_at, fetch_id, position, date, price FROM dc)
+SELECT source, series, date, value, fetched_at FROM el WHERE date >= request_date - 7
+QUALIFY row_number() OVER (PARTITION BY source, series, date
+                           ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1"""
+
+REFRESH_FULL_COUNTS_SQL = "WITH payloads AS (SELECT * FROM main.payloads WHERE (fetched_at AT TIME ZONE 'UTC')::DATE <= " \
+    f"{RUN_DATE}), bars AS (SELECT * FROM main.bars WHERE (loaded_at AT TIME ZONE 'UTC')::DATE <= {RUN_DATE}),\n" + \
+    _with(PAGES, MARKET_CHART, DAY_CANDLES, BAR_CLOSES, STOCK_SENTIMENT, STOCK_DAILY, STOCK_PANEL,
+          CRYPTO_SENTIMENT, COIN_PRICES, CRYPTO_DAILY, COIN_PANEL, COIN_PREMIUM, GOLD_HISTORY, FX_HISTORY,
+          GOLD_PREMIUM).removeprefix("WITH ") + f""",
+vol_all AS (SELECT date FROM bar_close WHERE ticker = '^VLT' AND close IS NOT NULL)
+SELECT 'stock' AS table_name, (SELECT count(*) FROM stock_panel) AS rows
+UNION ALL SELECT 'coin', (SELECT count(*) FROM coin_panel)
+UNION ALL SELECT 'volatility', (SELECT count(*) FROM vol_all)
+UNION ALL SELECT 'coin_premium', (SELECT count(*) FROM coin_premium)
+UNION ALL SELECT 'gold_premium', (SELECT count(*) FROM gold_premium)"""
