@@ -226,9 +226,9 @@ v AS (
   SELECT *, CASE
     WHEN source = 'spot_local' AND {_jt('body')} = 'ARRAY'
          AND {_jt('body', '$[0].trade_price')} IN {NUM_TYPES}
-      THEN CAST(json_extract(body, '$[0].trade_price') AS DOUBLE)
+      THEN CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$[0].trade_price') AS DOUBLE)
     WHEN source = 'spot_foreign' AND {_jt('body')} = 'OBJECT'
-      THEN {_dec("json_extract_string(body, '$.price')")} END AS price
+      THEN {_dec("json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.price')")} END AS price
   FROM p)
 SELECT fetch_id, source, series, request_date, fetched_at, price FROM v
 WHERE price IS NOT NULL AND NOT {_nan('price')}"""
@@ -236,7 +236,7 @@ WHERE price IS NOT NULL AND NOT {_nan('price')}"""
 _SETTLEMENT = f"""
 gs AS (
   SELECT DISTINCT fetch_id, request_date AS date, fetched_at,
-         {_dec("trim(replace(json_extract_string(body, '$.result.output[0].end_pr'), ',', ''))")} AS krx
+         {_dec("trim(replace(json_extract_string(CASE WHEN json_valid(body) THEN body END, '$.result.output[0].end_pr'), ',', ''))")} AS krx
   FROM payloads
   WHERE source = 'gold_settlement' AND status = 200 AND trim(body) <> ''
     AND {_jt('body')} = 'OBJECT' AND {_jt('body', '$.result.output')} = 'ARRAY')"""
