@@ -24,7 +24,10 @@ def work_root(spark: SparkSession) -> str:
     set ``spark.checkpoint.dir`` (a machine-local folder is not shared by executors).
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
@@ -97,9 +100,11 @@ def upsert_table(
         merged = upsert(base, incoming, keys, incoming_order, existing_order)
     if partition_by == "year":
         merged = merged.withColumn("year", F.year("date"))
+    work_root(spark)
     staged = merged.checkpoint(eager=True)
-    writer = staged.repartition(*([partition_by] if partition_by else [])) if partition_by else staged
-    writer = writer.sortWithinPartitions(*keys).write.mode("overwrite")
+    if partition_by:
+        staged = staged.repartition(partition_by)
+    writer = staged.sortWithinPartitions(*keys).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.parquet(path)
