@@ -7,6 +7,8 @@ import pytest
 
 from marketspark import jobs
 
+from compare import rows_of_spark
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
 
@@ -44,3 +46,29 @@ def test_series_filters_reach_the_scan(spark, data_dir):
     plan = plan_of(df)
     assert "PushedFilters: [IsNotNull(series), EqualTo(series,KRW-AXC)" in plan or "EqualTo(series,KRW-AXC)" in plan
     assert "EqualTo(ticker,KRW=X)" in plan or "In(ticker, [KRW=X])" in plan
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES
+ALL_JOBS = sorted(name for name in dir(jobs) if name.endswith("_job"))
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_no_cross_join_or_python_in_any_job(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))
+    plan = plan_of(df)
+    assert not [node for node in FORBIDDEN if node in plan]
+
+
+@pytest.mark.parametrize("job", [jobs.coin_panel_job, jobs.sort_by_date_job, jobs.consolidate_panels_job,
+                                 jobs.check_calendar_job, jobs.assemble_pages_job])
+def test_results_do_not_depend_on_partitioning(spark, data_dir, job):
+    root = os.path.join(data_dir, "odd")
+    results = []
+    for n in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        try:
+            results.append(rows_of_spark(job(spark, root)))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]

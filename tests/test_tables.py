@@ -80,3 +80,29 @@ def test_stream_decode_equals_batch_and_quarantines(spark, data_dir, scratch_dir
     assert got == want
     q = spark.read.parquet(quarantine)
     assert q.count() == q.select("fetch_id").distinct().count()
+
+
+def test_daily_refresh_is_idempotent(spark, data_dir, scratch_dir):
+    import datetime as dt
+
+    from marketspark.plans import refresh
+
+    root = os.path.join(data_dir, "sf0.01")
+
+    def read(name):
+        return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
+
+    out = os.path.join(scratch_dir, "tables")
+    run_date = dt.date(2025, 1, 4)
+    p, b, q, s = read("payloads"), read("bars"), read("quotes"), read("asset_symbols")
+    refresh.refresh_all_full(spark, p, b, s, out, run_date - dt.timedelta(days=1))
+
+    def snapshot():
+        return {t: sorted(map(tuple, spark.read.parquet(os.path.join(out, t)).collect()), key=repr)
+                for t in refresh.TABLES}
+
+    first_counts = sorted(map(tuple, refresh.refresh_all_daily(spark, p, b, q, s, out, run_date).collect()))
+    first = snapshot()
+    second_counts = sorted(map(tuple, refresh.refresh_all_daily(spark, p, b, q, s, out, run_date).collect()))
+    assert first_counts == second_counts
+    assert snapshot() == first
