@@ -29,7 +29,7 @@ from marketspark.functions import (
     sentiment_band,
 )
 from marketspark.operators import align, calendar, columns, dedup, filters, sets
-from marketspark.plans import dashboard, history, maintenance, panels, premiums, refresh
+from marketspark.plans import dashboard, history, maintenance, monitoring, panels, premiums, refresh
 from marketspark.sources import bars as bar_source
 from marketspark.sources import csv as csv_source
 from marketspark.sources import html, pages, payloads as payload_source, tables, validation
@@ -557,3 +557,31 @@ def scan_csv_lenient_job(spark, root):
 
 def scan_catalog_job(spark, root):
     return csv_source.scan_catalog(read(spark, root, "csv_lines"))
+
+
+# Monitoring ------------------------------------------------------------------------------------------
+
+def coin_premium_by_coin_job(spark, root):
+    """Daily premium of every coin that trades on both markets, over the whole history."""
+    return monitoring.coin_premium_by_coin(read(spark, root, "payloads"), read(spark, root, "bars"))
+
+
+def premium_summary_job(spark, root):
+    """Monthly count, mean, least and greatest daily premium per coin."""
+    return monitoring.premium_summary(coin_premium_by_coin_job(spark, root))
+
+
+def series_gaps_job(spark, root):
+    """Runs of missing trading days per downloaded ticker."""
+    bars = read(spark, root, "bars").select("ticker", utc_date("ts").alias("date"))
+    return monitoring.series_gaps(bars, read(spark, root, "holidays"), ["ticker"])
+
+
+def landing_lag_job(spark, root):
+    """Landing delays of responses per source."""
+    return monitoring.landing_lag(read(spark, root, "payloads"))
+
+
+def bar_revisions_job(spark, root):
+    """Revised and repeated downloaded bars per ticker."""
+    return monitoring.bar_revisions(read(spark, root, "bars"))

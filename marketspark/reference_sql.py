@@ -827,3 +827,59 @@ UNION ALL SELECT 'coin', (SELECT count(*) FROM coin_panel)
 UNION ALL SELECT 'volatility', (SELECT count(*) FROM vol_all)
 UNION ALL SELECT 'coin_premium', (SELECT count(*) FROM coin_premium)
 UNION ALL SELECT 'gold_premium', (SELECT count(*) FROM gold_premium)"""
+
+
+# --- monitoring ---------------------------------------------------------------------------------
+
+PREMIUM_BY_COIN = f"""
+local_by_coin AS (
+  SELECT substr(series, 5) AS coin, date, price FROM dc WHERE series LIKE 'KRW-%'
+  QUALIFY row_number() OVER (PARTITION BY substr(series, 5), date
+                             ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1),
+foreign_by_coin AS (
+  SELECT regexp_extract(series, '^(.*)USDT$', 1) AS coin, date, close FROM kl WHERE series LIKE '%USDT'
+  QUALIFY row_number() OVER (PARTITION BY regexp_extract(series, '^(.*)USDT$', 1), date
+                             ORDER BY fetched_at DESC, fetch_id DESC, position DESC) = 1),
+premium_by_coin AS (
+  SELECT l.coin, l.date, l.price AS local_price_krw, f.close AS foreign_price_usd, r.close AS usd_krw_rate,
+         round_even((l.price / nullif(f.close * r.close, 0) - 1) * 100 * 100, 0) / 100 + 0.0 AS premium_percent
+  FROM local_by_coin l JOIN foreign_by_coin f USING (coin, date)
+  JOIN bar_close r ON r.date = l.date AND r.ticker = 'KRW=X')"""
+
+PREMIUM_BY_COIN_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, PREMIUM_BY_COIN) + "\nSELECT * FROM premium_by_coin"
+
+PREMIUM_SUMMARY_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, PREMIUM_BY_COIN) + """
+SELECT coin, date_trunc('month', date)::DATE AS month, count(*) AS days, avg(premium_percent) AS mean_premium,
+       min(premium_percent) AS min_premium, max(premium_percent) AS max_premium
+FROM premium_by_coin WHERE premium_percent IS NOT NULL GROUP BY ALL"""
+
+SERIES_GAPS_SQL = f"""
+WITH present AS (SELECT DISTINCT ticker, (ts AT TIME ZONE 'UTC')::DATE AS date FROM bars),
+closed AS (SELECT DISTINCT date FROM holidays WHERE market = 'US'),
+cal AS (
+  SELECT date, row_number() OVER (ORDER BY date) AS day_no FROM (
+    SELECT {_SPINE} AS date FROM present) d
+  WHERE isodow(date) <= 5 AND date NOT IN (SELECT date FROM closed)),
+spine AS (SELECT ticker, {_SPINE} AS date FROM present GROUP BY ticker),
+missing AS (
+  SELECT s.ticker, s.date, c.day_no FROM spine s JOIN cal c USING (date)
+  WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.ticker = s.ticker AND p.date = s.date)),
+runs AS (SELECT *, day_no - row_number() OVER (PARTITION BY ticker ORDER BY date) AS run FROM missing)
+SELECT ticker, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days
+FROM runs GROUP BY ticker, run"""
+
+LANDING_LAG_SQL = """
+WITH f AS (SELECT DISTINCT fetch_id, source,
+                  date_diff('day', request_date, (fetched_at AT TIME ZONE 'UTC')::DATE) AS lag FROM payloads)
+SELECT source, count(*) AS fetches, count(*) FILTER (WHERE lag <= 0) AS same_day,
+       count(*) FILTER (WHERE lag > 7) AS late, max(lag) AS max_lag_days
+FROM f GROUP BY source"""
+
+BAR_REVISIONS_SQL = f"""
+WITH b AS (SELECT ticker, ts, count(*) AS n,
+                  count(DISTINCT CASE WHEN {_nan('close')} THEN NULL ELSE close END) AS closes
+           FROM bars GROUP BY ticker, ts),
+d AS (SELECT ticker, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM bars) GROUP BY ticker)
+SELECT b.ticker, count(*) AS bars, count(*) FILTER (WHERE closes > 1) AS revised_bars,
+       sum(n) - any_value(d.distinct_rows) AS repeated_rows
+FROM b JOIN d USING (ticker) GROUP BY b.ticker"""

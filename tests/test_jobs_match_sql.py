@@ -87,6 +87,11 @@ CASES = {
     "stream_decode_payloads": (jobs.stream_decode_payloads_job, R.DECODED_VALUES_SQL),
     "incremental_refresh_stream": (jobs.incremental_refresh_stream_job, R.REFRESHED_PRICES_SQL),
     "refresh_all_full": (jobs.refresh_all_full_job, R.REFRESH_FULL_COUNTS_SQL),
+    "coin_premium_by_coin": (jobs.coin_premium_by_coin_job, R.PREMIUM_BY_COIN_SQL),
+    "premium_summary": (jobs.premium_summary_job, R.PREMIUM_SUMMARY_SQL),
+    "series_gaps": (jobs.series_gaps_job, R.SERIES_GAPS_SQL),
+    "landing_lag": (jobs.landing_lag_job, R.LANDING_LAG_SQL),
+    "bar_revisions": (jobs.bar_revisions_job, R.BAR_REVISIONS_SQL),
 }
 
 
