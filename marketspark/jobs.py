@@ -36,7 +36,7 @@ from marketspark.sources import html, pages, payloads as payload_source, tables,
 from marketspark.streaming import jobs as streaming
 
 RUN_DATE = dt.date(2025, 1, 4)
-GOLD_SPOT_DATE = dt.date(2024, 3, 30)
+GOLD_SPOT_DATE = dt.date(2024, 12, 15)
 AS_OF = dt.datetime(2025, 1, 4, 12, 0, tzinfo=dt.timezone.utc)
 CHART_PERIOD = 365
 WINDOW_PERIOD = 90

@@ -314,7 +314,7 @@ def _band(score: str, field: int = 0) -> str:
 
 
 RUN_DATE = "DATE '2025-01-04'"
-GOLD_SPOT_DATE = "DATE '2024-03-30'"
+GOLD_SPOT_DATE = "DATE '2024-12-15'"
 START = "DATE '2017-01-01'"
 
 # --- histories --------------------------------------------------------------------------------
