@@ -159,12 +159,21 @@ def assemble_pages_job(spark, root):
 
 
 def payload_validation_job(spark, root):
-    """Counts per source and series; the non-ok fetches are written to a quarantine."""
+    """Counts per source and series; the non-ok fetches are written to a quarantine.
+
+    Bodies are read once: each fetch is classified into a staged table that keeps the
+    body of bad fetches only, and both outputs come from it.
+    """
+    base = scratch(spark, "payload_validation")
+    staged_path, quarantine_path = os.path.join(base, "classified"), os.path.join(base, "quarantine")
     p = read(spark, root, "payloads")
-    bad = p.select("*", validation.payload_class().alias("class")).where(F.col("class") != "ok")
-    path = os.path.join(scratch(spark, "payload_validation"), "quarantine")
-    bad.dropDuplicates(["fetch_id"]).write.mode("overwrite").parquet(path)
-    return validation.validation_counts(validation.classify_payloads(p))
+    cls = validation.payload_class()
+    p.select("fetch_id", "source", "series", "request_date", "fetched_at", "status",
+             cls.alias("class"), F.when(cls != "ok", F.col("body")).alias("body")
+             ).write.parquet(staged_path)
+    staged = spark.read.parquet(staged_path).dropDuplicates(["fetch_id"])
+    validation.quarantine(staged).write.parquet(quarantine_path)
+    return validation.validation_counts(staged)
 
 
 # Histories ------------------------------------------------------------------------------

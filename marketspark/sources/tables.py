@@ -52,12 +52,16 @@ def write_snapshot(
     """Replace the table at ``path`` with ``df`` in ascending date order.
 
     Rows are range-partitioned by date and sorted within each file, so the files read
-    in order give ascending dates. An empty ``df`` leaves an existing table unchanged.
-    Returns whether the table was written.
+    in order give ascending dates. An empty ``df`` leaves an existing table unchanged:
+    the rows are then staged with a reliable checkpoint first, so they are computed
+    once for both the emptiness check and the write. Returns whether it was written.
     """
     spark = df.sparkSession
-    if refuse_empty and df.isEmpty() and table_exists(spark, path):
-        return False
+    if refuse_empty and table_exists(spark, path):
+        work_root(spark)
+        df = df.checkpoint(eager=True)
+        if df.isEmpty():
+            return False
     n = partitions or spark.sparkContext.defaultParallelism
     ordered = df.repartitionByRange(n, F.col(date)).sortWithinPartitions(date)
     ordered.write.mode("overwrite").parquet(path)

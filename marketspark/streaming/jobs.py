@@ -78,15 +78,19 @@ DECODED_SOURCES = ["stock_sentiment", "crypto_sentiment", "klines", "market_char
 
 def decode_batch(batch: DataFrame, table: str, quarantine: str) -> None:
     """Merge one micro-batch: decoded values by ``(fetch_id, position)``, and fetches
-    that are failed, empty or malformed into the quarantine by ``fetch_id``."""
+    that are failed, empty or malformed into the quarantine by ``fetch_id``. The batch
+    (bounded by the trigger's file limit) is kept in memory for its two uses."""
     spark = batch.sparkSession
-    relevant = batch.where(F.col("source").isin(DECODED_SOURCES))
-    classified = relevant.select(
-        "fetch_id", "source", "series", "request_date", "fetched_at", "status",
-        payload_class().alias("class"),
-    ).where(F.col("class") != "ok")
-    upsert_table(spark, quarantine, classified, ["fetch_id"], partition_by=None)
-    upsert_table(spark, table, decoded_values(relevant), DECODED_KEYS, partition_by="year")
+    relevant = batch.where(F.col("source").isin(DECODED_SOURCES)).persist()
+    try:
+        classified = relevant.select(
+            "fetch_id", "source", "series", "request_date", "fetched_at", "status",
+            payload_class().alias("class"),
+        ).where(F.col("class") != "ok")
+        upsert_table(spark, quarantine, classified, ["fetch_id"], partition_by=None)
+        upsert_table(spark, table, decoded_values(relevant), DECODED_KEYS, partition_by="year")
+    finally:
+        relevant.unpersist()
 
 
 def stream_decode_payloads(
