@@ -11,7 +11,7 @@ import pytest
 
 from marketspark.sources import html, payloads as P
 
-D = dt.date(2024, 1, 1)
+DAY = dt.date(2024, 1, 1)
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
 SCHEMA = ("fetch_id bigint, source string, series string, page int, request_date date, "
           "fetched_at timestamp, status int, body string")
@@ -31,7 +31,7 @@ def test_stock_sentiment(spark):
             '{"x":"bad","y":1},{"x":1704153600000,"y":55.5},{"y":3},{"x":1704240000000,"y":24.5},'
             '{"x":1704326400000,"y":75.5}]}}')
     got = decoded(P.decode_stock_sentiment, landed(spark, "stock_sentiment", [body]), ["position", "date", "score"])
-    assert got == [(0, D, 44), (2, dt.date(2024, 1, 2), 56), (4, dt.date(2024, 1, 3), 24),
+    assert got == [(0, DAY, 44), (2, dt.date(2024, 1, 2), 56), (4, dt.date(2024, 1, 3), 24),
                    (5, dt.date(2024, 1, 4), 76)]
 
 
@@ -40,20 +40,20 @@ def test_crypto_sentiment_reads_integer_text(spark):
             '{"value":"2.5","timestamp":"1704067200"},{"value":"30","timestamp":""},'
             '{"value":"31","timestamp":"1704153600"}]}')
     got = decoded(P.decode_crypto_sentiment, landed(spark, "crypto_sentiment", [body]), ["position", "date", "score"])
-    assert got == [(0, D, 25), (3, dt.date(2024, 1, 2), 31)]
+    assert got == [(0, DAY, 25), (3, dt.date(2024, 1, 2), 31)]
 
 
 def test_klines_round_the_close_and_keep_the_first_of_a_date(spark):
     body = ('[[1704067200000,"1","3","0.5","2.123456","9"],[1704067200000,"1","3","0.5","9.0","9"],'
             '[1704153600000,"1"],[1704153600000,"1","3","0.5","x","9"],[1704153600000,"1","3","0.5","1.00005","9"]]')
     got = decoded(P.decode_klines, landed(spark, "klines", [body]), ["position", "date", "close"])
-    assert got == [(0, D, 2.1235), (4, dt.date(2024, 1, 2), 1.0001)]
+    assert got == [(0, DAY, 2.1235), (4, dt.date(2024, 1, 2), 1.0001)]
 
 
 def test_market_chart_keeps_every_point_of_a_date(spark):
     body = '{"prices":[[1704070800000,2.123456],[1704074400000,2.00005],[1704078000000,"3"],[1]]}'
     got = decoded(P.decode_market_chart, landed(spark, "market_chart", [body]), ["position", "date", "price"])
-    assert got == [(0, D, 2.1235), (1, D, 2.0)]
+    assert got == [(0, DAY, 2.1235), (1, DAY, 2.0)]
 
 
 def test_spot_tickers(spark):
@@ -69,7 +69,7 @@ def test_day_candles(spark):
             '{"candle_date_time_utc":"2024-02-30T00:00:00","trade_price":1.0},'
             '{"candle_date_time_utc":"2024-01-02T00:00:00","trade_price":"7"}]')
     got = decoded(P.decode_day_candles, landed(spark, "day_candles", [body]), ["position", "date", "price"])
-    assert got == [(0, D, 1500.0)]
+    assert got == [(0, DAY, 1500.0)]
 
 
 def test_gold_settlements_are_dated_by_the_request(spark):

@@ -12,7 +12,7 @@ from marketspark.plans.maintenance import migrate_legacy_panel
 from marketspark.sources import csv as csv_source
 from marketspark.sources.pages import assemble_pages
 
-D1, D2, D3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
+DAY1, DAY2, DAY3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 3)
 
 
 def rows(df, *order):
@@ -24,10 +24,10 @@ def long_series(spark, data):
 
 
 def test_outer_and_inner_alignment(spark):
-    df = long_series(spark, [("a", D1, 1.0), ("a", D2, 2.0), ("b", D2, 3.0), ("b", D3, None)])
+    df = long_series(spark, [("a", DAY1, 1.0), ("a", DAY2, 2.0), ("b", DAY2, 3.0), ("b", DAY3, None)])
     cols = {"a": "a", "b": "b"}
-    assert rows(align.align_outer(df, cols), "date") == [(D1, 1.0, None), (D2, 2.0, 3.0), (D3, None, None)]
-    assert rows(align.align_inner(df, cols), "date") == [(D2, 2.0, 3.0)]
+    assert rows(align.align_outer(df, cols), "date") == [(DAY1, 1.0, None), (DAY2, 2.0, 3.0), (DAY3, None, None)]
+    assert rows(align.align_inner(df, cols), "date") == [(DAY2, 2.0, 3.0)]
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
@@ -35,7 +35,7 @@ def test_outer_and_inner_alignment(spark):
                           st.one_of(st.none(), st.floats(-1e6, 1e6))), max_size=25))
 def test_alignment_equals_chained_full_joins(spark, data):
     unique = {(s, d): v for s, d, v in data}
-    long = long_series(spark, [(s, D1 + dt.timedelta(days=d), v) for (s, d), v in unique.items()])
+    long = long_series(spark, [(s, DAY1 + dt.timedelta(days=d), v) for (s, d), v in unique.items()])
     cols = {"a": "a", "b": "b", "c": "c"}
     frames = [long.where(F.col("series") == s).select("date", F.col("value").alias(s)) for s in cols]
     chained = reduce(lambda x, y: x.join(y, "date", "full"), frames)
@@ -44,17 +44,17 @@ def test_alignment_equals_chained_full_joins(spark, data):
 
 def test_prefer_source_never_patches_dates(spark):
     df = spark.createDataFrame(
-        [("x", "primary", D1), ("x", "fallback", D1), ("x", "fallback", D2), ("y", "fallback", D2)],
+        [("x", "primary", DAY1), ("x", "fallback", DAY1), ("x", "fallback", DAY2), ("y", "fallback", DAY2)],
         "asset string, source string, date date")
     got = rows(align.prefer_source(df, ["primary", "fallback"]), "asset", "date")
-    assert got == [("x", "primary", D1), ("y", "fallback", D2)]
+    assert got == [("x", "primary", DAY1), ("y", "fallback", DAY2)]
 
 
 def test_upsert_replaces_whole_rows_and_keeps_others(spark):
-    existing = spark.createDataFrame([(D1, 1.0, 2.0)], "date date, a double, b double")
-    incoming = spark.createDataFrame([(D1, 3.0, None), (D2, 4.0, 5.0)], "date date, a double, b double")
+    existing = spark.createDataFrame([(DAY1, 1.0, 2.0)], "date date, a double, b double")
+    incoming = spark.createDataFrame([(DAY1, 3.0, None), (DAY2, 4.0, 5.0)], "date date, a double, b double")
     got = rows(sets.upsert(existing, incoming, ["date"]), "date")
-    assert got == [(D1, 3.0, None), (D2, 4.0, 5.0)]
+    assert got == [(DAY1, 3.0, None), (DAY2, 4.0, 5.0)]
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
@@ -62,8 +62,8 @@ def test_upsert_replaces_whole_rows_and_keeps_others(spark):
        st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), max_size=12))
 def test_upsert_is_idempotent(spark, old, new):
     schema = "date date, v int"
-    existing = spark.createDataFrame([(D1 + dt.timedelta(days=d), v) for d, v in old], schema)
-    incoming = spark.createDataFrame([(D1 + dt.timedelta(days=d), v) for d, v in new], schema)
+    existing = spark.createDataFrame([(DAY1 + dt.timedelta(days=d), v) for d, v in old], schema)
+    incoming = spark.createDataFrame([(DAY1 + dt.timedelta(days=d), v) for d, v in new], schema)
     once = sets.upsert(existing, incoming, ["date"])
     twice = sets.upsert(once, incoming, ["date"])
     assert rows(once, "date") == rows(twice, "date")
@@ -77,19 +77,19 @@ def test_append_batches_fills_missing_columns(spark):
 
 def test_keep_last_takes_the_whole_row_with_nulls(spark):
     df = spark.createDataFrame(
-        [("s", D1, 1.0, 1), ("s", D1, None, 2), ("s", D2, 5.0, 1), ("s", D2, 6.0, 1)],
+        [("s", DAY1, 1.0, 1), ("s", DAY1, None, 2), ("s", DAY2, 5.0, 1), ("s", DAY2, 6.0, 1)],
         "series string, date date, value double, written int")
     got = rows(dedup.dedup_keep_last(df, ["series", "date"], ["written"], ["value"]), "date")
-    assert got == [("s", D1, None, 2), ("s", D2, 6.0, 1)]
+    assert got == [("s", DAY1, None, 2), ("s", DAY2, 6.0, 1)]
 
 
 def test_latest_valid_counts_zero(spark):
-    df = spark.createDataFrame([("k", D1, 30), ("k", D2, 0), ("k", D3, None)], "k string, date date, score int")
-    assert rows(dedup.latest_valid(df, ["k"], "score"), "k") == [("k", D2, 0)]
+    df = spark.createDataFrame([("k", DAY1, 30), ("k", DAY2, 0), ("k", DAY3, None)], "k string, date date, score int")
+    assert rows(dedup.latest_valid(df, ["k"], "score"), "k") == [("k", DAY2, 0)]
 
 
 def test_sort_by_date_gives_consecutive_positions(spark):
-    data = [("s", D1 + dt.timedelta(days=i % 4), float(i)) for i in range(10)] + [("t", D2, None)]
+    data = [("s", DAY1 + dt.timedelta(days=i % 4), float(i)) for i in range(10)] + [("t", DAY2, None)]
     df = long_series(spark, data)
     out = dedup.sort_by_date(df, ["series"], ["date", F.col("value").asc_nulls_last()])
     got = rows(out.select("series", "position", "date", "value"), "series", "position")
@@ -99,17 +99,17 @@ def test_sort_by_date_gives_consecutive_positions(spark):
 
 
 def test_last_n_periods(spark):
-    df = long_series(spark, [("s", D1, 1.0), ("s", D2, 2.0), ("s", D3, 3.0), ("t", D1, 4.0)])
+    df = long_series(spark, [("s", DAY1, 1.0), ("s", DAY2, 2.0), ("s", DAY3, 3.0), ("t", DAY1, 4.0)])
     out = dedup.last_n_periods(df, ["series"], [F.desc("date")], 2)
-    assert rows(out, "series", "rank") == [("s", D3, 3.0, 1), ("s", D2, 2.0, 2), ("t", D1, 4.0, 1)]
+    assert rows(out, "series", "rank") == [("s", DAY3, 3.0, 1), ("s", DAY2, 2.0, 2), ("t", DAY1, 4.0, 1)]
 
 
 def test_trailing_window_bounds(spark):
-    df = spark.createDataFrame([(D1 + dt.timedelta(days=i),) for i in range(40)], "date date")
+    df = spark.createDataFrame([(DAY1 + dt.timedelta(days=i),) for i in range(40)], "date date")
     noon = dt.datetime(2024, 1, 31, 12, tzinfo=dt.timezone.utc)
     midnight = dt.datetime(2024, 1, 31, tzinfo=dt.timezone.utc)
     got = [r[0] for r in filters.trailing_window(df, 30, noon).orderBy("date").collect()]
-    assert got[0] == D2 and got[-1] == dt.date(2024, 1, 31) and len(got) == 30
+    assert got[0] == DAY2 and got[-1] == dt.date(2024, 1, 31) and len(got) == 30
     assert filters.trailing_window(df, 30, midnight).count() == 31
     assert filters.trailing_window(df, "all").count() == 40
 
@@ -120,11 +120,11 @@ def test_require_rate_drops_missing_and_zero(spark):
 
 
 def test_quote_falls_back_to_recent_closes(spark):
-    days = spark.createDataFrame([(D1,), (D3,), (dt.date(2024, 1, 20),)], "date date")
-    spot = spark.createDataFrame([(D3, 1300.0)], "date date, rate double")
-    closes = spark.createDataFrame([(dt.date(2023, 12, 28), 1290.0), (D2, 1295.0)], "date date, close double")
+    days = spark.createDataFrame([(DAY1,), (DAY3,), (dt.date(2024, 1, 20),)], "date date")
+    spot = spark.createDataFrame([(DAY3, 1300.0)], "date date, rate double")
+    closes = spark.createDataFrame([(dt.date(2023, 12, 28), 1290.0), (DAY2, 1295.0)], "date date, close double")
     got = rows(align.quote_with_fallback(days, spot, closes, 5), "date")
-    assert got == [(D1, 1290.0, "close"), (D3, 1300.0, "spot"), (dt.date(2024, 1, 20), None, None)]
+    assert got == [(DAY1, 1290.0, "close"), (DAY3, 1300.0, "spot"), (dt.date(2024, 1, 20), None, None)]
 
 
 def test_required_inputs(spark):
@@ -134,8 +134,8 @@ def test_required_inputs(spark):
 
 
 def test_forward_fill_keeps_leading_gaps(spark):
-    df = spark.createDataFrame([(D1, None), (D2, 1.0), (D3, None)], "date date, a double")
-    assert rows(calendar.forward_fill(df, ["a"]), "date") == [(D1, None), (D2, 1.0), (D3, 1.0)]
+    df = spark.createDataFrame([(DAY1, None), (DAY2, 1.0), (DAY3, None)], "date date, a double")
+    assert rows(calendar.forward_fill(df, ["a"]), "date") == [(DAY1, None), (DAY2, 1.0), (DAY3, 1.0)]
 
 
 def test_calendar_checks(spark):
@@ -150,9 +150,9 @@ def test_calendar_checks(spark):
 
 
 def test_migration_leaves_current_layouts_alone(spark):
-    current = spark.createDataFrame([(D1, 1.0, "x")], "date date, axc double, extra string")
+    current = spark.createDataFrame([(DAY1, 1.0, "x")], "date date, axc double, extra string")
     assert migrate_legacy_panel(current).columns == ["date", "axc", "extra"]
-    legacy = spark.createDataFrame([("b", D1, 5, 1.0, "Fear")],
+    legacy = spark.createDataFrame([("b", DAY1, 5, 1.0, "Fear")],
                                    "book string, date date, fear_greed_value int, price_axc_price double, "
                                    "classification string")
     assert migrate_legacy_panel(legacy).columns == ["book", "date", "crypto_fear_greed_value", "axc"]
