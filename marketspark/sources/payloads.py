@@ -5,9 +5,10 @@ page, request_date, fetched_at, status, body``). A decoder keeps the rows of its
 source with HTTP status 200, parses the body with built-in JSON functions and emits
 one row per element. Parsing is narrow: no shuffle touches a response body.
 
-Bodies are parsed in two steps: first into an array of raw element texts, then each
-element into its typed fields, so one unreadable element is skipped without losing the
-rest of its response. An incomplete body parses to NULL and gives no rows.
+Bodies are parsed in one typed pass; a response whose typed parse fails because of one
+odd element is parsed again element by element (raw element text, then typed fields),
+so that element is skipped without losing the rest of its response. An incomplete
+body parses to NULL and gives no rows.
 
 A re-landed response repeats its row exactly. Decoders that return per-element rows
 drop those copies by ``(fetch_id, position)`` after decoding, so only small decoded
@@ -54,6 +55,25 @@ def _elements(body: Column, path_schema: str | None = None) -> Column:
     return parsed
 
 
+def typed_elements(body: Column, element_schema: str, path_schema: str | None = None) -> Column:
+    """The elements of a body's array, each parsed with ``element_schema``.
+
+    The whole array is first parsed in one pass with the typed schema. Only when that
+    fails (one element of another shape makes the whole typed parse NULL) are the
+    elements parsed one by one, so an odd element becomes NULL instead of dropping its
+    response. ``coalesce`` evaluates the slower path for those responses only.
+    """
+    schema = f"array<{element_schema}>"
+    fields = path_schema.split(".") if path_schema else []
+    for name in reversed(fields):
+        schema = f"struct<{name}: {schema}>"
+    fast = F.from_json(body, schema)
+    for name in fields:
+        fast = fast.getField(name)
+    slow = F.transform(_elements(body, path_schema), lambda e: F.from_json(e, element_schema))
+    return F.coalesce(fast, slow)
+
+
 def _dedupe(df: DataFrame, keys: list[str], dedupe: bool) -> DataFrame:
     return df.dropDuplicates(keys) if dedupe else df
 
@@ -82,10 +102,8 @@ def kline_elements(body: Column | str) -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     raw = F.transform(
-        _elements(body),
-        lambda e, i: F.struct(
-            F.from_json(e, "array<string>").alias("items"), i.alias("position")
-        ),
+        typed_elements(body, "array<string>"),
+        lambda items, i: F.struct(items.alias("items"), i.alias("position")),
     )
     typed = F.transform(
         raw,
@@ -132,8 +150,8 @@ def market_chart_elements(body: Column | str) -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     points = F.transform(
-        _elements(body, "prices"),
-        lambda e, i: F.struct(i.alias("position"), F.from_json(e, "array<double>").alias("p")),
+        typed_elements(body, "array<double>", "prices"),
+        lambda p, i: F.struct(i.alias("position"), p.alias("p")),
     )
     valid = F.filter(
         points,
@@ -171,11 +189,8 @@ def day_candle_elements(body: Column | str) -> Column:
     ``candle_date_time_utc``, price the unrounded ``trade_price``."""
     body = F.col(body) if isinstance(body, str) else body
     parsed = F.transform(
-        _elements(body),
-        lambda e, i: F.struct(
-            i.alias("position"),
-            F.from_json(e, "struct<candle_date_time_utc: string, trade_price: double>").alias("c"),
-        ),
+        typed_elements(body, "struct<candle_date_time_utc: string, trade_price: double>"),
+        lambda c, i: F.struct(i.alias("position"), c.alias("c")),
     )
     typed = F.transform(
         parsed,
@@ -212,10 +227,8 @@ def stock_sentiment_elements(body: Column | str) -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     points = F.transform(
-        _elements(body, "fear_and_greed_historical.data"),
-        lambda e, i: F.struct(
-            i.alias("position"), F.from_json(e, "struct<x: double, y: double>").alias("p")
-        ),
+        typed_elements(body, "struct<x: double, y: double>", "fear_and_greed_historical.data"),
+        lambda p, i: F.struct(i.alias("position"), p.alias("p")),
     )
     valid = F.filter(
         points,
@@ -250,13 +263,10 @@ def crypto_sentiment_elements(body: Column | str) -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     points = F.transform(
-        _elements(body, "data"),
-        lambda e, i: F.struct(
-            i.alias("position"),
-            F.from_json(
-                e, "struct<value: string, timestamp: string, value_classification: string>"
-            ).alias("p"),
+        typed_elements(
+            body, "struct<value: string, timestamp: string, value_classification: string>", "data"
         ),
+        lambda p, i: F.struct(i.alias("position"), p.alias("p")),
     )
     typed = F.transform(
         points,
