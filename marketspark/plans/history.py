@@ -14,30 +14,37 @@ from pyspark.sql import functions as F
 
 from marketspark.operators.align import exchange_symbols
 from marketspark.operators.dedup import last_by
-from marketspark.sources.html import extract_html_rate_table
-from marketspark.sources.pages import PAGED_SOURCES, assemble_pages
+from marketspark.sources.html import rate_rows
+from marketspark.sources.pages import PAGE_SIZES, kept_pages, page_meta, response_summaries
 from marketspark.sources.payloads import (
     decode_crypto_sentiment,
     decode_gold_settlements,
-    decode_klines,
     decode_market_chart,
     decode_stock_sentiment,
+    kline_rows,
 )
 
 NEWEST = ["fetched_at", "fetch_id", "position"]
 START = dt.date(2017, 1, 1)
 
 
-def kept_fetches(payloads: DataFrame, source: str, start: dt.date = START) -> DataFrame:
-    """``fetch_id`` of the pages of ``source`` kept by page assembly."""
-    sources = {source: PAGED_SOURCES[source]}
-    return assemble_pages(payloads, start, sources).select("fetch_id")
+def kept_rows(rows: DataFrame, payloads: DataFrame, source: str, start: dt.date = START) -> DataFrame:
+    """Decoded element rows of a paged source restricted to the kept pages.
+
+    Page summaries come from a second, narrow pass over the responses (measured faster
+    than staging the decoded rows once and reading them twice). Copies of a landed
+    response are dropped first, with map-side partial aggregation, so a response landed
+    many times cannot load one task of the ``fetch_id`` semi-join.
+    """
+    kept = kept_pages(page_meta(payloads, source), response_summaries(payloads, source),
+                      PAGE_SIZES[source], start)
+    unique = rows.dropDuplicates(["fetch_id", "position"])
+    return unique.join(kept.select("fetch_id"), "fetch_id", "left_semi")
 
 
 def fx_rate_history(payloads: DataFrame, start: dt.date = START) -> DataFrame:
     """``(date, usd_krw_rate)`` from paged rate tables: newest reading per date."""
-    rows = extract_html_rate_table(payloads, dedupe=False)
-    rows = rows.join(kept_fetches(payloads, "fx_table", start), "fetch_id", "left_semi")
+    rows = kept_rows(rate_rows(payloads), payloads, "fx_table", start)
     daily = last_by(rows, ["date"], NEWEST, ["rate"])
     return daily.select("date", F.col("rate").alias("usd_krw_rate"))
 
@@ -91,9 +98,7 @@ def coin_price_history(
             F.broadcast(symbols.select(F.col("symbol").alias("series"))), "series", "left_semi"
         )
         charts = charts.where(F.col("series").isin(assets))
-    candles = decode_klines(klines, dedupe=False).join(
-        kept_fetches(klines, "klines", start), "fetch_id", "left_semi"
-    )
+    candles = kept_rows(kline_rows(klines), klines, "klines", start)
     daily_candles = last_by(candles, ["series", "date"], NEWEST, ["close"])
     primary = daily_candles.join(symbols, daily_candles["series"] == symbols["symbol"]).select(
         "asset", "date", F.col("close").alias("price"), F.lit("klines").alias("source")

@@ -6,8 +6,11 @@ stops before itself; a short page (fewer elements than the page size) or one rea
 back before ``start`` stops after itself. Where a page landed more than once, the
 latest fetch by ``(fetched_at, fetch_id)`` stands.
 
-Only a small per-fetch summary (element count and earliest date) leaves the narrow
-decode stage; bodies are never shuffled.
+Assembly needs no response body: page metadata of every landed page, plus a summary
+(element count and earliest date) of each fetch that decoded to at least one element.
+A fetch without decoded elements (failed status, unreadable or empty body) stops
+before itself. Pipelines that also need the elements decode once and take the
+summaries from the decoded rows.
 """
 
 from __future__ import annotations
@@ -18,68 +21,77 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.sources.html import rate_table_rows
-from marketspark.sources.payloads import kline_elements
+from marketspark.sources.payloads import kline_elements, landed
 
-# Source name, page size, the function that lists a body's decoded elements, and
-# whether elements count once per distinct date (candles keep one element per date).
-PAGED_SOURCES = {
-    "klines": (1000, lambda body: kline_elements(body), True),
-    "fx_table": (10, lambda body: rate_table_rows(body, "rate_grid"), False),
-}
+# Page size of each paged source.
+PAGE_SIZES = {"klines": 1000, "fx_table": 10}
 
 REQUEST = ["source", "series", "request_date"]
 
 
-def page_summaries(payloads: DataFrame, sources: dict | None = None) -> DataFrame:
-    """Per landed page fetch: ``ok`` (status 200 and the body decodes), element count,
-    earliest element date and page size."""
-    sources = sources or PAGED_SOURCES
-    parts = []
-    for name, (size, elements, per_date) in sources.items():
-        rows = payloads.where(F.col("source") == name).select(
-            *REQUEST, "page", "fetch_id", "fetched_at", "status",
-            elements(F.col("body")).alias("els"),
-        )
-        parts.append(
-            rows.select(
-                *REQUEST, "page", "fetch_id", "fetched_at",
-                (F.coalesce(F.col("status") == 200, F.lit(False)) & F.col("els").isNotNull()).alias("ok"),
-                F.coalesce(
-                    F.size(F.array_distinct(F.transform("els", lambda e: e["date"])))
-                    if per_date else F.size("els"),
-                    F.lit(0),
-                ).alias("n"),
-                F.array_min(F.transform("els", lambda e: e["date"])).alias("min_date"),
-                F.lit(size).alias("page_size"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def page_meta(payloads: DataFrame, source: str) -> DataFrame:
+    """``(source, series, request_date, page, fetch_id, fetched_at)`` of every landed
+    page of ``source``, whatever its status (bodies are not read)."""
+    return payloads.where(F.col("source") == source).select(*REQUEST, "page", "fetch_id", "fetched_at")
 
 
-def assemble_pages(
-    payloads: DataFrame, start: dt.date = dt.date(2017, 1, 1), sources: dict | None = None
+def response_summaries(payloads: DataFrame, source: str) -> DataFrame:
+    """``(fetch_id, n, min_date)`` straight from each response's decoded array, one row
+    per response with at least one element; no element row is materialized. Candle
+    arrays count their distinct dates, rate tables their rows."""
+    if source == "klines":
+        parsed = landed(payloads, [source]).select("fetch_id", kline_elements("body").alias("els"))
+        n = F.size(F.array_distinct(F.transform("els", lambda e: e["date"])))
+    else:
+        parsed = landed(payloads, [source]).select("fetch_id", rate_table_rows("body").alias("els"))
+        n = F.size("els")
+    summary = parsed.select(
+        "fetch_id", n.alias("n"), F.array_min(F.transform("els", lambda e: e["date"])).alias("min_date")
+    )
+    return fetch_summaries(summary.where(F.col("n") > 0))
+
+
+def fetch_summaries(rows: DataFrame) -> DataFrame:
+    """``(fetch_id, n, min_date)`` from decoded element rows; copies of a fetch carry
+    the same values and collapse in the partial aggregation."""
+    return rows.groupBy("fetch_id").agg(F.max("n").alias("n"), F.min("min_date").alias("min_date"))
+
+
+def kept_pages(
+    meta: DataFrame, summaries: DataFrame, page_size: int, start: dt.date = dt.date(2017, 1, 1)
 ) -> DataFrame:
-    """Kept pages: ``(source, series, request_date, page, fetch_id)``."""
-    pages = page_summaries(payloads, sources)
-    standing = pages.groupBy(*REQUEST, "page").agg(
-        F.max_by(
-            F.struct("fetch_id", "ok", "n", "min_date", "page_size"),
-            F.struct("fetched_at", "fetch_id"),
-        ).alias("s")
-    ).select(*REQUEST, "page", "s.*")
-    stop_before = ~F.col("ok") | (F.col("n") == 0)
-    stop_after = (F.col("n") < F.col("page_size")) | (F.col("min_date") < F.lit(start))
+    """Kept pages ``(source, series, request_date, page, fetch_id)`` of one source."""
+    standing = meta.groupBy(*REQUEST, "page").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
+    )
+    pages = standing.join(summaries, "fetch_id", "left")
+    stop_before = F.col("n").isNull()
+    stop_after = (F.col("n") < page_size) | (F.col("min_date") < F.lit(start))
     by_page = Window.partitionBy(*REQUEST).orderBy("page")
     earlier = by_page.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = standing.select(
+    flagged = pages.select(
         *REQUEST, "page", "fetch_id",
         stop_before.alias("stop_before"),
-        F.coalesce(F.max((stop_before | stop_after).cast("int")).over(earlier), F.lit(0)).alias("stopped"),
+        F.coalesce(
+            F.max((stop_before | F.coalesce(stop_after, F.lit(False))).cast("int")).over(earlier), F.lit(0)
+        ).alias("stopped"),
         (F.row_number().over(by_page) == F.col("page")).alias("contiguous"),
     )
     return flagged.where(
         ~F.col("stop_before") & (F.col("stopped") == 0) & F.col("contiguous")
     ).select(*REQUEST, "page", "fetch_id")
+
+
+def assemble_pages(
+    payloads: DataFrame, start: dt.date = dt.date(2017, 1, 1), page_sizes: dict[str, int] | None = None
+) -> DataFrame:
+    """Kept pages ``(source, series, request_date, page, fetch_id)`` of every paged source."""
+    page_sizes = page_sizes or PAGE_SIZES
+    parts = [
+        kept_pages(page_meta(payloads, source), response_summaries(payloads, source), size, start)
+        for source, size in page_sizes.items()
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -193,7 +193,5 @@ def test_assemble_pages_stops(spark):
         (7, "klines", "C", 2, rd, ts, 200, _kline_page(2, day)),
     ]
     df = spark.createDataFrame(data, schema)
-    from marketspark.sources.pages import PAGED_SOURCES
-    sources = {"klines": (2,) + PAGED_SOURCES["klines"][1:]}
-    got = rows(assemble_pages(df, dt.date(2017, 1, 1), sources).select("series", "page"), "series", "page")
+    got = rows(assemble_pages(df, dt.date(2017, 1, 1), {"klines": 2}).select("series", "page"), "series", "page")
     assert got == [("A", 1), ("A", 2), ("B", 1)]
