@@ -580,6 +580,11 @@ def premium_summary_job(spark, root):
     return monitoring.premium_summary(coin_premium_by_coin_job(spark, root))
 
 
+def premium_outliers_job(spark, root):
+    """Days where a coin's premium leaves its trailing 30-day band by over three deviations."""
+    return monitoring.premium_outliers(coin_premium_by_coin_job(spark, root))
+
+
 def series_gaps_job(spark, root):
     """Runs of missing trading days per downloaded ticker."""
     bars = read(spark, root, "bars").select("ticker", utc_date("ts").alias("date"))

@@ -883,3 +883,13 @@ d AS (SELECT ticker, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM bars
 SELECT b.ticker, count(*) AS bars, count(*) FILTER (WHERE closes > 1) AS revised_bars,
        sum(n) - any_value(d.distinct_rows) AS repeated_rows
 FROM b JOIN d USING (ticker) GROUP BY b.ticker"""
+
+PREMIUM_OUTLIERS_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, PREMIUM_BY_COIN) + """,
+w AS (
+  SELECT coin, date, premium_percent,
+         avg(premium_percent) OVER t AS mean_premium, stddev_samp(premium_percent) OVER t AS std_premium,
+         count(premium_percent) OVER t AS points
+  FROM premium_by_coin WHERE premium_percent IS NOT NULL
+  WINDOW t AS (PARTITION BY coin ORDER BY date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING
+                                               AND INTERVAL 1 DAY PRECEDING))
+SELECT * FROM w WHERE points >= 10 AND std_premium > 0 AND abs(premium_percent - mean_premium) > 3 * std_premium"""

@@ -89,6 +89,7 @@ CASES = {
     "refresh_all_full": (jobs.refresh_all_full_job, R.REFRESH_FULL_COUNTS_SQL),
     "coin_premium_by_coin": (jobs.coin_premium_by_coin_job, R.PREMIUM_BY_COIN_SQL),
     "premium_summary": (jobs.premium_summary_job, R.PREMIUM_SUMMARY_SQL),
+    "premium_outliers": (jobs.premium_outliers_job, R.PREMIUM_OUTLIERS_SQL),
     "series_gaps": (jobs.series_gaps_job, R.SERIES_GAPS_SQL),
     "landing_lag": (jobs.landing_lag_job, R.LANDING_LAG_SQL),
     "bar_revisions": (jobs.bar_revisions_job, R.BAR_REVISIONS_SQL),

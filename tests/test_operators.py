@@ -195,3 +195,15 @@ def test_assemble_pages_stops(spark):
     df = spark.createDataFrame(data, schema)
     got = rows(assemble_pages(df, dt.date(2017, 1, 1), {"klines": 2}).select("series", "page"), "series", "page")
     assert got == [("A", 1), ("A", 2), ("B", 1)]
+
+
+def test_premium_outliers_flag_only_jumps_out_of_the_band(spark):
+    from marketspark.plans.monitoring import premium_outliers
+
+    # Made-up premiums: a steady series with small noise and one jump.
+    values = [1.0 + (0.01 if i % 2 else -0.01) for i in range(20)] + [5.0, 1.0]
+    df = spark.createDataFrame(
+        [("X", DAY1 + dt.timedelta(days=i), v) for i, v in enumerate(values)],
+        "coin string, date date, premium_percent double")
+    got = premium_outliers(df).select("date", "premium_percent").collect()
+    assert [(r.date, r.premium_percent) for r in got] == [(DAY1 + dt.timedelta(days=20), 5.0)]
