@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from marketspark.operators.align import exchange_symbols
 from marketspark.operators.dedup import last_by
 from marketspark.sources.html import rate_rows
-from marketspark.sources.pages import PAGE_SIZES, kept_pages, page_meta, response_summaries
+from marketspark.sources.pages import PAGE_SIZES, kept_pages, page_rows
 from marketspark.sources.payloads import (
     decode_crypto_sentiment,
     decode_gold_settlements,
@@ -36,8 +36,7 @@ def kept_rows(rows: DataFrame, payloads: DataFrame, source: str, start: dt.date
     response are dropped first, with map-side partial aggregation, so a response landed
     many times cannot load one task of the ``fetch_id`` semi-join.
     """
-    kept = kept_pages(page_meta(payloads, source), response_summaries(payloads, source),
-                      PAGE_SIZES[source], start)
+    kept = kept_pages(page_rows(payloads, source), PAGE_SIZES[source], start)
     unique = rows.dropDuplicates(["fetch_id", "position"])
     return unique.join(kept.select("fetch_id"), "fetch_id", "left_semi")
 

@@ -14,6 +14,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.cache import per_context
+
 from marketspark.functions.dates import parse_date
 from marketspark.functions.numbers import first_number, parse_amount
 from marketspark.sources.payloads import META, landed
@@ -47,6 +49,7 @@ def _trim(text: Column) -> Column:
     return F.regexp_replace(text, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
 
 
+@per_context
 def rate_table_rows(html: Column | str, css_class: str = "rate_grid") -> Column:
     """Rows of the first rate table: array<struct<position, date, rate>>.
 
@@ -95,6 +98,7 @@ def extract_html_rate_table(
     return out.dropDuplicates(["fetch_id", "position"]) if dedupe else out
 
 
+@per_context
 def labelled_value(html: Column | str, label: str) -> Column:
     """Amount in the ``td`` right after the first ``th`` whose text contains ``label``."""
     html = F.col(html) if isinstance(html, str) else html
@@ -117,6 +121,7 @@ def extract_html_labelled_value(
     return rows.dropDuplicates(["fetch_id"]) if dedupe else rows
 
 
+@per_context
 def html_price(html: Column | str, tag: str = "p", css_class: str = "px_now") -> Column:
     """First number in the text of the first ``tag.css_class`` element."""
     html = F.col(html) if isinstance(html, str) else html

@@ -6,11 +6,9 @@ stops before itself; a short page (fewer elements than the page size) or one rea
 back before ``start`` stops after itself. Where a page landed more than once, the
 latest fetch by ``(fetched_at, fetch_id)`` stands.
 
-Assembly needs no response body: page metadata of every landed page, plus a summary
-(element count and earliest date) of each fetch that decoded to at least one element.
-A fetch without decoded elements (failed status, unreadable or empty body) stops
-before itself. Pipelines that also need the elements decode once and take the
-summaries from the decoded rows.
+Each landed page is summarised narrowly (element count and earliest date of its
+decoded array); a fetch without decoded elements (failed status, unreadable or empty
+body) stops before itself. Only these small summaries are shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.sources.html import rate_table_rows
-from marketspark.sources.payloads import kline_elements, landed
+from marketspark.sources.payloads import kline_elements
 
 # Page size of each paged source.
 PAGE_SIZES = {"klines": 1000, "fx_table": 10}
@@ -29,47 +27,40 @@ PAGE_SIZES = {"klines": 1000, "fx_table": 10}
 REQUEST = ["source", "series", "request_date"]
 
 
-def page_meta(payloads: DataFrame, source: str) -> DataFrame:
-    """``(source, series, request_date, page, fetch_id, fetched_at)`` of every landed
-    page of ``source``, whatever its status (bodies are not read)."""
-    return payloads.where(F.col("source") == source).select(*REQUEST, "page", "fetch_id", "fetched_at")
-
-
-def response_summaries(payloads: DataFrame, source: str) -> DataFrame:
-    """``(fetch_id, n, min_date)`` straight from each response's decoded array, one row
-    per response with at least one element; no element row is materialized. Candle
-    arrays count their distinct dates, rate tables their rows."""
+def page_rows(payloads: DataFrame, source: str) -> DataFrame:
+    """One row per landed page of ``source``: ``(source, series, request_date, page,
+    fetch_id, fetched_at, n, min_date)``. ``n`` and ``min_date`` summarise the decoded
+    array (candles count distinct dates, rate tables rows); they are NULL when the
+    status is not 200 or nothing decodes. Computed narrowly, one row per response."""
+    rows = payloads.where(F.col("source") == source)
     if source == "klines":
-        parsed = landed(payloads, [source]).select("fetch_id", kline_elements("body").alias("els"))
+        els = kline_elements("body")
+        parsed = rows.select(*REQUEST, "page", "fetch_id", "fetched_at", "status", els.alias("els"))
         n = F.size(F.array_distinct(F.transform("els", lambda e: e["date"])))
     else:
-        parsed = landed(payloads, [source]).select("fetch_id", rate_table_rows("body").alias("els"))
+        els = rate_table_rows("body")
+        parsed = rows.select(*REQUEST, "page", "fetch_id", "fetched_at", "status", els.alias("els"))
         n = F.size("els")
-    summary = parsed.select(
-        "fetch_id", n.alias("n"), F.array_min(F.transform("els", lambda e: e["date"])).alias("min_date")
+    good = F.coalesce(F.col("status") == 200, F.lit(False)) & (F.coalesce(n, F.lit(0)) > 0)
+    return parsed.select(
+        *REQUEST, "page", "fetch_id", "fetched_at",
+        F.when(good, n).alias("n"),
+        F.when(good, F.array_min(F.transform("els", lambda e: e["date"]))).alias("min_date"),
     )
-    return fetch_summaries(summary.where(F.col("n") > 0))
-
 
-def fetch_summaries(rows: DataFrame) -> DataFrame:
-    """``(fetch_id, n, min_date)`` from decoded element rows; copies of a fetch carry
-    the same values and collapse in the partial aggregation."""
-    return rows.groupBy("fetch_id").agg(F.max("n").alias("n"), F.min("min_date").alias("min_date"))
 
-
-def kept_pages(
-    meta: DataFrame, summaries: DataFrame, page_size: int, start: dt.date = dt.date(2017, 1, 1)
-) -> DataFrame:
-    """Kept pages ``(source, series, request_date, page, fetch_id)`` of one source."""
-    standing = meta.groupBy(*REQUEST, "page").agg(
-        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")
-    )
-    pages = standing.join(summaries, "fetch_id", "left")
+def kept_pages(pages: DataFrame, page_size: int, start: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    """Kept pages ``(source, series, request_date, page, fetch_id)`` of one source, from
+    ``page_rows``. Copies of a page fetch collapse in the partial aggregation that picks
+    each page's standing fetch."""
+    standing = pages.groupBy(*REQUEST, "page").agg(
+        F.max_by(F.struct("fetch_id", "n", "min_date"), F.struct("fetched_at", "fetch_id")).alias("s")
+    ).select(*REQUEST, "page", "s.*")
     stop_before = F.col("n").isNull()
     stop_after = (F.col("n") < page_size) | (F.col("min_date") < F.lit(start))
     by_page = Window.partitionBy(*REQUEST).orderBy("page")
     earlier = by_page.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = pages.select(
+    flagged = standing.select(
         *REQUEST, "page", "fetch_id",
         stop_before.alias("stop_before"),
         F.coalesce(
@@ -88,7 +79,7 @@ def assemble_pages(
     """Kept pages ``(source, series, request_date, page, fetch_id)`` of every paged source."""
     page_sizes = page_sizes or PAGE_SIZES
     parts = [
-        kept_pages(page_meta(payloads, source), response_summaries(payloads, source), size, start)
+        kept_pages(page_rows(payloads, source), size, start)
         for source, size in page_sizes.items()
     ]
     out = parts[0]

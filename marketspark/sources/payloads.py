@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketspark.functions.cache import per_context
+
 from marketspark.functions.dates import epoch_to_date
 from marketspark.functions.numbers import parse_decimal, round_exact, round_scaled
 
@@ -92,6 +94,7 @@ def first_per_date(elements: str) -> Column:
     )
 
 
+@per_context
 def kline_elements(body: Column | str) -> Column:
     """Valid daily candles of a klines body: array<struct<date, position, close>>, sorted.
 
@@ -155,6 +158,7 @@ def decode_klines(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(out, ["fetch_id", "position"], dedupe)
 
 
+@per_context
 def market_chart_elements(body: Column | str) -> Column:
     """Valid ``prices`` points of a market chart body: array<struct<position, date, price>>.
 
@@ -198,6 +202,7 @@ def decode_market_chart(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(out, ["fetch_id", "position"], dedupe)
 
 
+@per_context
 def day_candle_elements(body: Column | str) -> Column:
     """Valid day candles: array<struct<position, date, price>>; date is the date part of
     ``candle_date_time_utc``, price the unrounded ``trade_price``."""
@@ -233,6 +238,7 @@ def decode_day_candles(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(out, ["fetch_id", "position"], dedupe)
 
 
+@per_context
 def stock_sentiment_elements(body: Column | str) -> Column:
     """History points of a stock sentiment body: array<struct<position, date, score>>.
 
@@ -269,6 +275,7 @@ def decode_stock_sentiment(payloads: DataFrame, dedupe: bool = True) -> DataFram
     return _dedupe(out, ["fetch_id", "position"], dedupe)
 
 
+@per_context
 def crypto_sentiment_elements(body: Column | str) -> Column:
     """Points of a crypto sentiment body: array<struct<position, date, score, classification>>.
 
@@ -310,6 +317,7 @@ def decode_crypto_sentiment(
     return _dedupe(rows.select(*cols), ["fetch_id", "position"], dedupe)
 
 
+@per_context
 def spot_price(source: Column | str, body: Column | str) -> Column:
     """Price of a spot ticker body: ``[0].trade_price`` (a JSON number) for the local
     market, ``.price`` (numeric text) for the foreign one. Zero is kept; NaN is not."""
@@ -331,6 +339,7 @@ def decode_spot_tickers(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     return _dedupe(rows.where(F.col("price").isNotNull()), ["fetch_id"], dedupe)
 
 
+@per_context
 def settlement_price(body: Column | str) -> Column:
     """``end_pr`` of the first element of ``result.output``, commas removed, as a double."""
     body = F.col(body) if isinstance(body, str) else body

@@ -130,3 +130,10 @@ def test_date_formats(spark):
     df = one_col(spark, [dt.date(2024, 1, 31)], "date")
     row = df.select(format_date("x", "iso"), format_date("x", "compact"), format_date("x", "epoch_ms")).first()
     assert tuple(row) == ("2024-01-31", "20240131", 1706659200000)
+
+
+def test_expression_builders_are_reused_within_a_context(spark):
+    from marketspark.sources.payloads import kline_elements
+
+    assert kline_elements("body") is kline_elements("body")
+    assert kline_elements("body") is not kline_elements("other")
