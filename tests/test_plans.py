@@ -6,6 +6,7 @@ import os
 import pytest
 
 from marketspark import jobs
+from marketspark.plans import premiums
 
 from compare import rows_of_spark
 
@@ -40,7 +41,7 @@ def test_alignment_shuffles_once(spark, data_dir):
 
 
 def test_series_filters_reach_the_scan(spark, data_dir):
-    df = jobs.coin_premium_history_job.__globals__["premiums"].coin_premium_history(
+    df = premiums.coin_premium_history(
         spark.read.parquet(os.path.join(data_dir, "sf0.001", "payloads.parquet")),
         spark.read.parquet(os.path.join(data_dir, "sf0.001", "bars.parquet")))
     plan = plan_of(df)
