@@ -575,6 +575,11 @@ def coin_premium_by_coin_job(spark, root):
     return monitoring.coin_premium_by_coin(read(spark, root, "payloads"), read(spark, root, "bars"))
 
 
+def premium_with_sentiment_by_coin_job(spark, root):
+    """Every coin's daily cross-market premium with that day's crypto sentiment band."""
+    return monitoring.premium_with_sentiment_by_coin(read(spark, root, "payloads"), read(spark, root, "bars"))
+
+
 def premium_summary_job(spark, root):
     """Monthly count, mean, least and greatest daily premium per coin."""
     return monitoring.premium_summary(coin_premium_by_coin_job(spark, root))

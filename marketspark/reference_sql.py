@@ -893,3 +893,8 @@ w AS (
   WINDOW t AS (PARTITION BY coin ORDER BY date RANGE BETWEEN INTERVAL 30 DAYS PRECEDING
                                                AND INTERVAL 1 DAY PRECEDING))
 SELECT * FROM w WHERE points >= 10 AND std_premium > 0 AND abs(premium_percent - mean_premium) > 3 * std_premium"""
+
+PREMIUM_WITH_SENTIMENT_BY_COIN_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, PREMIUM_BY_COIN, CRYPTO_SENTIMENT,
+                                           CRYPTO_DAILY) + f"""
+SELECT p.coin, p.date, p.premium_percent, c.score, {_band('c.score')} AS label
+FROM premium_by_coin p LEFT JOIN crypto_daily c ON c.date = p.date"""

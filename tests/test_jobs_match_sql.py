@@ -88,6 +88,8 @@ CASES = {
     "incremental_refresh_stream": (jobs.incremental_refresh_stream_job, R.REFRESHED_PRICES_SQL),
     "refresh_all_full": (jobs.refresh_all_full_job, R.REFRESH_FULL_COUNTS_SQL),
     "coin_premium_by_coin": (jobs.coin_premium_by_coin_job, R.PREMIUM_BY_COIN_SQL),
+    "premium_with_sentiment_by_coin": (jobs.premium_with_sentiment_by_coin_job,
+                                       R.PREMIUM_WITH_SENTIMENT_BY_COIN_SQL),
     "premium_summary": (jobs.premium_summary_job, R.PREMIUM_SUMMARY_SQL),
     "premium_outliers": (jobs.premium_outliers_job, R.PREMIUM_OUTLIERS_SQL),
     "series_gaps": (jobs.series_gaps_job, R.SERIES_GAPS_SQL),
