@@ -8,8 +8,6 @@ assumed; dynamic partition overwrite is not atomic across partitions.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +16,16 @@ from marketspark.operators.sets import upsert
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by the session's checkpoint directory.
+    """The folder for checkpoints and written tables that every executor shares.
 
-    A local session without one gets a fresh temporary folder; a cluster session must
-    set ``spark.checkpoint.dir`` (a machine-local folder is not shared by executors).
+    That is the session's ``spark.checkpoint.dir``; where none is set, a folder in
+    ``spark.sql.warehouse.dir``, which a cluster shares too.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="marketspark-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    if not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_work")
+    return sc.getCheckpointDir()
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
