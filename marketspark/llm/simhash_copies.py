@@ -76,6 +76,9 @@ def neighbours(f: Column) -> Column:
 def near_links(prints: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` between different fingerprints of ``prints`` (column ``f``) that
     join all those reachable over steps of at most two bits."""
+    # Few bytes, but many variants: adaptive execution would gather them in a task or two.
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    prints = prints.repartition(parts, "f")
     variants = prints.select("f", F.explode(segment_variants(F.col("f"))).alias("v"))
     shared = variants.groupBy("v").agg(
         F.count(F.lit(1)).alias("n"), F.min("f").alias("a"), F.max("f").alias("b")).where("n > 1").checkpoint()
