@@ -16,7 +16,6 @@ from marketspark.functions.numbers import (
     price_per_gram,
     round_exact,
     round_scaled,
-    valid_number,
 )
 from marketspark.functions.bands import sentiment_band
 
@@ -34,6 +33,5 @@ __all__ = [
     "price_per_gram",
     "round_exact",
     "round_scaled",
-    "valid_number",
     "sentiment_band",
 ]

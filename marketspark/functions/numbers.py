@@ -20,12 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def valid_number(c: Column | str) -> Column:
-    """The value itself, or NULL when it is NULL or NaN (NaN never enters a series)."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
-
-
 def parse_decimal(text: Column | str) -> Column:
     """Read decimal text as a double; anything else (NaN, infinities, exponents) is NULL."""
     t = _col(text)
@@ -42,15 +36,21 @@ def round_scaled(c: Column | str, places: int) -> Column:
 
 
 def round_exact(c: Column | str, places: int) -> Column:
-    """Round the exact binary value of a double to ``places`` decimals, ties to even.
+    """Round the exact binary value of a double to ``places`` decimals, ties to even, as a
+    language's built-in ``round`` does: 2.675 is stored below the tie and gives 2.67.
 
-    ``format_number`` with an explicit pattern formats the exact binary value with
-    half-even rounding, which is what a language's built-in ``round`` does; 2.675 is
-    stored below the tie and gives 2.67.
+    ``x * 10^n`` is itself rounded and may land on a tie that the exact product misses. Its
+    error is exact when ``x`` is split into two short halves, and its sign settles the tie.
     """
-    pattern = "0." + "0" * places if places > 0 else "0"
-    formatted = F.call_function("format_number", _col(c), F.lit(pattern))
-    return formatted.try_cast("double") + F.lit(0.0)
+    x, scale = _col(c), float(10**places)
+    scaled = x * F.lit(scale)
+    high = x * F.lit(134217729.0) - (x * F.lit(134217729.0) - x)  # the upper 26 bits of x
+    error = (high * F.lit(scale) - scaled) + (x - high) * F.lit(scale)
+    below = F.floor(scaled).cast("double")
+    tie = scaled - below == 0.5
+    rounded = F.when(tie & (error > 0), below + 1.0).when(tie & (error < 0), below).otherwise(F.rint(scaled))
+    # From 2^52 on a double has no fraction left to round.
+    return F.when(F.abs(scaled) < F.lit(2.0**52), rounded / F.lit(scale)).otherwise(x) + F.lit(0.0)
 
 
 def parse_amount(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketspark.functions.bands import sentiment_band
 from marketspark.functions.dates import utc_date
-from marketspark.functions.numbers import GRAMS_PER_OUNCE, premium_percent, round_exact, round_scaled
+from marketspark.functions.numbers import premium_percent, price_per_gram, round_exact, round_scaled
 from marketspark.operators.align import latest_quotes
 from marketspark.operators.dedup import last_by
 from marketspark.operators.filters import filter_date_range
@@ -117,8 +117,7 @@ def gold_premium_history(
     )
     rate = filter_date_range(fx_rate_history(payloads), start, end)
     joined = krx.join(usd, "date").join(rate, "date")
-    per_gram_usd = F.col("usd") / F.lit(GRAMS_PER_OUNCE)
-    premium = premium_percent(F.col("krx"), per_gram_usd, F.col("usd_krw_rate"))
+    premium = premium_percent("krx", price_per_gram("usd", "usd_krw_rate"), F.lit(1.0))
     return joined.select("date", "krx", "usd", "usd_krw_rate", round_scaled(premium, 2).alias("premium_percent"))
 
 
@@ -149,7 +148,7 @@ def gold_premium_spot(payloads: DataFrame, bars: DataFrame, run_date: dt.date,
         F.col("krx").isNotNull() & F.col("usd").isNotNull()
         & F.col("usd_krw_rate").isNotNull() & (F.col("usd_krw_rate") != 0)
     )
-    premium = premium_percent(F.col("krx"), F.col("usd") / F.lit(GRAMS_PER_OUNCE), F.col("usd_krw_rate"))
+    premium = premium_percent("krx", price_per_gram("usd", "usd_krw_rate"), F.lit(1.0))
     return joined.select("date", "krx", "usd", "usd_krw_rate", round_exact(premium, 2).alias("premium_percent"))
 
 

@@ -253,8 +253,9 @@ def stock_sentiment_elements(body: Column | str) -> Column:
     valid = F.filter(
         points,
         lambda r: r["p"]["x"].isNotNull() & r["p"]["y"].isNotNull()
-        & ~F.isnan(r["p"]["x"]) & ~F.isnan(r["p"]["y"])
-        & (F.abs(r["p"]["x"]) < F.lit(1e17)) & (F.abs(r["p"]["y"]) < F.lit(2e9)),
+        # A day that no date can hold, or a score that no integer can, isn't a point.
+        & F.floor(r["p"]["x"] / F.lit(86400000.0)).between(-719162, 2932896)
+        & F.rint(r["p"]["y"]).try_cast("int").isNotNull(),
     )
     return F.transform(
         valid,
