@@ -35,13 +35,3 @@ def upsert(
     old = last_by(existing, keys, existing_order or value_cols)
     kept = old.join(inc.select(*keys), keys, "left_anti")
     return kept.unionByName(inc).select(*existing.columns)
-
-
-def with_columns_of(df: DataFrame, template: DataFrame) -> DataFrame:
-    """Cast and order ``df`` like ``template`` (missing columns become NULL)."""
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in template.schema.fields
-        ]
-    )

@@ -98,13 +98,19 @@ def extract_html_rate_table(
     return out.dropDuplicates(["fetch_id", "position"]) if dedupe else out
 
 
+def _header_places(html: Column, label: str) -> Column:
+    """For each part of a page that ends at a ``</th>``: whether that header has ``label``."""
+    parts = F.split(html, r"(?i)</th\s*>")
+    closed = F.slice(parts, F.lit(1), F.size(parts) - 1)
+    return F.transform(closed, lambda p: F.contains(F.regexp_extract(p, r"(?is)^.*<th\b[^>]*>(.*)$", 1), F.lit(label)))
+
+
 @per_context
 def labelled_value(html: Column | str, label: str) -> Column:
     """Amount in the ``td`` right after the first ``th`` whose text contains ``label``."""
     html = F.col(html) if isinstance(html, str) else html
-    lab = re.escape(label)
-    th = rf"(?is)<th\b[^>]*>(?:(?!</th).)*?{lab}(?:(?!</th).)*?</th\s*>(.*)$"
-    after = F.when(html.rlike(th), F.regexp_extract(html, th, 1))
+    place = F.array_position(_header_places(html, label), True).cast("int")
+    after = F.when(place > 0, F.get(F.split(html, r"(?i)</th\s*>"), place))
     td = r"(?is)^\s*<td\b[^>]*>(.*?)</td\s*>"
     cell = F.when(after.rlike(td), F.regexp_extract(after, td, 1))
     return parse_amount(_trim(strip_tags(cell)))
@@ -146,7 +152,4 @@ def has_element(html: Column | str, tag: str, css_class: str) -> Column:
 
 def has_labelled_header(html: Column | str, label: str) -> Column:
     html = F.col(html) if isinstance(html, str) else html
-    lab = re.escape(label)
-    return F.coalesce(
-        html.rlike(rf"(?is)<th\b[^>]*>(?:(?!</th).)*?{lab}(?:(?!</th).)*?</th\s*>"), F.lit(False)
-    )
+    return F.coalesce(F.array_contains(_header_places(html, label), True), F.lit(False))
