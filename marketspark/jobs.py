@@ -35,7 +35,7 @@ from marketspark.sources import csv as csv_source
 from marketspark.sources import html, pages, payloads as payload_source, tables, validation
 from marketspark.streaming import jobs as streaming
 
-RUN_DATE = dt.date(2025, 1, 4)
+RUN_DATE = dt.date(2026, 12, 30)
 GOLD_SPOT_DATE = dt.date(2024, 12, 15)
 AS_OF = dt.datetime(2025, 1, 4, 12, 0, tzinfo=dt.timezone.utc)
 CHART_PERIOD = 365
@@ -339,13 +339,27 @@ def premium_with_sentiment_job(spark, root):
 
 # Maintenance ------------------------------------------------------------------------------------
 
+def _write_books(spark, panel, path):
+    """One panel per book, its files in date order."""
+    panel.repartitionByRange("book", "date").sortWithinPartitions("book", "date").write.partitionBy("book").parquet(path)
+    return spark.read.schema(panel.schema).parquet(path).select(*panel.columns)
+
+
 def consolidate_panels_job(spark, root):
+    """One wide coin panel per book from its exported price and sentiment files."""
     panel = maintenance.consolidate_panels(read(spark, root, "csv_lines"))
-    path = os.path.join(scratch(spark, "consolidate_panels"), "coin_panels")
-    panel.repartition("book").sortWithinPartitions("book", "date").write.partitionBy("book").mode(
-        "overwrite").parquet(path)
-    return spark.read.parquet(path).select(
-        "book", "date", "axc", "brn", "cyl", "dmt", "crypto_fear_greed", "classification")
+    return _write_books(spark, panel, os.path.join(scratch(spark, "consolidate_panels"), "coin_panels"))
+
+
+def consolidate_stock_panels_job(spark, root):
+    """One wide stock panel per book from its exported index and sentiment files."""
+    panel = maintenance.consolidate_panels(read(spark, root, "stock_csv_lines"), maintenance.STOCK_EXPORT_COLUMNS)
+    return _write_books(spark, panel, os.path.join(scratch(spark, "consolidate_stock_panels"), "stock_panels"))
+
+
+def refetch_list_job(spark, root):
+    """Requested pages without a usable response."""
+    return monitoring.refetch_list(read(spark, root, "payloads"))
 
 
 def migrate_legacy_panel_job(spark, root):
@@ -434,7 +448,7 @@ def refresh_all_daily_job(spark, root):
 def incremental_refresh_stream_job(spark, root, lookback_days: int = 7):
     base = scratch(spark, "incremental_refresh_stream")
     table, checkpoint = os.path.join(base, "prices"), os.path.join(base, "checkpoint")
-    stream = streaming.read_payload_stream(spark, root, "payloads.parquet")
+    stream = streaming.read_table_stream(spark, root, "payloads")
     streaming.run_to_completion(streaming.incremental_refresh(stream, table, checkpoint, lookback_days))
     return streaming.read_table(spark, table, ["source", "series", "date", "value", "fetched_at"],
                                 "source string, series string, date date, value double, fetched_at timestamp")
@@ -443,7 +457,7 @@ def incremental_refresh_stream_job(spark, root, lookback_days: int = 7):
 def stream_decode_payloads_job(spark, root):
     base = scratch(spark, "stream_decode_payloads")
     table, quarantine = os.path.join(base, "decoded"), os.path.join(base, "quarantine")
-    stream = streaming.read_payload_stream(spark, root, "payloads.parquet")
+    stream = streaming.read_table_stream(spark, root, "payloads")
     streaming.run_to_completion(
         streaming.stream_decode_payloads(stream, table, quarantine, os.path.join(base, "checkpoint")))
     return streaming.read_table(

@@ -21,6 +21,12 @@ EXPORT_COLUMNS = [
     ("crypto_fear_greed.csv", "classification", "classification", "string"),
 ]
 
+STOCK_EXPORT_COLUMNS = [
+    ("tcx_index.csv", "close_price", "nasdaq", "double"),
+    ("brd_index.csv", "close_price", "sp500", "double"),
+    ("stock_fear_greed.csv", "fear_greed_value", "fear_greed", "double"),
+]
+
 # Old coin-panel column names and their current names.
 LEGACY_RENAMES = {
     "fear_greed_value": "crypto_fear_greed_value",
@@ -32,15 +38,14 @@ LEGACY_RENAMES = {
 CURRENT_LAYOUT = ["book", "date", "crypto_fear_greed_value", "axc", "brn", "cyl", "dmt"]
 
 
-def consolidate_panels(lines: DataFrame) -> DataFrame:
-    """One wide coin panel per book from its one-series CSV exports.
+def consolidate_panels(lines: DataFrame, columns: list[tuple[str, str, str, str]] = EXPORT_COLUMNS) -> DataFrame:
+    """One wide panel per book from its one-series CSV exports, a coin panel by default.
 
-    ``(book, date, axc, brn, cyl, dmt, crypto_fear_greed, classification)``: one row
-    per book and date present in any export; an absent or header-only file gives a
+    ``book``, ``date`` and the panel columns named in ``columns``: one row per book and date present in any export; an absent or header-only file gives a
     NULL column. Within a file a date seen twice keeps its later line.
     """
     rows = scan_csv_lenient(lines)
-    spec = F.create_map(*[F.lit(x) for f, fld, col, _ in EXPORT_COLUMNS for x in (f"{f}|{fld}", col)])
+    spec = F.create_map(*[F.lit(x) for f, fld, col, _ in columns for x in (f"{f}|{fld}", col)])
     cells = rows.select(
         book_of("file").alias("book"),
         F.try_element_at(spec, F.concat_ws("|", file_name("file"), F.col("field"))).alias("series"),
@@ -57,7 +62,7 @@ def consolidate_panels(lines: DataFrame) -> DataFrame:
     }
     aggs = [
         F.max(F.when(F.col("series") == col, parsers[kind])).alias(col)
-        for _, _, col, kind in EXPORT_COLUMNS
+        for _, _, col, kind in columns
     ]
     return latest.groupBy("book", "date").agg(*aggs)
 

@@ -16,7 +16,7 @@ from marketspark.plans.premiums import (
     gold_premium_history,
     gold_premium_spot,
 )
-from marketspark.sources.tables import table_exists, upsert_table, write_snapshot
+from marketspark.sources.tables import has_rows, table_exists, upsert_table, write_snapshot
 
 TABLES = ["stock", "coin", "volatility", "coin_premium", "gold_premium"]
 # Asset code of the coin whose premium history is stored; spot premiums of other
@@ -74,7 +74,7 @@ def refresh_all_daily(spark: SparkSession, payloads: DataFrame, bars: DataFrame,
     Panels are rebuilt from all landed data, but only their run-date rows replace
     stored rows of the same date; the volatility series takes its last seven days; the
     spot premiums of the run date upsert the premium tables by (asset, date) and date.
-    A table without a stored version receives all rows the job produced. Running it
+    A table without stored rows receives all rows the job produced. Running it
     twice gives the same tables.
     """
     p, b = landed_by(payloads, bars, run_date)
@@ -84,7 +84,7 @@ def refresh_all_daily(spark: SparkSession, payloads: DataFrame, bars: DataFrame,
         return os.path.join(root, name)
 
     def stored_or_all(name: str, df: DataFrame, keys: list[str]) -> None:
-        if table_exists(spark, path(name)):
+        if has_rows(spark, path(name)):
             upsert_table(spark, path(name), df.where(F.col("date") == F.lit(run_date)), keys, None)
         else:
             write_snapshot(df, path(name))
@@ -93,7 +93,7 @@ def refresh_all_daily(spark: SparkSession, payloads: DataFrame, bars: DataFrame,
     stored_or_all("coin", coin_panel(p, asset_symbols), ["date"])
     stored_vol = (
         spark.read.parquet(path("volatility")).withColumn("written_at", F.lit(None).cast("timestamp"))
-        if table_exists(spark, path("volatility")) else None
+        if has_rows(spark, path("volatility")) else None
     )
     vol = volatility_refresh(b, stored_vol, run_date)
     if stored_vol is None:
@@ -101,12 +101,12 @@ def refresh_all_daily(spark: SparkSession, payloads: DataFrame, bars: DataFrame,
     else:
         upsert_table(spark, path("volatility"), vol, ["date"], None)
     spot = coin_premium_spot(q, b, run_date)
-    if table_exists(spark, path("coin_premium")):
+    if has_rows(spark, path("coin_premium")):
         upsert_table(spark, path("coin_premium"), spot, ["asset", "date"], None)
     else:
         write_snapshot(spot, path("coin_premium"))
     gold = gold_premium_spot(p, b, run_date)
-    if table_exists(spark, path("gold_premium")):
+    if has_rows(spark, path("gold_premium")):
         upsert_table(spark, path("gold_premium"), gold, ["date"], None)
     else:
         write_snapshot(gold, path("gold_premium"))

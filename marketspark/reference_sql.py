@@ -313,7 +313,7 @@ def _band(score: str, field: int = 0) -> str:
     return f"(CASE WHEN {score} IS NULL THEN NULL {whens} ELSE '{last}' END)"
 
 
-RUN_DATE = "DATE '2025-01-04'"
+RUN_DATE = "DATE '2026-12-30'"
 GOLD_SPOT_DATE = "DATE '2024-12-15'"
 START = "DATE '2017-01-01'"
 

@@ -8,7 +8,7 @@ assumed; dynamic partition overwrite is not atomic across partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.operators.dedup import last_by
@@ -37,16 +37,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_snapshot(
-    df: DataFrame, path: str, date: str = "date", refuse_empty: bool = True,
-    partitions: int | None = None,
-) -> bool:
+def has_rows(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a table with at least one row."""
+    return table_exists(spark, path) and not spark.read.parquet(path).isEmpty()
+
+
+def write_snapshot(df: DataFrame, path: str, date: str = "date", refuse_empty: bool = True) -> bool:
     """Replace the table at ``path`` with ``df`` in ascending date order.
 
-    Rows are range-partitioned by date and sorted within each file, so the files read
-    in order give ascending dates. An empty ``df`` leaves an existing table unchanged:
-    the rows are then staged with a reliable checkpoint first, so they are computed
-    once for both the emptiness check and the write. Returns whether it was written.
+    Rows are range-partitioned by date, then by the other columns, and sorted within each
+    file: the files read in order give ascending dates, and one date may fill several. An
+    empty ``df`` leaves an existing table unchanged: the rows are then staged with a
+    reliable checkpoint first, so they are computed once for both the emptiness check and
+    the write. Returns whether it was written.
     """
     spark = df.sparkSession
     if refuse_empty and table_exists(spark, path):
@@ -54,8 +57,7 @@ def write_snapshot(
         df = df.checkpoint(eager=True)
         if df.isEmpty():
             return False
-    n = partitions or spark.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, F.col(date)).sortWithinPartitions(date)
+    ordered = df.repartitionByRange(date, *[c for c in df.columns if c != date]).sortWithinPartitions(date)
     ordered.write.mode("overwrite").parquet(path)
     return True
 
@@ -66,6 +68,7 @@ def upsert_table(
     incoming: DataFrame,
     keys: list[str],
     partition_by: str | None = "year",
+    partition: Column | None = None,
     incoming_order: list | None = None,
     existing_order: list | None = None,
     newest_by: list[str] | None = None,
@@ -73,20 +76,24 @@ def upsert_table(
     """Merge ``incoming`` into the table at ``path``: incoming rows replace stored rows
     of the same key whole; other stored rows stay. Creates the table when absent.
 
-    With ``partition_by='year'`` the table is partitioned by the year of ``date``;
-    only the years incoming rows touch are read and rewritten. Repeating the same
-    upsert changes nothing. With ``newest_by`` a stored row is replaced only by a newer
-    row in that order, so a replayed or late batch never replaces a newer row.
+    The table is partitioned by ``partition``, by default the year of ``date``, under the
+    name ``partition_by``; rows of one key must share it. Only the partitions that incoming
+    rows touch are read and rewritten, each by as many tasks as its rows need. Repeating
+    the same upsert changes nothing. With ``newest_by`` a stored row is replaced only by a
+    newer row in that order, so a replayed or late batch never replaces a newer row.
     Returns the table as read back.
     """
     cols = incoming.columns
+    work_root(spark)
+    incoming = incoming.checkpoint(eager=True)
+    partition = F.year("date") if partition is None else partition
     stored = None
     if table_exists(spark, path):
         stored = spark.read.parquet(path)
-        if partition_by == "year":
-            # At most one row per calendar year: a proven small broadcast.
-            years = incoming.select(F.year("date").alias("year")).distinct()
-            stored = stored.join(F.broadcast(years), "year", "left_semi")
+        if partition_by:
+            # Calendar periods: few, however many rows. Literal values prune the scan.
+            touched = [r[0] for r in incoming.select(partition).distinct().collect()]
+            stored = stored.where(F.col(partition_by).isin(touched))
         stored = stored.select(*cols)
     if newest_by is not None:
         both = incoming if stored is None else stored.unionByName(incoming)
@@ -94,13 +101,11 @@ def upsert_table(
     else:
         base = incoming.limit(0) if stored is None else stored
         merged = upsert(base, incoming, keys, incoming_order, existing_order)
-    if partition_by == "year":
-        merged = merged.withColumn("year", F.year("date"))
-    work_root(spark)
-    staged = merged.checkpoint(eager=True)
     if partition_by:
-        staged = staged.repartition(partition_by)
-    writer = staged.sortWithinPartitions(*keys).write.mode("overwrite")
+        merged = merged.withColumn(partition_by, partition)
+    staged = merged.checkpoint(eager=True)
+    spread = [partition_by, *keys] if partition_by else keys
+    writer = staged.repartitionByRange(*spread).sortWithinPartitions(*spread).write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
     writer.parquet(path)

@@ -10,11 +10,11 @@ restart continues from it without loss or double counting.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketspark.functions.dates import utc_date
 from marketspark.sources.payloads import (
     decode_crypto_sentiment,
     decode_day_candles,
@@ -34,17 +34,30 @@ PRICE_KEYS = ["source", "series", "date"]
 NEWEST = ["fetched_at", "fetch_id", "position"]
 
 
+#: Files of a micro-batch in the jobs: bounds the batch, and so what a restart repeats.
+FILES_PER_BATCH = 200
+
+
 def read_payload_stream(
-    spark: SparkSession, folder: str, files: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, path: str, files: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parquet files of landed responses in ``folder`` as a stream; ``files`` is an
+    """Parquet files of landed responses below ``path`` as a stream; ``files`` is an
     optional file-name glob (such as ``'payloads*.parquet'``)."""
     reader = spark.readStream.schema(PAYLOAD_SCHEMA)
     if files:
         reader = reader.option("pathGlobFilter", files)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
+
+
+def read_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The table ``<root>/<table>.parquet`` as a stream, be it one file or a folder.
+
+    A file stream starts from a folder or a pattern; the bracket makes the path a pattern
+    that fits the table alone.
+    """
+    return read_payload_stream(spark, f"{root}/{table}.parque[t]", files_per_batch=FILES_PER_BATCH)
 
 
 def decoded_values(payloads: DataFrame) -> DataFrame:
@@ -73,24 +86,21 @@ def decoded_values(payloads: DataFrame) -> DataFrame:
     return out
 
 
-DECODED_SOURCES = ["stock_sentiment", "crypto_sentiment", "klines", "market_chart", "day_candles"]
-
-
 def decode_batch(batch: DataFrame, table: str, quarantine: str) -> None:
-    """Merge one micro-batch: decoded values by ``(fetch_id, position)``, and fetches
-    that are failed, empty or malformed into the quarantine by ``fetch_id``. The batch
-    (bounded by the trigger's file limit) is kept in memory for its two uses."""
+    """Merge one micro-batch: decoded values by ``(fetch_id, position)``, and fetches of any
+    source that are failed, empty or malformed into the quarantine by ``fetch_id``.
+
+    Both tables are partitioned by the month of ``fetched_at``, which copies of a fetch
+    share: a batch rewrites the months it has fetches of, however large the tables grow.
+    """
     spark = batch.sparkSession
-    relevant = batch.where(F.col("source").isin(DECODED_SOURCES)).persist()
-    try:
-        classified = relevant.select(
-            "fetch_id", "source", "series", "request_date", "fetched_at", "status",
-            payload_class().alias("class"),
-        ).where(F.col("class") != "ok")
-        upsert_table(spark, quarantine, classified, ["fetch_id"], partition_by=None)
-        upsert_table(spark, table, decoded_values(relevant), DECODED_KEYS, partition_by="year")
-    finally:
-        relevant.unpersist()
+    month = F.date_format(utc_date("fetched_at"), "yyyy-MM")
+    classified = batch.select(
+        "fetch_id", "source", "series", "request_date", "fetched_at", "status",
+        payload_class().alias("class"),
+    ).where(F.col("class") != "ok")
+    upsert_table(spark, quarantine, classified, ["fetch_id"], "fetched_month", month)
+    upsert_table(spark, table, decoded_values(batch), DECODED_KEYS, "fetched_month", month)
 
 
 def stream_decode_payloads(

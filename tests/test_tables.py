@@ -12,7 +12,7 @@ from marketspark.streaming import jobs as streaming
 def test_snapshot_is_date_ordered_and_refuses_empty(spark, scratch_dir):
     path = os.path.join(scratch_dir, "t")
     df = spark.createDataFrame([(dt.date(2024, 1, 1 + (i * 7) % 28), i) for i in range(28)], "date date, v int")
-    assert tables.write_snapshot(df, path, partitions=3)
+    assert tables.write_snapshot(df, path)
     back = spark.read.parquet(path)
     files = back.select(F.input_file_name().alias("f"), "date").collect()
     by_file = {}
@@ -93,7 +93,7 @@ def test_daily_refresh_is_idempotent(spark, data_dir, scratch_dir):
         return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
     out = os.path.join(scratch_dir, "tables")
-    run_date = dt.date(2025, 1, 4)
+    run_date = dt.date(2026, 12, 30)
     p, b, q, s = read("payloads"), read("bars"), read("quotes"), read("asset_symbols")
     refresh.refresh_all_full(spark, p, b, s, out, run_date - dt.timedelta(days=1))
 
@@ -106,3 +106,52 @@ def test_daily_refresh_is_idempotent(spark, data_dir, scratch_dir):
     second_counts = sorted(map(tuple, refresh.refresh_all_daily(spark, p, b, q, s, out, run_date).collect()))
     assert first_counts == second_counts
     assert snapshot() == first
+
+
+def test_one_date_and_one_year_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(200_000).selectExpr("concat('s', id) AS series", "DATE '2024-03-01' AS date", "rand(1) AS value")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.write_snapshot(rows, os.path.join(scratch_dir, "snapshot"))
+        tables.upsert_table(spark, os.path.join(scratch_dir, "upserted"), rows, ["series", "date"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in ("snapshot", "upserted"):
+        stored = spark.read.parquet(os.path.join(scratch_dir, name))
+        assert stored.count() == 200_000 and stored.select(F.input_file_name()).distinct().count() > 3
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, data_dir, scratch_dir):
+    from marketspark import jobs
+
+    whole = os.path.join(data_dir, "odd")
+    spark.read.parquet(f"{whole}/payloads.parquet").repartition(3).write.parquet(f"{scratch_dir}/payloads.parquet")
+    for job in (jobs.incremental_refresh_stream_job, jobs.stream_decode_payloads_job):
+        one, many = (sorted(map(tuple, job(spark, root).collect()), key=repr) for root in (whole, scratch_dir))
+        assert one == many and one
+
+
+def test_later_batch_leaves_other_months_alone(spark, data_dir, scratch_dir):
+    payloads = spark.read.parquet(f"{data_dir}/sf0.001/payloads.parquet")
+    table, quarantine = f"{scratch_dir}/decoded", f"{scratch_dir}/quarantine"
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(scratch_dir) for f in names if f.endswith(".parquet")}
+
+    streaming.decode_batch(payloads.where("year(fetched_at) < 2024"), table, quarantine)
+    before = files()
+    streaming.decode_batch(payloads.where("year(fetched_at) >= 2024"), table, quarantine)
+    assert before < files()
+    failed = payloads.where("status <> 200").select("fetch_id").distinct().count()
+    assert spark.read.parquet(quarantine).where("class = 'failed' AND status IS NOT NULL").count() == failed > 0
+
+
+def test_first_daily_run_after_an_empty_full_run_stores_all_rows(spark, data_dir, scratch_dir):
+    from marketspark.plans import panels, refresh
+
+    p, b, q, s = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet") for t in ("payloads", "bars", "quotes", "asset_symbols"))
+    run_date = dt.date(2026, 12, 30)
+    refresh.refresh_all_full(spark, p.limit(0), b.limit(0), s, scratch_dir, run_date)
+    counts = {r.table_name: r.rows for r in refresh.refresh_all_daily(spark, p, b, q, s, scratch_dir, run_date).collect()}
+    landed = refresh.landed_by(p, b, run_date)
+    assert counts["stock"] == panels.stock_panel(landed[1], landed[0]).count() > 1
