@@ -157,7 +157,11 @@ def personal_spans(
     found = pattern_spans(rows).checkpoint()
     beside = found.select("id", F.inline("beside"))
     met = beside.groupBy("entity", "word", "place").agg(F.count_distinct("id").alias("docs")).groupBy("entity", "word").agg(
-        F.count(F.lit(1)).alias("evidence"), F.sum("docs").alias("together")).where(F.col("evidence") >= evidence).checkpoint()
+        F.count(F.lit(1)).alias("evidence"), F.sum("docs").alias("together")).where(F.col("evidence") >= evidence)
+    # A word beside many other entities can't reach the disclosure, however rare it is
+    # elsewhere: so common words are never looked up in the texts.
+    elsewhere = beside.groupBy("word").agg(F.count_distinct("id").alias("with_any"))
+    met = met.join(elsewhere, "word").where(F.col("together") >= disclosure * F.col("with_any")).checkpoint()
     places = word_places(rows, met.select("word").distinct())
     if places is None:
         return found.select(F.col("id").alias(id), "spans")
