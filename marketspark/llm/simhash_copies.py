@@ -80,10 +80,13 @@ def near_links(prints: DataFrame) -> DataFrame:
     parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prints = prints.repartition(parts, "f")
     variants = prints.select("f", F.explode(segment_variants(F.col("f"))).alias("v"))
-    shared = variants.groupBy("v").agg(
-        F.count(F.lit(1)).alias("n"), F.min("f").alias("a"), F.max("f").alias("b")).where("n > 1").checkpoint()
-    pairs = shared.where((F.col("n") == 2) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).select("a", "b")
-    crowded = variants.join(shared.where("n > 2").select("v"), "v", "left_semi").select("f").distinct()
+    # A window needs one shuffle of two numbers a row, and keeps the members of each variant.
+    alike = W.partitionBy("v")
+    shared = variants.select(
+        "f", F.count(F.lit(1)).over(alike).alias("n"), F.min("f").over(alike).alias("b")).where("n > 1").checkpoint()
+    pairs = shared.where((F.col("n") == 2) & (F.col("f") != F.col("b")) & (
+        F.bit_count(F.col("f").bitwiseXOR(F.col("b"))) <= 2)).select(F.col("f").alias("a"), "b")
+    crowded = shared.where("n > 2").select("f").distinct()
     met = crowded.select("f", F.explode(neighbours(F.col("f"))).alias("at"))
     met = met.withColumn("b", F.min("f").over(W.partitionBy("at"))).where("f != b").select(F.col("f").alias("a"), "b")
     return pairs.union(met)
