@@ -21,32 +21,53 @@ from marketspark.llm.source_mix import mix_sources
 from marketspark.sources.tables import work_root
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """Id and text of ``docs``, with all other columns in the struct ``rest``, so that none
+    has the name of a column that an operator adds."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"))
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, without the lines that fail."""
-    judged = judge_documents(docs).where("kept")
-    return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+    """Documents that pass the quality rules, without the lines that fail.
+
+    Null and empty texts fail. Repeated rows are judged alike.
+    """
+    judged = judge_documents(set_aside(docs)).where("kept")
+    clean = judged.select("doc_id", F.col("clean_text").alias("text"), "rest.*")
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return mark_exact_copies(docs).where("kept").select(docs.columns)
+    """One document of each group of equal texts; one row of it, if its rows are repeated.
+
+    Null and empty texts are equal. Of copies without an id one stays if none has an id.
+    """
+    kept = mark_exact_copies(set_aside(docs)).where("kept").select("doc_id", "text", "rest.*", "group_size")
+    copied = kept.where("group_size > 1").dropDuplicates(["doc_id", "text"])
+    return kept.where("group_size = 1").unionByName(copied).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.
+
+    Different texts that share an id all stay if one of them does; so do those without an id.
+    """
     work_root(spark)
-    stay = near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(stay, "doc_id", "left_semi").select(docs.columns)
+    stay = near_copies(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("first"))
+    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["first"]), "left_semi")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the weighted mix takes them: not at all, once or twice."""
+    """Documents as often as the weighted mix takes them: not at all, once or twice.
+
+    Different texts that share an id, or have none, are taken as often as the one taken most.
+    """
     work_root(spark)
     mix = mix_sources(docs, word_count(), SOURCE_WEIGHTS, budget_share=1.5)
-    times = free_name(docs.columns, "times")
-    taken = mix.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias(times))
+    own, times = free_name(docs.columns, "own_id"), free_name(docs.columns, "times")
+    taken = mix.where("copies > 0").groupBy(F.col("doc_id").alias(own)).agg(F.max("copies").alias(times))
     each = F.explode(F.sequence(F.lit(1), F.col(times)))
-    return docs.join(taken, "doc_id").withColumn(times, each).select(docs.columns)
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col(own))).withColumn(times, each).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

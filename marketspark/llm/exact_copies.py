@@ -43,7 +43,8 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     ``kept``; input columns of these names are replaced.
 
     Texts are equal when identical; null counts as empty. Rows repeated with the same id
-    count as copies and are all marked like their group's last one.
+    count as copies and are all marked like their group's last one. A row without an id
+    stays only where no copy has one; its ``keep_id`` is null then.
     """
     names = docs.columns
     maybe, key = free_name(names, "maybe"), free_name(names, "key")
@@ -53,10 +54,10 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     rows = mark_shared(rows, F.xxhash64(F.octet_length(whole), F.substring(whole, 1, PREFIX)), maybe)
     # A row that can't have a copy gets a key of its own, so that such rows spread evenly.
     rows = rows.withColumn(key, F.when(F.col(maybe), F.sha2(whole, 256)).otherwise(
-        F.concat(F.lit("id "), F.col(id).cast("string"))))
+        F.concat(F.lit("id "), F.coalesce(F.col(id), F.xxhash64(whole)).cast("string"))))
     groups = rows.where(F.col(maybe)).groupBy(F.col(key).alias("group_key")).agg(
         F.max(id).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     return rows.join(groups, F.col(key) == F.col("group_key"), "left").withColumns({
         "keep_id": F.coalesce("keep_id", F.col(id)),
         "group_size": F.coalesce("group_size", F.lit(1)),
-    }).withColumn("kept", F.col("keep_id") == F.col(id)).drop(maybe, key, "group_key")
+    }).withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id))).drop(maybe, key, "group_key")
