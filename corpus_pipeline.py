@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketspark.llm.columns import free_name
-from marketspark.llm.exact_copies import mark_exact_copies
+from marketspark.llm.exact_copies import drop_exact_copies
 from marketspark.llm.line_quality import judge_documents
 from marketspark.llm.queries import SOURCE_WEIGHTS, packed_documents, word_count
 from marketspark.llm.simhash_copies import near_copies
@@ -37,14 +37,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts; one row of it, if its rows are repeated.
 
     Null and empty texts are equal. Of copies without an id one stays if none has an id.
     """
-    kept = mark_exact_copies(set_aside(docs)).where("kept").select("doc_id", "text", "rest.*", "group_size")
-    copied = kept.where("group_size > 1").dropDuplicates(["doc_id", "text"])
-    return kept.where("group_size = 1").unionByName(copied).select(docs.columns)
+    return drop_exact_copies(set_aside(docs)).select("doc_id", "text", "rest.*").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 STAGES = [
     ("quality rules", drop_poor_documents),
-    ("exact dedup", drop_exact_copies),
+    ("exact dedup", keep_one_of_equal),
     ("near dedup", drop_near_copies),
     ("source mix", mix_by_source),
     ("packing", pack_sequences),

@@ -38,6 +38,26 @@ def mark_shared(docs: DataFrame, value: Column, maybe: str) -> DataFrame:
     return joined.withColumn(maybe, F.col(maybe) & hit).drop("own_word", "own_bit", "shared_word", "shared_bits")
 
 
+def mark_suspects(docs: DataFrame, text: Column, maybe: str) -> DataFrame:
+    """``docs`` with the flag ``maybe``: false where length or beginning rule out a copy."""
+    rows = mark_shared(docs.withColumn(maybe, F.lit(True)), F.octet_length(text), maybe)
+    return mark_shared(rows, F.xxhash64(F.octet_length(text), F.substring(text, 1, PREFIX)), maybe)
+
+
+def drop_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
+    """The row of ``docs`` with the largest id for each text; null counts as empty.
+
+    Only texts that may have a copy are shuffled, one of a kind from each task. Of rows
+    repeated with the same id one stays; a row without an id only where no copy has one.
+    """
+    maybe = free_name(docs.columns, "maybe")
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = mark_suspects(docs, whole, maybe)
+    last = F.max_by(F.struct(*docs.columns), F.struct(id)).alias("row")
+    single = rows.where(F.col(maybe)).groupBy(F.sha2(whole, 256)).agg(last).select("row.*")
+    return rows.where(~F.col(maybe)).select(docs.columns).unionByName(single)
+
+
 def mark_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -> DataFrame:
     """``docs`` with ``keep_id`` (the largest id among equal texts), ``group_size`` and
     ``kept``; input columns of these names are replaced.
@@ -49,9 +69,7 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     names = docs.columns
     maybe, key = free_name(names, "maybe"), free_name(names, "key")
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.drop("keep_id", "group_size", "kept").withColumn(maybe, F.lit(True))
-    rows = mark_shared(rows, F.octet_length(whole), maybe)
-    rows = mark_shared(rows, F.xxhash64(F.octet_length(whole), F.substring(whole, 1, PREFIX)), maybe)
+    rows = mark_suspects(docs.drop("keep_id", "group_size", "kept"), whole, maybe)
     # A row that can't have a copy gets a key of its own, so that such rows spread evenly.
     rows = rows.withColumn(key, F.when(F.col(maybe), F.sha2(whole, 256)).otherwise(
         F.concat(F.lit("id "), F.coalesce(F.col(id), F.xxhash64(whole)).cast("string"))))

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from marketspark.llm.components import components
-from marketspark.llm.exact_copies import mark_exact_copies
+from marketspark.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from marketspark.llm.language_id import held_out, learn_languages, predict_languages
 from marketspark.llm.line_quality import judge_documents
 from marketspark.llm.personal_data import find_spans, personal_spans, redact
@@ -44,6 +44,9 @@ def test_exact_copies(spark):
     got = mark_exact_copies(docs).collect()
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got} == want and len(got) == len(want)
     assert mark_exact_copies(docs.limit(0)).count() == 0
+    single = drop_exact_copies(docs.union(docs))
+    assert single.columns == docs.columns
+    assert sorted(r.doc_id for r in single.collect()) == sorted(max(g) for g in groups.values())
 
 
 def plain_fingerprint(text):
