@@ -9,41 +9,35 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketspark.operators.align import exchange_symbols
 from marketspark.operators.dedup import last_by
-from marketspark.sources.html import rate_rows
-from marketspark.sources.pages import PAGE_SIZES, kept_pages, page_rows
+from marketspark.sources.pages import PAGE_SIZES, decoded_pages, kept_pages
 from marketspark.sources.payloads import (
     decode_crypto_sentiment,
     decode_gold_settlements,
     decode_market_chart,
     decode_stock_sentiment,
-    kline_rows,
 )
 
 NEWEST = ["fetched_at", "fetch_id", "position"]
 START = dt.date(2017, 1, 1)
 
 
-def kept_rows(rows: DataFrame, payloads: DataFrame, source: str, start: dt.date = START) -> DataFrame:
-    """Decoded element rows of a paged source restricted to the kept pages.
+def kept_rows(payloads: DataFrame, source: str, start: dt.date = START) -> DataFrame:
+    """Decoded elements on the kept pages of a paged source, with ``series`` and the fetch.
 
-    Page summaries come from a second, narrow pass over the responses (measured faster
-    than staging the decoded rows once and reading them twice). Copies of a landed
-    response are dropped first, with map-side partial aggregation, so a response landed
-    many times cannot load one task of the ``fetch_id`` semi-join.
+    Pages are chosen with their decoded elements at hand, so a body is parsed once.
     """
-    kept = kept_pages(page_rows(payloads, source), PAGE_SIZES[source], start)
-    unique = rows.dropDuplicates(["fetch_id", "position"])
-    return unique.join(kept.select("fetch_id"), "fetch_id", "left_semi")
+    kept = kept_pages(decoded_pages(payloads, source), PAGE_SIZES[source], start)
+    return kept.select("series", "fetch_id", "fetched_at", F.inline("els"))
 
 
 def fx_rate_history(payloads: DataFrame, start: dt.date = START) -> DataFrame:
     """``(date, usd_krw_rate)`` from paged rate tables: newest reading per date."""
-    rows = kept_rows(rate_rows(payloads), payloads, "fx_table", start)
+    rows = kept_rows(payloads, "fx_table", start)
     daily = last_by(rows, ["date"], NEWEST, ["rate"])
     return daily.select("date", F.col("rate").alias("usd_krw_rate"))
 
@@ -97,7 +91,7 @@ def coin_price_history(
             F.broadcast(symbols.select(F.col("symbol").alias("series"))), "series", "left_semi"
         )
         charts = charts.where(F.col("series").isin(assets))
-    candles = kept_rows(kline_rows(klines), klines, "klines", start)
+    candles = kept_rows(klines, "klines", start)
     daily_candles = last_by(candles, ["series", "date"], NEWEST, ["close"])
     primary = daily_candles.join(symbols, daily_candles["series"] == symbols["symbol"]).select(
         "asset", "date", F.col("close").alias("price"), F.lit("klines").alias("source")
@@ -106,5 +100,7 @@ def coin_price_history(
     daily_charts = last_by(chart_rows, ["series", "date"], NEWEST, ["price"]).select(
         F.col("series").alias("asset"), "date", "price", F.lit("market_chart").alias("source")
     )
-    fallback = daily_charts.join(primary.select("asset").distinct(), "asset", "left_anti")
-    return primary.unionByName(fallback)
+    # An asset has a row per day and source, so its window stays small.
+    has_candles = F.max(F.col("source") == "klines").over(Window.partitionBy("asset"))
+    both = primary.unionByName(daily_charts).withColumn("has_candles", has_candles)
+    return both.where((F.col("source") == "klines") | ~F.col("has_candles")).drop("has_candles")

@@ -75,25 +75,13 @@ def rate_table_rows(html: Column | str, css_class: str = "rate_grid") -> Column:
     return F.filter(typed, lambda r: r["date"].isNotNull() & r["rate"].isNotNull())
 
 
-def rate_rows(payloads: DataFrame, css_class: str = "rate_grid") -> DataFrame:
-    """Rows of the first rate table of each ``fx_table`` page, with the page's metadata,
-    its row count ``n`` and its earliest date ``min_date`` (for page assembly)."""
-    parsed = landed(payloads, ["fx_table"]).select(*META, rate_table_rows("body", css_class).alias("els"))
-    rows = parsed.select(
-        *META,
-        F.size("els").alias("n"),
-        F.array_min(F.transform("els", lambda e: e["date"])).alias("min_date"),
-        F.explode("els").alias("r"),
-    )
-    return rows.select(*META, "n", "min_date", "r.position", "r.date", "r.rate")
-
-
 def extract_html_rate_table(
     payloads: DataFrame, css_class: str = "rate_grid", dedupe: bool = True
 ) -> DataFrame:
     """Dated rates from the first rate table of each ``fx_table`` page."""
-    out = rate_rows(payloads, css_class).select(
-        "fetch_id", "series", "request_date", "page", "fetched_at", "position", "date", "rate"
+    rows = landed(payloads, ["fx_table"]).select(*META, F.explode(rate_table_rows("body", css_class)).alias("r"))
+    out = rows.select(
+        "fetch_id", "series", "request_date", "page", "fetched_at", "r.position", "r.date", "r.rate"
     )
     return out.dropDuplicates(["fetch_id", "position"]) if dedupe else out
 

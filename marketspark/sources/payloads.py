@@ -131,29 +131,12 @@ def kline_elements(body: Column | str) -> Column:
     )
 
 
-def kline_rows(payloads: DataFrame) -> DataFrame:
-    """Decoded candles, one row per date per response, with the response's metadata,
-    its element count ``n`` and its earliest date ``min_date`` (for page assembly).
-
-    The parsed array is projected once and every later expression refers to that
-    column; the array is sorted by date, so its first element holds the earliest date
-    and its distinct dates are the elements kept.
-    """
-    parsed = landed(payloads, ["klines"]).select(*META, kline_elements("body").alias("els"))
-    rows = parsed.select(
-        *META,
-        F.size(F.array_distinct(F.transform("els", lambda e: e["date"]))).alias("n"),
-        F.get(F.col("els"), 0)["date"].alias("min_date"),
-        F.explode(first_per_date("els")).alias("e"),
-    )
-    return rows.select(*META, "n", "min_date", "e.position", "e.date", "e.close")
-
-
 def decode_klines(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
     """Daily candle arrays to ``(fetch_id, series, request_date, fetched_at, position,
     date, close)``, one row per date per response."""
-    out = kline_rows(payloads).select(
-        "fetch_id", "series", "request_date", "fetched_at", "position", "date", "close"
+    parsed = landed(payloads, ["klines"]).select(*META, kline_elements("body").alias("els"))
+    out = parsed.select(*META, F.explode(first_per_date("els")).alias("e")).select(
+        "fetch_id", "series", "request_date", "fetched_at", "e.position", "e.date", "e.close"
     )
     return _dedupe(out, ["fetch_id", "position"], dedupe)
 

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from marketspark import jobs
-from marketspark.plans import premiums
+from marketspark.plans import history, premiums
 
 from compare import rows_of_spark
 
@@ -49,6 +49,17 @@ def test_series_filters_reach_the_scan(spark, data_dir):
     assert "EqualTo(ticker,KRW=X)" in plan or "In(ticker, [KRW=X])" in plan
 
 
+def test_candle_responses_are_read_once(spark, data_dir):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        read = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet"))
+        plan = plan_of(history.coin_price_history(read("payloads"), read("asset_symbols")))
+        assert plan.count("EqualTo(source,klines)") == 1
+        assert plan.count("EqualTo(source,market_chart)") == 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin") + PYTHON_NODES
 ALL_JOBS = sorted(name for name in dir(jobs) if name.endswith("_job"))
 
