@@ -1,11 +1,11 @@
 """Runnable jobs: each takes a Spark session and a folder of input tables.
 
 ``root`` holds one Parquet dataset per table (``payloads``, ``bars``, ``quotes``,
-``holidays``, ``asset_symbols``, ``stored_closes``, ``legacy_panels``, ``csv_lines``),
-named ``<table>.parquet``. Every job returns a DataFrame; jobs that maintain stored
-tables write them under the session's checkpoint folder (see ``work_root``) and
-return the table as read back. Parameters are fixed here so runs are repeatable; the
-functions they call take them as arguments.
+``holidays``, ``asset_symbols``, ``stored_closes``, ``legacy_panels``, ``csv_lines``,
+``stock_csv_lines``, ``gold_payloads``), named ``<table>.parquet``. Every job returns a
+DataFrame; jobs that maintain stored tables write them under the session's checkpoint
+folder (see ``work_root``) and return the table as read back. Parameters are fixed here so
+runs are repeatable; the functions they call take them as arguments.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from marketspark.functions import (
     sentiment_band,
 )
 from marketspark.operators import align, calendar, columns, dedup, filters, sets
-from marketspark.plans import dashboard, history, maintenance, monitoring, panels, premiums, refresh
+from marketspark.plans import audits, dashboard, history, maintenance, monitoring, panels, premiums, refresh
 from marketspark.sources import bars as bar_source
 from marketspark.sources import csv as csv_source
 from marketspark.sources import html, pages, payloads as payload_source, tables, validation
@@ -618,3 +618,26 @@ def landing_lag_job(spark, root):
 def bar_revisions_job(spark, root):
     """Revised and repeated downloaded bars per ticker."""
     return monitoring.bar_revisions(read(spark, root, "bars"))
+
+
+# Looking back ----------------------------------------------------------------------------------------
+
+def daily_run_audit_job(spark, root):
+    """Prices that daily runs stored for their own day, against those that later runs settled on."""
+    return audits.daily_run_audit(read(spark, root, "payloads"))
+
+
+def gold_premium_audit_job(spark, root):
+    """Gold premiums as each day's run saw them, against those of settlement prices."""
+    return audits.gold_premium_audit(read(spark, root, "gold_payloads"), read(spark, root, "bars"))
+
+
+def intraday_premium_job(spark, root):
+    """Premium of every local quote at its moment, for all coins and gold."""
+    return audits.intraday_premium(read(spark, root, "quotes"))
+
+
+def sentiment_forward_returns_job(spark, root):
+    """Returns of coins and stock indices 7, 28 and 91 days after each sentiment band."""
+    return audits.sentiment_forward_returns(
+        read(spark, root, "payloads"), read(spark, root, "bars"), read(spark, root, "asset_symbols"))

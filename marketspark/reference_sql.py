@@ -898,3 +898,68 @@ PREMIUM_WITH_SENTIMENT_BY_COIN_SQL = _with(DAY_CANDLES, KLINES, BAR_CLOSES, PREM
                                            CRYPTO_DAILY) + f"""
 SELECT p.coin, p.date, p.premium_percent, c.score, {_band('c.score')} AS label
 FROM premium_by_coin p LEFT JOIN crypto_daily c ON c.date = p.date"""
+
+# --- looking back -------------------------------------------------------------------------------
+
+DAILY_RUN_AUDIT_SQL = _with(KLINES, MARKET_CHART, DAY_CANDLES) + f""",
+els AS (
+  SELECT 'klines' AS source, series, date, request_date, fetched_at, fetch_id, position, close AS value FROM kl
+  UNION ALL SELECT 'market_chart', series, date, request_date, fetched_at, fetch_id, position, price FROM mc
+  UNION ALL SELECT 'day_candles', series, date, request_date, fetched_at, fetch_id, position, price FROM dc),
+pub AS (SELECT source, series, date, value AS published FROM els WHERE request_date = date
+        {_newest('source, series, date')}),
+fin AS (SELECT source, series, date, value AS settled FROM els WHERE request_date > date
+        {_newest('source, series, date')})
+SELECT source, series, date, published, settled,
+       CASE WHEN published IS NULL THEN 'missed' WHEN settled IS NULL THEN 'open'
+            WHEN published = settled THEN 'same' ELSE 'changed' END AS status,
+       (settled / nullif(published, 0) - 1) * 100 AS change_percent
+FROM pub FULL JOIN fin USING (source, series, date)"""
+
+_GOLD_RUNS = f"""
+seen_px AS (SELECT request_date AS date, price FROM ({PAGE_PRICES_SQL})
+            QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+seen_rate AS (SELECT request_date AS date, value FROM ({LABELLED_RATES_SQL})
+              QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+seen AS (
+  SELECT date, price,
+         (SELECT close FROM bar_close b WHERE ticker = 'GLD=F' AND b.date <= p.date ORDER BY b.date DESC LIMIT 1) AS usd,
+         coalesce((SELECT value FROM seen_rate r WHERE r.date = p.date),
+                  (SELECT close FROM bar_close b WHERE ticker = 'KRW=X' AND close <> 0
+                     AND b.date BETWEEN p.date - 5 AND p.date ORDER BY b.date DESC LIMIT 1)) AS rate
+  FROM seen_px p),
+spot AS (SELECT date, {_exact2('(price / nullif((usd / 31.1035) * rate, 0) - 1) * 100')} AS spot_premium FROM seen),
+settled AS (SELECT date, premium_percent AS settled_premium FROM gold_premium)"""
+
+GOLD_PREMIUM_AUDIT_SQL = _with(
+    "payloads AS (SELECT * FROM gold_payloads)", PAGES, GOLD_HISTORY, BAR_CLOSES, FX_HISTORY, GOLD_PREMIUM, _GOLD_RUNS) + """
+SELECT date, spot_premium, settled_premium, spot_premium - settled_premium AS difference
+FROM spot FULL JOIN settled USING (date) WHERE spot_premium IS NOT NULL OR settled_premium IS NOT NULL"""
+
+INTRADAY_PREMIUM_SQL = f"""
+WITH q AS (SELECT * FROM quotes WHERE value IS NOT NULL AND NOT {_nan('value')} AND value <> 0),
+priced AS (
+  SELECT l.quote_id, l.asset, l.ts, l.value AS local_price, f.value AS foreign_price
+  FROM q l JOIN q f ON f.asset = l.asset AND f.venue = 'foreign' AND f.ts BETWEEN l.ts - INTERVAL 1 HOUR AND l.ts
+  WHERE l.venue = 'local'
+  QUALIFY row_number() OVER (PARTITION BY l.quote_id ORDER BY f.ts DESC, f.quote_id DESC) = 1),
+rated AS (
+  SELECT p.*, r.value AS usd_krw_rate
+  FROM priced p JOIN q r ON r.asset = 'USDKRW' AND r.venue = 'fx' AND r.ts BETWEEN p.ts - INTERVAL 1 HOUR AND p.ts
+  QUALIFY row_number() OVER (PARTITION BY p.quote_id ORDER BY r.ts DESC, r.quote_id DESC) = 1)
+SELECT *, {_exact2("""(CASE WHEN asset = 'GOLD' THEN local_price / ((foreign_price / 31.1035) * usd_krw_rate)
+                       ELSE local_price / (foreign_price * usd_krw_rate) END - 1) * 100""")} AS premium_percent
+FROM rated"""
+
+SENTIMENT_FORWARD_RETURNS_SQL = _with(
+    PAGES, MARKET_CHART, CRYPTO_SENTIMENT, COIN_PRICES, CRYPTO_DAILY, BAR_CLOSES, STOCK_SENTIMENT, STOCK_DAILY, STOCK_PANEL) + f""",
+priced AS (
+  SELECT 'stock' AS market, 'nasdaq' AS series, date, nasdaq AS price, fear_greed AS score FROM stock_panel
+  UNION ALL SELECT 'stock', 'sp500', date, sp500, fear_greed FROM stock_panel
+  UNION ALL SELECT 'crypto', p.asset, p.date, p.price, c.score FROM coin_prices p LEFT JOIN crypto_daily c USING (date)),
+good AS (SELECT * FROM priced WHERE price > 0 AND NOT {_nan('price')})
+SELECT a.market, a.series, h.h AS horizon_days, {_band('a.score')} AS label, count(*) AS pairs,
+       avg((b.price / a.price - 1) * 100) AS mean_return, count(*) FILTER (WHERE b.price > a.price) AS rising
+FROM good a CROSS JOIN (VALUES (7), (28), (91)) h(h)
+JOIN good b ON b.market = a.market AND b.series = a.series AND b.date = a.date + h.h
+WHERE a.score IS NOT NULL GROUP BY ALL"""

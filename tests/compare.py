@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["payloads", "bars", "quotes", "holidays", "asset_symbols", "stored_closes",
-          "legacy_panels", "csv_lines"]
+          "legacy_panels", "csv_lines", "gold_payloads"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -95,6 +95,10 @@ CASES = {
     "series_gaps": (jobs.series_gaps_job, R.SERIES_GAPS_SQL),
     "landing_lag": (jobs.landing_lag_job, R.LANDING_LAG_SQL),
     "bar_revisions": (jobs.bar_revisions_job, R.BAR_REVISIONS_SQL),
+    "daily_run_audit": (jobs.daily_run_audit_job, R.DAILY_RUN_AUDIT_SQL),
+    "gold_premium_audit": (jobs.gold_premium_audit_job, R.GOLD_PREMIUM_AUDIT_SQL),
+    "intraday_premium": (jobs.intraday_premium_job, R.INTRADAY_PREMIUM_SQL),
+    "sentiment_forward_returns": (jobs.sentiment_forward_returns_job, R.SENTIMENT_FORWARD_RETURNS_SQL),
 }
 
 

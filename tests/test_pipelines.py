@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from marketspark.functions import round_exact
+from marketspark.plans.audits import intraday_premium
 from marketspark.plans.maintenance import STOCK_EXPORT_COLUMNS, consolidate_panels
 from marketspark.plans.monitoring import refetch_list
 from marketspark.plans.panels import volatility_refresh
@@ -97,3 +98,21 @@ def test_pages_to_request_again(spark):
     ], PAYLOAD_SCHEMA)
     got = refetch_list(payloads).collect()
     assert [(r.series, r.page, r.attempts, r.last_class) for r in got] == [("A", 1, 2, "failed")]
+
+
+def test_premium_uses_only_quotes_known_then(spark):
+    at = lambda minutes: NOON + dt.timedelta(minutes=minutes)
+    quotes = spark.createDataFrame([
+        (1, "AXC", "local", at(60), 1500.0),   # both bounds of the hour count
+        (2, "AXC", "foreign", at(0), 1.0),
+        (3, "USDKRW", "fx", at(60), 1000.0),
+        (4, "USDKRW", "fx", at(60), 1250.0),   # the greater id wins at the same moment
+        (5, "AXC", "local", at(61), 1500.0),   # its foreign price is too old
+        (6, "AXC", "foreign", at(62), 2.0),
+        (7, "AXC", "foreign", at(63), 0.0),    # zero isn't a price
+        (8, "AXC", "local", at(63), 2600.0),
+        (9, "BRN", "local", at(63), 2600.0),
+    ], "quote_id long, asset string, venue string, ts timestamp, value double")
+    got = {r.quote_id: (r.foreign_price, r.usd_krw_rate, r.premium_percent) for r in intraday_premium(quotes).collect()}
+    assert got == {1: (1.0, 1250.0, 20.0), 8: (2.0, 1250.0, 4.0)}
+    assert intraday_premium(quotes.limit(0)).isEmpty()
