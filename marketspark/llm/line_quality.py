@@ -1,8 +1,9 @@
 """Line-first document cleaning.
 
-Each line is judged on its own: a menu (words parted by separators), symbol noise
+Each line is judged on its own: a menu (short labels parted by separators), symbol noise
 (punctuation crowding out letters), a short fragment without closing punctuation, or a
-known boilerplate phrase. Failing lines are removed, and a document that loses too much
+known boilerplate phrase. Where a script doesn't part words by spaces, two letters count
+as a word. Failing lines are removed, and a document that loses too much
 of its text is rejected. A document with too few words, or made mostly of repeated word
 windows, is rejected whatever its lines say.
 
@@ -22,8 +23,15 @@ from marketspark.llm.columns import let, words_of
 
 SYMBOLS = r"[#*$%&|<>]"
 MENU = r"^(?:[^|»›•]*+[|»›•]){3}"
+#: Angle marks around a quotation, in any of their directions; they part no labels.
+QUOTED = r"«([^«»]*+)»|»([^«»]*+)«|‹([^‹›]*+)›|›([^‹›]*+)‹|(?<!\w)»(?=[^\s»])([^«»]*+)(?<=[^\s»])»(?!\w)"
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+#: Between separators, what is no label: more than five words, or a sentence of three or more.
+PROSE = (
+    r"(?<![^\s|»›•])(?:[^\s|»›•]++\s++){2}(?:(?:[^\s|»›•]++\s++){3}[^\s|»›•]|(?:[^\s|»›•]++\s++){0,2}?[^\s|»›•]++(?<=[.!?…][\"'”’)]?))"
+    rf"|(?:[{UNSPACED}][^{UNSPACED}|»›•]*+){{11}}|(?:[{UNSPACED}][^{UNSPACED}|»›•]*+){{5}}(?<=[。！？｡។။][」』”’）]?)")
 NOISE = r"[#*$%&|<>!^~=_{}\\]"
-CLOSED = r"[.!?…:;\"'”’»)\]]\s*$"
+CLOSED = r"[.!?…:;\"'”’“»«›‹)\]。．｡！？：；」』｣）】》〉؟۔؛।॥։።၊။។៕།]\s*$"
 #: Phrases of notices and page furniture; they fail a line of at most ``SHORT`` characters.
 SHORT = 200
 BOILERPLATE = [
@@ -59,9 +67,12 @@ def repeated_window_words(words: Column, size: int = 3) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line reads as text; blank lines pass."""
-    menu = reduce(or_, [F.contains(line, F.lit(c)) for c in "|»›•"]) & line.rlike(MENU)
+    labels = lambda x: x.rlike(MENU) & ~x.rlike(PROSE)
+    menu = reduce(or_, [F.contains(line, F.lit(c)) for c in "|»›•"]) & line.rlike(MENU) & let(
+        F.regexp_replace(line, QUOTED, "$1$2$3$4$5"), labels)
     noise = F.regexp_count(line, F.lit(NOISE)) * 10 > F.length(line)
-    fragment = ~line.rlike(r"\S\s+\S+\s+\S") & ~line.rlike(CLOSED)
+    fragment = ~line.rlike(r"\S\s+\S+\s+\S") & ~line.rlike(CLOSED) & ~line.rlike(
+        rf"(?:[{UNSPACED}][^{UNSPACED}]*+){{5}}")
     known = (F.length(line) <= SHORT) & let(F.lower(line), lambda x: reduce(or_, [F.contains(x, F.lit(p)) for p in BOILERPLATE]))
     return (F.trim(line) == "") | ~(menu | noise | fragment | known)
 

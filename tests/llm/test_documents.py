@@ -124,6 +124,25 @@ def test_line_quality(spark):
     assert "cookies" not in by[texts[-3]].clean_text
 
 
+def test_lines_of_text_are_no_menus(spark):
+    # Made-up lines.
+    text = [
+        "Il a dit « oui », puis « non », et enfin « peut-être » avant de partir.",
+        "Sie rief »Halt!«, dann »Nein!« und zuletzt »Na gut«, bevor sie ging.",
+        "Hän sanoi »kyllä», sitten »ei» ja lopuksi »ehkä» ennen kuin lähti.",
+        "We packed bread for the long way | some water | a map | and a lamp.",
+        "今天市场收盘走高，交易员们早早回家了。", "今日は市場が静かに終わり", "天気がいい。", "ตลาดปิดสูงขึ้นในวันนี้",
+        "「は」｜「が」", "क्या हुआ।", "Er sagte: „Ja“",
+        "今天市场收盘走高，交易员们早早回家了 | 明天还会继续上涨吗 | 后天 | 昨天",
+    ]
+    menus = [
+        "Home » News » Sport » Football", "»Home »News »Sport", "Home | About us | Terms and conditions | Help.", "• One • Two • Three",
+        "首页 | 新闻 | 体育 | 关于我们", "首页 关于", "« Back | News | Sport | Help | Next »", "Read more",
+    ]
+    docs = spark.createDataFrame([(k, x) for k, x in enumerate(text + menus)], "doc_id long, text string")
+    assert {r.text: bool(r.clean_text) for r in judge_documents(docs).collect()} == {x: x in text for x in text + menus}
+
+
 def test_mix_reaches_targets(spark):
     r = random.Random(1)
     rows = [(k, None, None, ["a", "b", None, "c", "d"][k % 5] if k % 3 else "a", int(r.lognormvariate(5, 1))) for k in range(3000)]
