@@ -5,15 +5,18 @@ forms, scripts and parts named as adverts, notices, sidebars or comments leave a
 empty lines. The text length of a few lines at a time is summed along the page: where the
 sum surges the main text begins, where it dives to nothing the main text ends, and all
 lines between are kept. Links don't count towards a line's length, so unnamed menus stay
-flat. Where a page marks its article, lines outside it are empty and every line inside
-makes a surge of its own.
+flat. A marked article is parted from what surrounds it by gaps, and its lines are measured
+like all others. Where most of an article's text is kept, so are its short
+lines, such as a byline or a last sentence after an advert.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,11 +33,18 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split())
-#: Words in a class, id or role that name parts beside the main text.
+#: Names, in a class, id or role, of parts beside the main text.
 PARTS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements whose end tag may be left out, by the elements that end them when they open.
+CELLS = frozenset(["td", "th"])
+ROWS = CELLS | {"tr"}
+ENDED_BY = {
+    "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "td": CELLS, "th": CELLS, "tr": ROWS,
+    **dict.fromkeys(["tbody", "thead", "tfoot"], ROWS | {"tbody", "thead", "tfoot"})}
+PARAGRAPH = frozenset("p")
 
 
 def beside(name: str, attributes: str, in_article: bool) -> bool:
@@ -47,67 +57,161 @@ def beside(name: str, attributes: str, in_article: bool) -> bool:
     return not PARTS.isdisjoint(words)
 
 
-def lines_of(html: str) -> Iterator[tuple[str, int, bool]]:
-    """(text, length outside links, whether in an article) by block; parts beside the main
-    text give ``LINES`` empty lines."""
+class Tag(NamedTuple):
+    """A tag, or a comment or left-out element (without name), with the text before it."""
+
+    start: int
+    end: int
+    name: str
+    opens: bool
+    closes: bool
+    attributes: str
+
+
+def tags_of(html: str) -> list[Tag]:
+    tags, at = [], 0
+    while m := TAG.search(html, at):
+        at, name = m.end(), (m[2] or "").lower()
+        opens = bool(name) and not m[1] and not m[3].endswith("/")
+        if opens and name in RAW:
+            end = RAW[name].search(html, at)
+            at, name, opens = end.end() if end else len(html), "", False
+        tags.append(Tag(m.start(), at, name, opens and name not in EMPTY, bool(m[1]), m[3] or ""))
+    return tags
+
+
+class Extent(NamedTuple):
+    """The tag that ends an element, the first tag and place after it, and the text it holds."""
+
+    last: int
+    next: int
+    at: int
+    size: int
+    article_size: int
+
+
+def extents(html: str, tags: list[Tag]) -> tuple[dict[int, Extent], int, int]:
+    """The extent of every element by its tag's number, and the size of all text and of the
+    text in articles. Elements without end tag end with their parent or at the next sibling."""
+    found: dict[int, Extent] = {}
+    stack: list[tuple[str, int, int, int]] = []
+    blocks: list[int] = []  # places in the stack of elements that aren't inline
+    opened: Counter[str] = Counter()
+    size = article_size = at = 0
+
+    def pop(last: int, after: int, place: int) -> None:
+        name, k, before, article_before = stack.pop()
+        if blocks and blocks[-1] == len(stack):
+            blocks.pop()
+        opened[name] -= 1
+        found[k] = Extent(last, after, place, size - before, article_size - article_before)
+
+    def end_open(names: frozenset[str], k: int) -> None:
+        while blocks and stack[blocks[-1]][0] in names:
+            for _ in range(len(stack) - blocks[-1]):
+                pop(k, k, tags[k].start)
+
+    for k, tag in enumerate(tags):
+        length = len(html[at:tag.start].strip())
+        size += length
+        article_size += length * (opened["article"] + opened["main"] > 0)
+        at = tag.end
+        if tag.opens:
+            if tag.name not in INLINE:
+                end_open(PARAGRAPH, k)
+            if tag.name in ENDED_BY:
+                end_open(ENDED_BY[tag.name], k)
+            if tag.name not in INLINE:
+                blocks.append(len(stack))
+            stack.append((tag.name, k, size, article_size))
+            opened[tag.name] += 1
+        elif tag.closes and opened[tag.name] and (tag.name not in INLINE or stack[-1][0] in INLINE):
+            while stack[-1][0] != tag.name:
+                pop(k, k, tag.start)
+            pop(k, k + 1, tag.end)
+    size += len(html[at:].strip())
+    while stack:
+        pop(len(tags), len(tags), len(html))
+    return found, size, article_size
+
+
+class Line(NamedTuple):
+    """A block's text, its length outside links, and the article it belongs to."""
+
+    text: str
+    size: int
+    home: int
+
+
+GAP = [Line("", 0, -1)] * LINES
+
+
+def lines_of(html: str) -> Iterator[Line]:
+    """The lines of a page; parts beside the main text and the borders of articles give
+    ``LINES`` empty lines."""
+    tags = tags_of(html)
+    ends, _, _ = extents(html, tags)
     parts: list[str] = []
-    linked = articles = at = 0
-    in_link, skip, depth = False, "", 0  # skip: the element left out; depth: how often it is open
+    homes = [(len(tags), -1)]  # where each open article ends, and its number
+    linked = at = k = 0
+    article_end, link_end = 0, -1
 
-    def line() -> Iterator[tuple[str, int, bool]]:
+    def line() -> Iterator[Line]:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            yield text, max(0, len(text) - linked), articles > 0
+            yield Line(text, max(0, len(text) - linked), homes[-1][1])
         parts.clear()
         linked = 0
 
-    while m := TAG.search(html, at):
-        if not skip:
-            parts.append(html[at:m.start()])
-            linked += (m.start() - at) * in_link
-        at = m.end()
-        if not m[2]:
-            continue
-        name, opens = m[2].lower(), not m[1] and not m[3].endswith("/")
-        if opens and name in RAW:
-            end = RAW[name].search(html, at)
-            at = end.end() if end else len(html)
-        elif skip:
-            if name == skip:
-                depth += 1 if opens else -bool(m[1])
-                skip = skip if depth else ""
-        elif opens and name not in EMPTY and beside(name, m[3], articles > 0):
+    while k < len(tags):
+        tag = tags[k]
+        parts.append(html[at:tag.start])
+        linked += (tag.start - at) * (k <= link_end)
+        at = tag.end
+        if article_end and k >= article_end:
             yield from line()
-            yield from [("", 0, False)] * LINES
-            skip, depth = name, 1
-        elif name == "a":
-            in_link = opens
+            yield from GAP
+            article_end = 0
+        while len(homes) > 1 and k >= homes[-1][0]:
+            yield from line()
+            homes.pop()
+        name, held = tag.name, ends.get(k)
+        if held and beside(name, tag.attributes, article_end > 0):
+            yield from line()
+            yield from GAP
+            k, at = held.next, held.at
+            continue
+        if name == "a":
+            link_end = held.last if held else -1
         elif name == "br":
             parts.append(" ")
-        elif name not in INLINE:
+        elif name and name not in INLINE:
+            if name == "h1" and tag.closes:
+                linked = 0  # a page's title may link to the page
             yield from line()
-            if name in ARTICLE:
-                articles = max(0, articles + (1 if opens else -1))
-    if not skip:
-        parts.append(html[at:])
+            if held and not article_end and name in ARTICLE:
+                homes.append((held.last, k))
+                yield from GAP
+                article_end = held.last
+        k += 1
+    parts.append(html[at:])
     yield from line()
 
 
 def main_text(html: str | None) -> str:
     """The main text's blocks in page order, joined by one space; empty if there is none."""
-    found = list(lines_of(html or ""))
-    if any(inside for _, _, inside in found):
-        lines = [(text, SURGE) if inside else ("", 0) for text, _, inside in found]
-    else:
-        lines = [(text, length) for text, length, _ in found]
-    sums = [sum(size for _, size in lines[k:k + LINES]) for k in range(len(lines))]
+    lines = list(lines_of(html or ""))
+    sums = [sum(line.size for line in lines[k:k + LINES]) for k in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))  # a page of a few words begins at its densest lines
     kept, begun = [], False
-    for (text, size), ahead in zip(lines, sums):
-        begun = ahead > 0 and (begun or size > 0 and ahead >= surge)
-        if begun and text:
-            kept.append(text)
-    return " ".join(kept)
+    whole, held = Counter(), Counter()
+    for line, ahead in zip(lines, sums):
+        begun = ahead > 0 and (begun or line.size > 0 and ahead >= surge)
+        kept.append(begun)
+        whole[line.home] += line.size
+        held[line.home] += line.size * begun
+    return " ".join(line.text for line, keep in zip(lines, kept) if line.text and (
+        keep or line.size and 2 * held[line.home] > whole[line.home]))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

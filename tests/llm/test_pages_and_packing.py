@@ -61,6 +61,14 @@ def test_main_text(html, want):
     assert main_text(html) == want
 
 
+@pytest.mark.parametrize("html, want", [
+    (f"<div>{ARTICLE}</div><article><p>Read this too.</p></article>", WANT),
+    (f"<article><h1><a href=x>Head</a></h1><p>By me</p><p>Today</p><p>Noon</p>{ARTICLE}</article><p>Stray", f"Head By me Today Noon {WANT}"),
+])
+def test_articles_are_measured_like_other_parts(html, want):
+    assert main_text(html) == want
+
+
 def test_main_text_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>word</p>"), (1, "u", "<p>word</p>"), (None, None, None)], PAGES)
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "word", "word"]
