@@ -33,11 +33,17 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split())
-#: Names, in a class, id or role, of parts beside the main text.
+#: Names, in a class, id or role, of parts beside the main text, and words that may go with them.
 PARTS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+PLACES = frozenset(
+    "area articles bar block bottom box button buttons container content form global icons inner item items left links "
+    "list main mobile outer overlay page posts primary right secondary section site slot text thread top unit wrap wrapper".split())
+#: Parts that stay beside the main text even where they are longer.
+NEVER_MAIN = frozenset("nav footer aside button menu".split())
+REPLIES = re.compile(r"comment|disqus", re.I)
 #: Elements whose end tag may be left out, by the elements that end them when they open.
 CELLS = frozenset(["td", "th"])
 ROWS = CELLS | {"tr"}
@@ -53,8 +59,12 @@ def beside(name: str, attributes: str, in_article: bool) -> bool:
         return not (name == "header" and in_article)
     if name in ("body", "html") or name in ARTICLE or "=" not in attributes:
         return False
-    words = (w for found in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(found).lower()))
-    return not PARTS.isdisjoint(words)
+    for found in NAMES.findall(attributes):
+        for whole in "".join(found).lower().split():
+            words = {w for w in re.split(r"[^a-z]+", whole) if w}
+            if not PARTS.isdisjoint(words) and words <= PARTS | PLACES:
+                return True
+    return False
 
 
 class Tag(NamedTuple):
@@ -148,9 +158,10 @@ GAP = [Line("", 0, -1)] * LINES
 
 def lines_of(html: str) -> Iterator[Line]:
     """The lines of a page; parts beside the main text and the borders of articles give
-    ``LINES`` empty lines."""
+    ``LINES`` empty lines. A part that holds most of the page's text, or of its articles',
+    is no such part."""
     tags = tags_of(html)
-    ends, _, _ = extents(html, tags)
+    ends, size, article_size = extents(html, tags)
     parts: list[str] = []
     homes = [(len(tags), -1)]  # where each open article ends, and its number
     linked = at = k = 0
@@ -163,6 +174,10 @@ def lines_of(html: str) -> Iterator[Line]:
         parts.clear()
         linked = 0
 
+    def main(name: str, attributes: str, held: Extent) -> bool:
+        return name not in NEVER_MAIN and not REPLIES.search(attributes) and (
+            2 * held.size > size or 2 * held.article_size > article_size)
+
     while k < len(tags):
         tag = tags[k]
         parts.append(html[at:tag.start])
@@ -176,7 +191,7 @@ def lines_of(html: str) -> Iterator[Line]:
             yield from line()
             homes.pop()
         name, held = tag.name, ends.get(k)
-        if held and beside(name, tag.attributes, article_end > 0):
+        if held and beside(name, tag.attributes, article_end > 0) and not main(name, tag.attributes, held):
             yield from line()
             yield from GAP
             k, at = held.next, held.at

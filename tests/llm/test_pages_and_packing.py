@@ -69,6 +69,19 @@ def test_articles_are_measured_like_other_parts(html, want):
     assert main_text(html) == want
 
 
+@pytest.mark.parametrize("html, want", [
+    (f"<div class='content with-sidebar'><article>{ARTICLE}</article></div>", WANT),
+    (f"<div class=no-comments>{ARTICLE}</div>", WANT),
+    (f"<div id=sidebar>{ARTICLE}</div><p>Tiny.", f"{WANT} Tiny."),
+    (f"<form><div class='main-nav'>Menu</div><div>{ARTICLE}</div></form>", WANT),
+    (f"<p class=notice>Text{ARTICLE}", WANT),
+    (f"<table><tr><td class=sidebar>Side<td>{ARTICLE}</table>", WANT),
+    (f"<div><ul><li class=ad>Buy</ul>{ARTICLE}</div>", WANT),
+])
+def test_parts_beside_the_text_take_nothing_else_along(html, want):
+    assert main_text(html) == want
+
+
 def test_main_text_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>word</p>"), (1, "u", "<p>word</p>"), (None, None, None)], PAGES)
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "word", "word"]
