@@ -6,7 +6,7 @@ empty lines. The text length of a few lines at a time is summed along the page:
 sum surges the main text begins, where it dives to nothing the main text ends, and all
 lines between are kept. Links don't count towards a line's length, so unnamed menus stay
 flat. A marked article is parted from what surrounds it by gaps, and its lines are measured
-like all others. Where most of an article's text is kept, so are its short
+like all others. Where most of an article's or a division's text is kept, so are its short
 lines, such as a byline or a last sentence after an advert.
 """
 
@@ -33,6 +33,8 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rp rt s samp small "
     "span strike strong sub sup time tt u var wbr".split())
+#: Elements whose lines belong together; all within an article do.
+DIVISIONS = frozenset("div section".split())
 #: Names, in a class, id or role, of parts beside the main text, and words that may go with them.
 PARTS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
@@ -146,7 +148,7 @@ def extents(html: str, tags: list[Tag]) -> tuple[dict[int, Extent], int, int]:
 
 
 class Line(NamedTuple):
-    """A block's text, its length outside links, and the article it belongs to."""
+    """A block's text, its length outside links, and the article or division it belongs to."""
 
     text: str
     size: int
@@ -163,7 +165,7 @@ def lines_of(html: str) -> Iterator[Line]:
     tags = tags_of(html)
     ends, size, article_size = extents(html, tags)
     parts: list[str] = []
-    homes = [(len(tags), -1)]  # where each open article ends, and its number
+    homes = [(len(tags), -1)]  # where each open article or division ends, and its number
     linked = at = k = 0
     article_end, link_end = 0, -1
 
@@ -204,10 +206,11 @@ def lines_of(html: str) -> Iterator[Line]:
             if name == "h1" and tag.closes:
                 linked = 0  # a page's title may link to the page
             yield from line()
-            if held and not article_end and name in ARTICLE:
+            if held and not article_end and (name in ARTICLE or name in DIVISIONS):
                 homes.append((held.last, k))
-                yield from GAP
-                article_end = held.last
+                if name in ARTICLE:
+                    yield from GAP
+                    article_end = held.last
         k += 1
     parts.append(html[at:])
     yield from line()

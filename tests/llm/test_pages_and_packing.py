@@ -82,6 +82,11 @@ def test_parts_beside_the_text_take_nothing_else_along(html, want):
     assert main_text(html) == want
 
 
+def test_short_passages_between_adverts_stay():
+    advert = "<div class=ad><p>Buy this.</p></div>"
+    assert main_text(f"<div>{ARTICLE}{advert}<p>Then.</p>{advert}<p>The end.</p></div><div>Imprint</div>") == f"{WANT} Then. The end."
+
+
 def test_main_text_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>word</p>"), (1, "u", "<p>word</p>"), (None, None, None)], PAGES)
     assert sorted(r.text for r in extract_main_text(pages).collect()) == ["", "word", "word"]
