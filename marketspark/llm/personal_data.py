@@ -16,7 +16,8 @@ Words above all three thresholds are removed wherever they occur.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,13 +74,32 @@ def find_spans(text: str) -> list[Span]:
     return spans
 
 
+def apart_from(spans: list[Span]) -> Callable[[re.Match[str]], bool]:
+    """Whether a match touches none of ``spans``."""
+    starts, ends = [], []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if ends and start < ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def apart(m: re.Match[str]) -> bool:
+        before = bisect_left(starts, m.end())  # spans that start before the match ends
+        return not before or ends[before - 1] <= m.start()
+
+    return apart
+
+
 def surroundings(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
     """(entity, surroundings, word) for the words beside each span, as hashes and text."""
-    taken = sorted((a, b) for _, a, b in spans)
-    outside = lambda m: not any(a < m.end() and m.start() < b for a, b in near)
+    outside = apart_from(spans)
     for kind, start, end in spans:
-        low, high = max(0, start - REACH), end + REACH
-        near = [(a, b) for a, b in taken if a < high and b > low] if len(taken) < 50 else [(start, end)]
+        low, high = max(0, start - REACH), min(len(text), end + REACH)
+        while 0 < low < start and text[low - 1].isalpha():  # no pieces of words
+            low += 1
+        while end < high < len(text) and text[high].isalpha():
+            high -= 1
         before = [m[0].lower() for m in LETTERS.finditer(text, low, start) if outside(m)][-BESIDE:]
         after = [m[0].lower() for m in LETTERS.finditer(text, end, high) if outside(m)][:BESIDE]
         entity = signed(f"{kind} {text[start:end].lower()}")

@@ -12,7 +12,7 @@ from marketspark.llm.components import components
 from marketspark.llm.exact_copies import drop_exact_copies, mark_exact_copies
 from marketspark.llm.language_id import held_out, learn_languages, predict_languages
 from marketspark.llm.line_quality import judge_documents
-from marketspark.llm.personal_data import find_spans, personal_spans, redact
+from marketspark.llm.personal_data import find_spans, personal_spans, redact, surroundings
 from marketspark.llm.simhash_copies import near_copies
 from marketspark.llm.source_mix import mix_sources
 
@@ -192,6 +192,12 @@ def test_patterns_equal_plain_expressions():
         assert find_spans(text) == plain_spans(text), text
 
 
+def test_long_contact_lists_have_no_address_pieces_as_words():
+    # Made-up addresses.
+    text = "".join(f"x{k}@acme.com, Quill, y{k}@acme.com\n" for k in range(100))
+    assert {found[-1] for found in surroundings(text, find_spans(text))} == {"quill"}
+
+
 def test_terms_that_reveal_a_person(spark):
     # Made-up people and addresses.
     r = random.Random(4)
