@@ -3,14 +3,15 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern; each
 value is a protected entity. Words can reveal an entity even where its value is removed: a
 name that the corpus uses almost only beside one address stands for that address. So the
-corpus is asked how strongly each word near an entity reveals it:
+corpus is asked how strongly each word in the same sentence as an entity reveals it:
 
-- evidence: the number of different surroundings in which word and entity meet (copies of
-  a passage count once),
-- disclosure: the share of the documents with the word that also have the entity beside it,
-- information: how many bits the word adds to a guess of the entity.
+- evidence: the number of documents in which word and entity meet,
+- disclosure: the share of the documents with the word in which it meets the entity,
+- information: how many of the bits that tell the entity from all others the word gives
+  away, as a share, so that frequent entities are protected like rare ones.
 
-Words above all three thresholds are removed wherever they occur.
+Exact copies of a document count once. Words above all three thresholds are removed
+wherever they occur.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LETTERS = re.compile(r"[^\W\d_]{2,}")
-#: Characters and words on either side of an entity that count as beside it.
-REACH, BESIDE = 80, 4
+#: What ends a sentence, and the characters on either side of an entity after which it ends
+#: at the latest: lists without sentences would else pair every word with every entity.
+SENTENCE_END = re.compile(r"[.!?…]+[\"'”’»)]*\s+(?=[^\W\d_])(?![a-zß-ÿ])|[。！？\r\n]")
+REACH = 400
 #: Bits of the table that tells which words are worth looking up.
 TABLE_BITS = 22
 
@@ -91,20 +94,24 @@ def apart_from(spans: list[Span]) -> Callable[[re.Match[str]], bool]:
     return apart
 
 
-def surroundings(text: str, spans: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """(entity, surroundings, word) for the words beside each span, as hashes and text."""
+def surroundings(text: str, spans: list[Span]) -> Iterator[tuple[int, str]]:
+    """(entity, word), the entity as hash, for the words in the same sentence as each span;
+    once for each text."""
     outside = apart_from(spans)
+    met = set()
     for kind, start, end in spans:
         low, high = max(0, start - REACH), min(len(text), end + REACH)
         while 0 < low < start and text[low - 1].isalpha():  # no pieces of words
             low += 1
         while end < high < len(text) and text[high].isalpha():
             high -= 1
-        before = [m[0].lower() for m in LETTERS.finditer(text, low, start) if outside(m)][-BESIDE:]
-        after = [m[0].lower() for m in LETTERS.finditer(text, end, high) if outside(m)][:BESIDE]
+        for m in SENTENCE_END.finditer(text, low, start):
+            low = m.end()
+        if m := SENTENCE_END.search(text, end, high):
+            high = m.start()
         entity = signed(f"{kind} {text[start:end].lower()}")
-        place = signed(" ".join([*before, "|", *after]))
-        yield from ((entity, place, w) for w in {*before, *after})
+        met.update((entity, m[0].lower()) for a, b in ((low, start), (end, high)) for m in LETTERS.finditer(text, a, b) if outside(m))
+    yield from met
 
 
 def signed(text: str) -> int:
@@ -116,9 +123,10 @@ SPAN_TYPE = "array<struct<kind:string,start:bigint,end:bigint>>"
 
 
 def pattern_spans(docs: DataFrame) -> DataFrame:
-    """``id``, ``spans`` and ``beside`` for rows of ``id`` and ``text``."""
+    """``id``, ``copy`` (equal for equal texts), ``spans`` and ``beside`` for rows of ``id``
+    and ``text``."""
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-    word = pa.list_(pa.struct([("entity", pa.int64()), ("place", pa.int64()), ("word", pa.string())]))
+    word = pa.list_(pa.struct([("entity", pa.int64()), ("word", pa.string())]))
     names = lambda kind: [f.name for f in kind.value_type]
     rows = lambda found, kind: pa.array([[dict(zip(names(kind), x)) for x in xs] for xs in found], kind)
 
@@ -127,14 +135,15 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
             texts = [t or "" for t in batch.column(1).to_pylist()]
             spans = [find_spans(t) for t in texts]
             beside = [list(surroundings(t, s)) if s else [] for t, s in zip(texts, spans)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), rows(spans, span), rows(beside, word)], names=["id", "spans", "beside"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(map(signed, texts), pa.int64()), rows(spans, span), rows(beside, word)], names=["id", "copy", "spans", "beside"])
 
     return docs.select("id", "text").mapInArrow(
-        find, f"id {docs.schema['id'].dataType.simpleString()}, spans {SPAN_TYPE}, beside array<struct<entity:bigint,place:bigint,word:string>>")
+        find, f"id {docs.schema['id'].dataType.simpleString()}, copy bigint, spans {SPAN_TYPE}, beside array<struct<entity:bigint,word:string>>")
 
 
 def word_places(docs: DataFrame, words: DataFrame) -> DataFrame | None:
-    """``id``, ``word``, ``start``, ``end`` wherever ``docs`` has one of ``words``; a few
+    """``id``, ``copy``, ``word``, ``start``, ``end`` wherever ``docs`` has one of ``words``; a few
     other words may slip in. None if there are no words.
 
     What reaches the tasks is a bit table of fixed size, whatever the number of words.
@@ -153,20 +162,21 @@ def word_places(docs: DataFrame, words: DataFrame) -> DataFrame | None:
         for batch in batches:
             found = []
             for id, text in zip(batch.column(0), batch.column(1).to_pylist()):
+                copy = signed(text or "")
                 for m in LETTERS.finditer(text or ""):
                     h = signed(m[0].lower()) % (1 << TABLE_BITS)
                     if table[h >> 3] >> (h & 7) & 1:
-                        found.append((id.as_py(), m[0].lower(), *m.span()))
-            columns = list(zip(*found)) or [[]] * 4
-            kinds = [batch.column(0).type, pa.string(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "word", "start", "end"])
+                        found.append((id.as_py(), copy, m[0].lower(), *m.span()))
+            columns = list(zip(*found)) or [[]] * 5
+            kinds = [batch.column(0).type, pa.int64(), pa.string(), pa.int64(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["id", "copy", "word", "start", "end"])
 
     return docs.select("id", "text").mapInArrow(
-        find, f"id {docs.schema['id'].dataType.simpleString()}, word string, start bigint, end bigint")
+        find, f"id {docs.schema['id'].dataType.simpleString()}, copy bigint, word string, start bigint, end bigint")
 
 
 def personal_spans(
-    docs: DataFrame, text: str = "text", id: str = "doc_id", evidence: int = 3, disclosure: float = 0.5, bits: float = 6.0,
+    docs: DataFrame, text: str = "text", id: str = "doc_id", evidence: int = 3, disclosure: float = 0.5, information: float = 0.75,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points; pattern matches by kind,
     then revealing terms, each by start) for every document.
@@ -175,23 +185,24 @@ def personal_spans(
     """
     rows = docs.select(docs[id].alias("id"), docs[text].alias("text"))
     found = pattern_spans(rows).checkpoint()
-    beside = found.select("id", F.inline("beside"))
-    met = beside.groupBy("entity", "word", "place").agg(F.count_distinct("id").alias("docs")).groupBy("entity", "word").agg(
-        F.count(F.lit(1)).alias("evidence"), F.sum("docs").alias("together")).where(F.col("evidence") >= evidence)
+    beside = found.select("copy", F.inline("beside"))
+    met = beside.groupBy("entity", "word").agg(F.count_distinct("copy").alias("together")).where(F.col("together") >= evidence)
     # A word beside many other entities can't reach the disclosure, however rare it is
     # elsewhere: so common words are never looked up in the texts.
-    elsewhere = beside.groupBy("word").agg(F.count_distinct("id").alias("with_any"))
+    elsewhere = beside.groupBy("word").agg(F.count_distinct("copy").alias("with_any"))
     met = met.join(elsewhere, "word").where(F.col("together") >= disclosure * F.col("with_any")).checkpoint()
     places = word_places(rows, met.select("word").distinct())
     if places is None:
         return found.select(F.col("id").alias(id), "spans")
     places = places.checkpoint()
-    n = found.count()
-    held = beside.groupBy("entity").agg(F.count_distinct("id").alias("with_entity"))
-    spread = places.groupBy("word").agg(F.count_distinct("id").alias("with_word"))
+    n = found.select(F.count_distinct("copy")).first()[0]
+    held = found.select("copy", F.explode(F.array_distinct("beside.entity")).alias("entity")).groupBy("entity").agg(F.count_distinct("copy").alias("with_entity"))
+    spread = places.groupBy("word").agg(F.count_distinct("copy").alias("with_word"))
     share = F.least(F.lit(1.0), F.col("together") / F.col("with_word"))
+    most = F.log2(n / F.col("with_entity"))
+    given = F.log2(share) + most
     revealing = met.join(spread, "word").join(held, "entity").where(
-        (share >= disclosure) & (F.log2(share * n / F.col("with_entity")) >= bits)).select("word").distinct()
+        (share >= disclosure) & (given > 0) & (given >= information * most)).select("word").distinct()
     terms = places.join(revealing, "word").groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
         F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
     apart = lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))

@@ -214,6 +214,19 @@ def test_terms_that_reveal_a_person(spark):
         assert "Zebulon" not in (g.clean or "") and "@" not in (g.clean or "")
 
 
+def test_names_in_a_repeated_signature(spark):
+    # Made-up people and addresses; every text ends with the same line, or names a frequent entity.
+    r = random.Random(5)
+    filler = lambda n: " ".join("".join(r.choices("bdfgklmnprst", k=6)) for _ in range(n)) + ".\n"
+    signature = "Zebulon, whom you can always reach at our office or by writing to zeb@example.org"
+    common = "at our office or by writing to whom you can always reach"
+    texts = [filler(20) + signature for _ in range(40)] + [filler(20) + common for _ in range(100)]
+    texts += ["Quentin writes from q@example.org"] * 9  # copies of one text are no evidence
+    docs = table(spark, texts)
+    named = {r.text[s.start:s.end] for r in personal_spans(docs).join(docs.select("doc_id", "text"), "doc_id").collect() for s in r.spans}
+    assert named == {"Zebulon", "zeb@example.org", "q@example.org"}
+
+
 def test_languages_of_held_out_texts(spark):
     # Made-up languages: each prefers its own syllables.
     r = random.Random(6)
