@@ -31,7 +31,8 @@ def resolve_revisits(pages: DataFrame, payload: str, id: str, least_bytes: int =
     """``pages`` with ``payload_bytes``, ``payload_digest`` (SHA-256) and ``refers_to``:
     the smallest id with the same payload, null for that page itself and small payloads.
 
-    A row repeated with the original's id is stored as a response too.
+    A row repeated with the original's id is stored as a response too. Rows without id can
+    refer to others, but none refers to them.
     """
     rows = pages.withColumns({
         "payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": F.sha2(payload, 256)})
@@ -41,7 +42,7 @@ def resolve_revisits(pages: DataFrame, payload: str, id: str, least_bytes: int =
     originals = rows.where(F.col("payload_bytes") >= least_bytes).groupBy(
         F.col("payload_digest").alias("shared")).agg(F.min(id).alias("refers_to"))
     return rows.withColumn("own", key).join(originals, F.col("own") == F.col("shared"), "left").withColumn(
-        "refers_to", F.when(F.col("refers_to") != F.col(id), F.col("refers_to"))).drop("own", "shared")
+        "refers_to", F.when(~F.col("refers_to").eqNullSafe(F.col(id)), F.col("refers_to"))).drop("own", "shared")
 
 
 def write_archive(
@@ -50,18 +51,19 @@ def write_archive(
 ) -> str:
     """Write a record per page below ``path`` (a new folder); returns the archive's id.
 
-    Null payloads are empty; a page without address has an empty target. Line breaks in an
+    Null payloads are empty; a page without address has an empty target, and one without id
+    an empty id, which is read as null. Line breaks in an
     address are written as spaces, since a header ends at its line.
     """
     archive = str(uuid.uuid4())
     narrow = pages.select(
-        pages[id].alias("id"), F.coalesce(pages[url], F.lit("")).alias("url"),
+        F.when(pages[id].cast("string") != "", pages[id]).alias("id"), F.coalesce(pages[url], F.lit("")).alias("url"),
         F.coalesce(pages[payload], F.lit("")).alias("payload"))
     rows = resolve_revisits(narrow, "payload", "id")
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
     fields: list[Column] = [
-        F.concat(F.lit(record_mark(archive)), F.col("id").cast("string"), F.lit(">")),
+        F.concat(F.lit(record_mark(archive)), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
         F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
@@ -82,7 +84,7 @@ def header(head: Column, name: str) -> Column:
 
 
 def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
-    """The records below ``path``: ``record_id``, ``record_type``, ``url``, ``digest``,
+    """The records below ``path``: ``record_id`` (null for pages without id), ``record_type``, ``url``, ``digest``,
     ``refers_to`` (a record id, null for responses) and ``payload`` (null for revisits)."""
     mark = record_mark(archive)
     raw = spark.read.option("lineSep", END + mark).text(path)
@@ -96,7 +98,7 @@ def read_archive(spark: SparkSession, path: str, archive: str) -> DataFrame:
         raw.select(record.alias("record")).withColumn("head", head).withColumn("body", body)
         .withColumn("bytes", header(F.col("head"), "Content-Length").cast("long"))
         .select(
-            F.substring_index("head", ">", 1).alias("record_id"),
+            F.nullif(F.substring_index("head", ">", 1), F.lit("")).alias("record_id"),
             header(F.col("head"), "WARC-Type").alias("record_type"),
             header(F.col("head"), "WARC-Target-URI").alias("url"),
             F.substring_index(header(F.col("head"), "WARC-Payload-Digest"), ":", -1).alias("digest"),

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from marketspark.llm.main_text import extract_main_text, main_text
 from marketspark.llm.packing import Packer, WordIds, pack_documents
+from marketspark.llm.queries import archived_pages
 from marketspark.llm.url_rules import judge_urls, prefix_rule, wildcard_rule
 from marketspark.llm.warc_archive import read_archive, write_archive
 
@@ -118,6 +119,14 @@ def test_archive_round_trip(spark, scratch_dir):
         assert r.payload == (None if revisit else b) and r.digest == hashlib.sha256(b.encode()).hexdigest()
 
 
+def test_archived_pages_without_id(spark, scratch_dir):
+    rows = [(None, "u", "a" * 200), (5, "u", "a" * 200), (None, None, "b"), (7, "u", "c" * 300), (None, "u", "d" * 150), (None, "u", "d" * 150)]
+    spark.createDataFrame(rows, PAGES).coalesce(1).write.parquet(f"{scratch_dir}/pages.parquet")
+    got = [(r.page_id, r.payload_bytes, r.payload_digest, r.refers_to) for r in archived_pages(spark, scratch_dir).collect()]
+    want = [(k, len(b), hashlib.sha256(b.encode()).hexdigest(), 5 if k is None and b[0] == "a" else None) for k, _, b in rows]
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
+
+
 def test_word_ids_equal_the_tokenizer(tokenizer):
     words, plain = WordIds(tokenizer), Tokenizer.from_file(tokenizer)
     r = random.Random(3)
