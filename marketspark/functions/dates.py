@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 _MICROS_PER_DAY = 86_400_000_000
 _MILLIS_PER_DAY = 86_400_000
 _SECONDS_PER_DAY = 86_400
+#: 0001-01-01 and 9999-12-31 as days from 1970-01-01.
+_FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
@@ -30,9 +32,13 @@ def utc_date(ts: Column | str) -> Column:
 
 
 def epoch_to_date(value: Column | str, unit: str = "ms") -> Column:
-    """UTC day of an epoch number in ``'ms'`` or ``'s'``; fractions are floored."""
+    """UTC day of an epoch number in ``'ms'`` or ``'s'``; fractions are floored.
+
+    NULL for NaN and for days outside the years 1 to 9999, which no date can hold.
+    """
     per_day = {"ms": _MILLIS_PER_DAY, "s": _SECONDS_PER_DAY}[unit]
-    return F.date_from_unix_date(F.floor(_col(value) / F.lit(per_day)).cast("int"))
+    days = _col(value) / F.lit(per_day)
+    return F.when((days >= _FIRST_DAY) & (days < _LAST_DAY + 1), F.date_from_unix_date(F.floor(days).cast("int")))
 
 
 def parse_date(text: Column | str, style: str = "any") -> Column:

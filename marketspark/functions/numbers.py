@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare
 # fraction. No exponent, no NaN or Infinity, no type suffix (Java would read "1d").
 DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# The same with an exponent, as CSV writers store large and small doubles.
+STORED_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_decimal(text: Column | str) -> Column:
-    """Read decimal text as a double; anything else (NaN, infinities, exponents) is NULL."""
+def parse_decimal(text: Column | str, pattern: str = DECIMAL_TEXT) -> Column:
+    """Read decimal text as a double; anything else is NULL: NaN, infinities, exponents, and
+    more digits than a double can hold."""
     t = _col(text)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    number = F.when(t.rlike(pattern), t.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def parse_stored(text: Column | str) -> Column:
+    """As ``parse_decimal``, exponents allowed: ``1.6828E8`` is a number."""
+    return parse_decimal(text, STORED_TEXT)
 
 
 def round_scaled(c: Column | str, places: int) -> Column:

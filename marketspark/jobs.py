@@ -29,11 +29,13 @@ from marketspark.functions import (
     sentiment_band,
 )
 from marketspark.operators import align, calendar, columns, dedup, filters, sets
-from marketspark.plans import audits, dashboard, history, maintenance, monitoring, panels, premiums, refresh
+from marketspark.plans import (
+    audits, dashboard, history, maintenance, monitoring, panels, peers, premiums, refresh, spreads, upkeep)
 from marketspark.sources import bars as bar_source
 from marketspark.sources import csv as csv_source
 from marketspark.sources import html, pages, payloads as payload_source, tables, validation
 from marketspark.streaming import jobs as streaming
+from marketspark.streaming import live
 
 RUN_DATE = dt.date(2026, 12, 30)
 GOLD_SPOT_DATE = dt.date(2024, 12, 15)
@@ -42,6 +44,9 @@ CHART_PERIOD = 365
 WINDOW_PERIOD = 90
 RANGE = (dt.date(2024, 1, 1), dt.date(2024, 12, 31))
 LAST_N = 5
+LAST_RUN = dt.datetime(2026, 12, 31, 12, tzinfo=dt.timezone.utc)
+MAX_SILENCE = dt.timedelta(hours=48)
+PERCENTILES = [1, 5, 25, 50, 75, 95, 99]
 HOT_LOCAL, HOT_FOREIGN = "KRW-AXC", "AXCUSDT"
 
 
@@ -192,7 +197,7 @@ def coin_price_history_job(spark, root):
     path = os.path.join(scratch(spark, "coin_price_history"), "coin_prices")
     prices.repartition("asset").sortWithinPartitions("asset", "date").write.partitionBy(
         "asset").mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select("asset", "date", "price", "source")
+    return spark.read.schema(prices.schema).parquet(path).select("asset", "date", "price", "source")
 
 
 def crypto_sentiment_table_job(spark, root):
@@ -641,3 +646,70 @@ def sentiment_forward_returns_job(spark, root):
     """Returns of coins and stock indices 7, 28 and 91 days after each sentiment band."""
     return audits.sentiment_forward_returns(
         read(spark, root, "payloads"), read(spark, root, "bars"), read(spark, root, "asset_symbols"))
+
+
+# Kept current ----------------------------------------------------------------------------------------
+
+def live_premium_stream_job(spark, root):
+    """The premium table that follows landed spot prices and exchange rates."""
+    base = scratch(spark, "live_premium_stream")
+    readings, premium_table = os.path.join(base, "readings"), os.path.join(base, "premiums")
+    stream = streaming.read_table_stream(spark, root, "payloads")
+    streaming.run_to_completion(live.live_premiums(
+        stream, read(spark, root, "bars"), readings, premium_table, os.path.join(base, "checkpoint")))
+    return streaming.read_table(
+        spark, premium_table, ["asset", "date", "local_price_krw", "foreign_price_usd", "usd_krw_rate", "premium_percent"],
+        "asset string, date date, local_price_krw double, foreign_price_usd double, usd_krw_rate double, premium_percent double")
+
+
+def source_outages_job(spark, root):
+    """Times in which a series landed no usable response, from a stream of all responses."""
+    base = scratch(spark, "source_outages")
+    fetches, summaries, alarms = (os.path.join(base, t) for t in ("fetches", "summaries", "alarms"))
+    stream = streaming.read_table_stream(spark, root, "payloads")
+    streaming.run_to_completion(live.watch_sources(stream, fetches, summaries, alarms, os.path.join(base, "checkpoint"), MAX_SILENCE))
+    known = live.slot_summaries(live.landed_fetches(read(spark, root, "payloads").limit(0), MAX_SILENCE))
+    return live.outages(tables.read_or_empty(spark, summaries, known), MAX_SILENCE)
+
+
+def refresh_changed_premiums_job(spark, root):
+    """Premiums that were added or changed by what landed after the last run."""
+    base = scratch(spark, "refresh_changed_premiums")
+    stored = os.path.join(base, "readings"), os.path.join(base, "premiums")
+    payloads, bars = read(spark, root, "payloads"), read(spark, root, "bars")
+    fetched, loaded = F.col("fetched_at") <= F.lit(LAST_RUN), F.col("loaded_at") <= F.lit(LAST_RUN)
+    upkeep.refresh_changed_premiums(spark, payloads.where(fetched), bars.where(loaded), *stored)
+    return upkeep.refresh_changed_premiums(spark, payloads.where(~fetched), bars.where(~loaded), *stored)
+
+
+def price_versions_job(spark, root):
+    """Every version of each daily price, written by source."""
+    versions = upkeep.price_versions(read(spark, root, "payloads"))
+    path = os.path.join(scratch(spark, "price_versions"), "versions")
+    versions.repartitionByRange("source", "series", "date").write.partitionBy("source").parquet(path)
+    return spark.read.schema(versions.schema).parquet(path).select(*versions.columns)
+
+
+# Distributions and comparisons ------------------------------------------------------------------------
+
+def premium_percentiles_job(spark, root):
+    """Percentiles of every asset's premiums, from a stored summary per asset and day."""
+    path = os.path.join(scratch(spark, "premium_percentiles"), "summaries")
+    days = spreads.daily_summaries(intraday_premium_job(spark, root))
+    return spreads.premium_percentiles(tables.upsert_table(spark, path, days, ["asset", "date"]), PERCENTILES)
+
+
+def premium_episodes_job(spark, root):
+    """Episodes of high premium per asset."""
+    return spreads.premium_episodes(intraday_premium_job(spark, root))
+
+
+def coin_peers_job(spark, root):
+    """For every coin, the five others whose daily returns follow its own most closely."""
+    tables.work_root(spark)
+    return peers.coin_peers(history.coin_price_history(read(spark, root, "payloads"), read(spark, root, "asset_symbols")))
+
+
+def fallback_check_job(spark, root):
+    """Cover and agreement of the fallback price source per coin."""
+    return peers.fallback_check(read(spark, root, "payloads"), read(spark, root, "asset_symbols"))

@@ -91,15 +91,18 @@ def sort_by_date(df: DataFrame, keys: list[str], order: list, date: str = "date"
 
     Positions are computed in two levels so a large key is never ranked in one task:
     row counts per (key, date) give each date's offset (a window over at most one row
-    per calendar day), and rows are ranked within (key, date) only.
+    per calendar day), and rows are ranked within (key, date) only. Rows without a key form
+    a series of their own; those without a date come last.
     """
     counts = df.groupBy(*keys, date).agg(F.count(F.lit(1)).alias("_n"))
-    by_date = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    by_date = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(date)).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
-        *keys, date, F.coalesce(F.sum("_n").over(by_date), F.lit(0)).alias("_offset")
+        *[F.col(c).alias(f"_of_{c}") for c in [*keys, date]],
+        F.coalesce(F.sum("_n").over(by_date), F.lit(0)).alias("_offset"),
     )
     within = Window.partitionBy(*keys, date).orderBy(*order)
     ranked = df.withColumn("_rn", F.row_number().over(within))
-    return ranked.join(offsets, [*keys, date]).select(
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in [*keys, date]]
+    return ranked.join(offsets, same).select(
         *df.columns, (F.col("_offset") + F.col("_rn") - 1).cast("long").alias("position")
     )

@@ -28,10 +28,12 @@ def upsert(
     Each side is first reduced to one row per key: the greatest by its ``order`` (all
     value columns when no order is given, which makes exact repeats count once). The
     result is then ``existing`` anti-joined with the incoming keys, plus incoming.
-    Applying the same incoming rows again changes nothing.
+    Applying the same incoming rows again changes nothing. NULL keys are equal to each other.
     """
     value_cols = [c for c in existing.columns if c not in keys]
     inc = last_by(incoming.select(*existing.columns), keys, incoming_order or value_cols)
     old = last_by(existing, keys, existing_order or value_cols)
-    kept = old.join(inc.select(*keys), keys, "left_anti")
+    new = inc.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys]
+    kept = old.join(new, same, "left_anti")
     return kept.unionByName(inc).select(*existing.columns)

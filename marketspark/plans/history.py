@@ -75,7 +75,23 @@ def coin_price_history(
     exchange: str = "spot_usdt",
 ) -> DataFrame:
     """``(asset, date, price, source)``: daily coin prices from exchange candles when the
-    asset has any candle on a kept page, else from the market chart; never mixed.
+    asset has any candle on a kept page, else from the market chart; never mixed."""
+    both = daily_coin_prices(payloads, asset_symbols, assets, start, exchange)
+    # An asset has a row per day and source, so its window stays small.
+    has_candles = F.max(F.col("source") == "klines").over(Window.partitionBy("asset"))
+    both = both.withColumn("has_candles", has_candles)
+    return both.where((F.col("source") == "klines") | ~F.col("has_candles")).drop("has_candles")
+
+
+def daily_coin_prices(
+    payloads: DataFrame,
+    asset_symbols: DataFrame,
+    assets: list[str] | None = None,
+    start: dt.date = START,
+    exchange: str = "spot_usdt",
+) -> DataFrame:
+    """``(asset, date, price, source)``: daily coin prices of both sources, exchange candles
+    and market charts.
 
     Candles are reduced to one close per symbol and date before the symbol-to-asset
     join, so the join sees daily rows only. With ``assets`` the responses are narrowed
@@ -100,7 +116,4 @@ def coin_price_history(
     daily_charts = last_by(chart_rows, ["series", "date"], NEWEST, ["price"]).select(
         F.col("series").alias("asset"), "date", "price", F.lit("market_chart").alias("source")
     )
-    # An asset has a row per day and source, so its window stays small.
-    has_candles = F.max(F.col("source") == "klines").over(Window.partitionBy("asset"))
-    both = primary.unionByName(daily_charts).withColumn("has_candles", has_candles)
-    return both.where((F.col("source") == "klines") | ~F.col("has_candles")).drop("has_candles")
+    return primary.unionByName(daily_charts)

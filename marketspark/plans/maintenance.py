@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketspark.functions.dates import parse_date
-from marketspark.functions.numbers import parse_decimal
+from marketspark.functions.numbers import parse_stored
 from marketspark.operators.columns import drop_present, rename_present, select_present
 from marketspark.operators.dedup import last_by
 from marketspark.sources.csv import book_of, file_name, scan_csv_lenient
@@ -56,7 +56,7 @@ def consolidate_panels(lines: DataFrame, columns: list[tuple[str, str, str, str]
     latest = last_by(cells, ["book", "series", "date"], ["line_no"], ["value_text"])
     text = F.col("value_text")
     parsers = {
-        "double": parse_decimal(text),
+        "double": parse_stored(text),
         "int": F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int")),
         "string": text,
     }

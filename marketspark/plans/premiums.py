@@ -95,9 +95,13 @@ def coin_premium_spot(quotes: DataFrame, bars: DataFrame, run_date: dt.date) ->
     local = q.where(F.col("venue") == "local").select("asset", "date", F.col("value").alias("local"))
     foreign = q.where(F.col("venue") == "foreign").select("asset", "date", F.col("value").alias("foreign"))
     rate = spot_rate(quotes, bars, run_date)
-    joined = local.join(foreign, ["asset", "date"]).join(rate, "date")
+    return rounded_spot_premiums(local.join(foreign, ["asset", "date"]).join(rate, "date"))
+
+
+def rounded_spot_premiums(prices: DataFrame) -> DataFrame:
+    """The columns of ``coin_premium_spot`` from ``(asset, date, local, foreign, usd_krw_rate)``."""
     premium = premium_percent("local", "foreign", "usd_krw_rate")
-    return joined.select(
+    return prices.select(
         "asset", "date",
         F.col("local").alias("local_price_krw"),
         round_exact("foreign", 2).alias("foreign_price_usd"),

@@ -963,3 +963,105 @@ SELECT a.market, a.series, h.h AS horizon_days, {_band('a.score')} AS label, cou
 FROM good a CROSS JOIN (VALUES (7), (28), (91)) h(h)
 JOIN good b ON b.market = a.market AND b.series = a.series AND b.date = a.date + h.h
 WHERE a.score IS NOT NULL GROUP BY ALL"""
+
+# --- kept current -------------------------------------------------------------------------------
+
+_READINGS = f"""
+spot AS (SELECT * FROM ({SPOT_PRICES_SQL}) WHERE price <> 0),
+rates AS (
+  SELECT request_date AS date, value AS rate FROM ({LABELLED_RATES_SQL}) WHERE value <> 0
+  QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+spot_side AS (
+  SELECT source, request_date AS date, price,
+         CASE source WHEN 'spot_local' THEN substr(series, 5) ELSE regexp_replace(series, 'USDT$', '') END AS asset
+  FROM spot WHERE (source = 'spot_local' AND series LIKE 'KRW-_%') OR (source = 'spot_foreign' AND series LIKE '%_USDT')
+  QUALIFY row_number() OVER (PARTITION BY source, series, request_date ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+priced AS (
+  SELECT l.asset, l.date, l.price AS local, f.price AS foreign_price, coalesce(r.rate, (
+           SELECT close FROM bar_close b WHERE b.ticker = 'KRW=X' AND b.date BETWEEN l.date - 5 AND l.date
+             AND b.close IS NOT NULL AND b.close <> 0 ORDER BY b.date DESC LIMIT 1)) AS fx
+  FROM spot_side l JOIN spot_side f ON f.asset = l.asset AND f.date = l.date AND f.source = 'spot_foreign'
+  LEFT JOIN rates r ON r.date = l.date WHERE l.source = 'spot_local')"""
+
+LIVE_PREMIUMS_SQL = _with(BAR_CLOSES, _READINGS) + f"""
+SELECT asset, date, local AS local_price_krw, {_exact2('foreign_price')} AS foreign_price_usd, {_exact2('fx')} AS usd_krw_rate,
+       {_exact2('(local / (foreign_price * fx) - 1) * 100')} AS premium_percent
+FROM priced WHERE fx IS NOT NULL"""
+
+SOURCE_OUTAGES_SQL = _with(_CLASSES) + """,
+landed AS (
+  SELECT DISTINCT p.fetch_id, p.source, p.series, p.fetched_at,
+         c.class = 'ok' OR coalesce(p.status = 200 AND p.body = '[]' AND p.page >= 2, false) AS usable
+  FROM payloads p JOIN cls c USING (fetch_id)),
+good AS (
+  SELECT source, series, fetched_at AS silent_since,
+         lead(fetched_at) OVER (PARTITION BY source, series ORDER BY fetched_at) AS resumed_at
+  FROM landed WHERE usable)
+SELECT source, series, silent_since, resumed_at, (
+         SELECT count(*) FROM landed b WHERE b.source = g.source AND b.series = g.series AND NOT b.usable
+           AND b.fetched_at > g.silent_since AND (g.resumed_at IS NULL OR b.fetched_at < g.resumed_at)) AS bad_fetches
+FROM good g
+WHERE coalesce(resumed_at, (SELECT max(fetched_at) FROM payloads)) - silent_since > INTERVAL 48 HOUR"""
+
+LAST_RUN = "TIMESTAMPTZ '2026-12-31 12:00:00+00'"
+CHANGED_PREMIUMS_SQL = f"""
+WITH new AS ({PREMIUM_BY_COIN_SQL}),
+old AS (
+  WITH payloads AS (SELECT * FROM main.payloads WHERE fetched_at <= {LAST_RUN}),
+  bars AS (SELECT * FROM main.bars WHERE loaded_at <= {LAST_RUN}), {PREMIUM_BY_COIN_SQL.strip()[len("WITH"):]})
+SELECT n.coin AS asset, n.date, n.local_price_krw, n.foreign_price_usd, n.usd_krw_rate, n.premium_percent,
+       o.premium_percent AS previous_premium, CASE WHEN o.coin IS NULL THEN 'added' ELSE 'changed' END AS change
+FROM new n LEFT JOIN old o ON o.coin = n.coin AND o.date = n.date
+WHERE o.coin IS NULL OR (n.local_price_krw, n.foreign_price_usd, n.usd_krw_rate, n.premium_percent)
+  IS DISTINCT FROM (o.local_price_krw, o.foreign_price_usd, o.usd_krw_rate, o.premium_percent)"""
+
+PRICE_VERSIONS_SQL = _with(KLINES, MARKET_CHART, DAY_CANDLES) + """,
+els AS (
+  SELECT source, series, date, fetched_at, fetch_id, position, close AS value FROM kl
+  UNION ALL SELECT source, series, date, fetched_at, fetch_id, position, price FROM mc
+  UNION ALL SELECT source, series, date, fetched_at, fetch_id, position, price FROM dc),
+seen AS (
+  SELECT * FROM els
+  QUALIFY row_number() OVER (PARTITION BY source, series, date, fetched_at ORDER BY fetch_id DESC, position DESC) = 1),
+starts AS (
+  SELECT * FROM seen
+  QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY source, series, date ORDER BY fetched_at))
+SELECT source, series, date, fetched_at AS known_from,
+       lead(fetched_at) OVER (PARTITION BY source, series, date ORDER BY fetched_at) AS known_until, value
+FROM starts"""
+
+PREMIUM_EPISODES_SQL = f"""
+WITH RECURSIVE premium AS (
+  SELECT *, row_number() OVER (PARTITION BY asset ORDER BY ts, quote_id) AS n FROM ({INTRADAY_PREMIUM_SQL})),
+walk AS (
+  SELECT asset, 0::BIGINT AS n, false AS is_open, NULL::BIGINT AS episode FROM (SELECT DISTINCT asset FROM premium)
+  UNION ALL
+  SELECT p.asset, p.n, CASE WHEN w.is_open THEN p.premium_percent >= 2 ELSE p.premium_percent >= 3 END,
+         CASE WHEN w.is_open THEN w.episode WHEN p.premium_percent >= 3 THEN p.quote_id END
+  FROM walk w JOIN premium p ON p.asset = w.asset AND p.n = w.n + 1)
+SELECT episode AS quote_id, p.asset, min(ts) AS started_at, min(ts) FILTER (WHERE NOT is_open) AS ended_at,
+       arg_min(ts, (-premium_percent, ts)) FILTER (WHERE is_open) AS peak_at,
+       max(premium_percent) FILTER (WHERE is_open) AS peak_premium, count(*) FILTER (WHERE is_open) AS quotes
+FROM walk w JOIN premium p ON p.asset = w.asset AND p.n = w.n
+WHERE episode IS NOT NULL GROUP BY episode, p.asset"""
+
+COIN_PEERS_SQL = _with(PAGES, MARKET_CHART, COIN_PRICES) + f""",
+returns AS (
+  SELECT a.asset, a.date, a.price / b.price - 1 AS ret FROM coin_prices a
+  JOIN coin_prices b ON b.asset = a.asset AND b.date = a.date - 1 WHERE a.price > 0 AND b.price > 0),
+pairs AS (
+  SELECT a.asset, b.asset AS peer, count(*) AS common_days, round(corr(a.ret, b.ret), 6) + 0.0 AS correlation
+  FROM returns a JOIN returns b ON b.date = a.date AND b.asset <> a.asset GROUP BY a.asset, b.asset
+  HAVING count(*) >= 90 AND min(a.ret) < max(a.ret) AND min(b.ret) < max(b.ret))
+SELECT asset, row_number() OVER (PARTITION BY asset ORDER BY correlation DESC, peer) AS rank, peer, common_days, correlation
+FROM pairs QUALIFY rank <= 5"""
+
+FALLBACK_CHECK_SQL = _with(PAGES, MARKET_CHART, COIN_PRICES) + """,
+days AS (
+  SELECT asset, date, m.price AS main, f.price AS fallback, abs(f.price / nullif(m.price, 0) - 1) * 100 AS difference
+  FROM coin_primary m FULL JOIN mc_daily f USING (asset, date))
+SELECT asset, count(*) FILTER (WHERE main IS NOT NULL AND fallback IS NOT NULL) AS common_days,
+       count(*) FILTER (WHERE fallback IS NULL) AS main_only_days, count(*) FILTER (WHERE main IS NULL) AS fallback_only_days,
+       avg(difference) AS mean_difference_percent, max(difference) AS greatest_difference_percent,
+       arg_min(date, (-difference, date)) FILTER (WHERE difference IS NOT NULL) AS greatest_date
+FROM days GROUP BY asset HAVING count(main) > 0 AND count(fallback) > 0"""

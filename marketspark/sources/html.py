@@ -87,10 +87,11 @@ def extract_html_rate_table(
 
 
 def _header_places(html: Column, label: str) -> Column:
-    """For each part of a page that ends at a ``</th>``: whether that header has ``label``."""
+    """For each part of a page that ends at a ``</th>``: whether that header's text, without its
+    tags, has ``label``."""
     parts = F.split(html, r"(?i)</th\s*>")
     closed = F.slice(parts, F.lit(1), F.size(parts) - 1)
-    return F.transform(closed, lambda p: F.contains(F.regexp_extract(p, r"(?is)^.*<th\b[^>]*>(.*)$", 1), F.lit(label)))
+    return F.transform(closed, lambda p: F.contains(strip_tags(F.regexp_extract(p, r"(?is)^.*<th\b[^>]*>(.*)$", 1)), F.lit(label)))
 
 
 @per_context

@@ -146,7 +146,7 @@ def market_chart_elements(body: Column | str) -> Column:
     """Valid ``prices`` points of a market chart body: array<struct<position, date, price>>.
 
     Each point is [epoch ms, price]; the price is rounded half to even at 4 places of
-    the scaled value. Points that are not two numbers are skipped; several points on
+    the scaled value. Points that are not two numbers, or whose time fits no date, are skipped; several points on
     one date all stay.
     """
     body = F.col(body) if isinstance(body, str) else body
@@ -162,7 +162,7 @@ def market_chart_elements(body: Column | str) -> Column:
         & F.get(r["p"], 0).isNotNull()
         & F.get(r["p"], 1).isNotNull(),
     )
-    return F.transform(
+    typed = F.transform(
         valid,
         lambda r: F.struct(
             r["position"].alias("position"),
@@ -170,6 +170,7 @@ def market_chart_elements(body: Column | str) -> Column:
             round_scaled(F.get(r["p"], 1), 4).alias("price"),
         ),
     )
+    return F.filter(typed, lambda r: r["date"].isNotNull())
 
 
 def decode_market_chart(payloads: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -237,7 +238,7 @@ def stock_sentiment_elements(body: Column | str) -> Column:
         points,
         lambda r: r["p"]["x"].isNotNull() & r["p"]["y"].isNotNull()
         # A day that no date can hold, or a score that no integer can, isn't a point.
-        & F.floor(r["p"]["x"] / F.lit(86400000.0)).between(-719162, 2932896)
+        & epoch_to_date(r["p"]["x"], "ms").isNotNull()
         & F.rint(r["p"]["y"]).try_cast("int").isNotNull(),
     )
     return F.transform(

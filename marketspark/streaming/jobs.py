@@ -15,15 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketspark.functions.dates import utc_date
-from marketspark.sources.payloads import (
-    decode_crypto_sentiment,
-    decode_day_candles,
-    decode_klines,
-    decode_market_chart,
-    decode_stock_sentiment,
-)
-from marketspark.sources.tables import table_exists, upsert_table
-from marketspark.sources.validation import payload_class
+from marketspark.sources.decoded import classified_values, decoded_values, price_elements
+from marketspark.sources.tables import table_exists, upsert_table, work_root
 
 PAYLOAD_SCHEMA = (
     "fetch_id bigint, source string, series string, page int, request_date date, "
@@ -60,32 +53,6 @@ def read_table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
     return read_payload_stream(spark, f"{root}/{table}.parque[t]", files_per_batch=FILES_PER_BATCH)
 
 
-def decoded_values(payloads: DataFrame) -> DataFrame:
-    """``(fetch_id, position, source, series, fetched_at, date, value)`` of every decoded
-    element: sentiment scores as doubles, candle closes and chart prices."""
-    parts = [
-        decode_stock_sentiment(payloads, dedupe=False).select(
-            "fetch_id", "position", F.lit("stock_sentiment").alias("source"), "series",
-            "fetched_at", "date", F.col("score").cast("double").alias("value")),
-        decode_crypto_sentiment(payloads, dedupe=False).select(
-            "fetch_id", "position", F.lit("crypto_sentiment").alias("source"), "series",
-            "fetched_at", "date", F.col("score").cast("double").alias("value")),
-        decode_klines(payloads, dedupe=False).select(
-            "fetch_id", "position", F.lit("klines").alias("source"), "series",
-            "fetched_at", "date", F.col("close").alias("value")),
-        decode_market_chart(payloads, dedupe=False).select(
-            "fetch_id", "position", F.lit("market_chart").alias("source"), "series",
-            "fetched_at", "date", F.col("price").alias("value")),
-        decode_day_candles(payloads, dedupe=False).select(
-            "fetch_id", "position", F.lit("day_candles").alias("source"), "series",
-            "fetched_at", "date", F.col("price").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def decode_batch(batch: DataFrame, table: str, quarantine: str) -> None:
     """Merge one micro-batch: decoded values by ``(fetch_id, position)``, and fetches of any
     source that are failed, empty or malformed into the quarantine by ``fetch_id``.
@@ -94,13 +61,12 @@ def decode_batch(batch: DataFrame, table: str, quarantine: str) -> None:
     share: a batch rewrites the months it has fetches of, however large the tables grow.
     """
     spark = batch.sparkSession
+    work_root(spark)
     month = F.date_format(utc_date("fetched_at"), "yyyy-MM")
-    classified = batch.select(
-        "fetch_id", "source", "series", "request_date", "fetched_at", "status",
-        payload_class().alias("class"),
-    ).where(F.col("class") != "ok")
-    upsert_table(spark, quarantine, classified, ["fetch_id"], "fetched_month", month)
-    upsert_table(spark, table, decoded_values(batch), DECODED_KEYS, "fetched_month", month)
+    fetches = classified_values(batch).checkpoint()
+    bad = fetches.where("class <> 'ok'").drop("els")
+    upsert_table(spark, quarantine, bad, ["fetch_id"], "fetched_month", month, staged=True)
+    upsert_table(spark, table, decoded_values(fetches), DECODED_KEYS, "fetched_month", month, staged=True)
 
 
 def stream_decode_payloads(
@@ -116,28 +82,12 @@ def stream_decode_payloads(
     )
 
 
-def price_elements(payloads: DataFrame, lookback_days: int) -> DataFrame:
-    """Candle, chart and day-candle elements with their payload's metadata; elements
-    dated more than ``lookback_days`` before their request date are dropped."""
-    parts = [
-        decode_klines(payloads, dedupe=False).select(
-            F.lit("klines").alias("source"), "series", "request_date", "fetched_at",
-            "fetch_id", "position", "date", F.col("close").alias("value")),
-        decode_market_chart(payloads, dedupe=False).select(
-            F.lit("market_chart").alias("source"), "series", "request_date", "fetched_at",
-            "fetch_id", "position", "date", F.col("price").alias("value")),
-        decode_day_candles(payloads, dedupe=False).select(
-            F.lit("day_candles").alias("source"), "series", "request_date", "fetched_at",
-            "fetch_id", "position", "date", F.col("price").alias("value")),
-    ]
-    rows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return rows.where(F.col("date") >= F.date_sub("request_date", lookback_days))
-
-
 def refresh_batch(batch: DataFrame, table: str, lookback_days: int) -> None:
     """Merge one micro-batch into the daily price table: per (source, series, date) the
-    element newest by (fetched_at, fetch_id, position) wins, across batches too."""
-    rows = price_elements(batch, lookback_days).drop("request_date")
+    element newest by (fetched_at, fetch_id, position) wins, across batches too. Elements
+    dated more than ``lookback_days`` before their request date are dropped."""
+    recent = F.col("date") >= F.date_sub("request_date", lookback_days)
+    rows = price_elements(batch).where(recent).drop("request_date")
     upsert_table(batch.sparkSession, table, rows, PRICE_KEYS, partition_by="year", newest_by=NEWEST)
 
 
@@ -166,5 +116,3 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
     query.awaitTermination(timeout_s)
     if query.exception() is not None:
         raise query.exception()
-
-

@@ -10,6 +10,7 @@ import datetime as dt
 import pytest
 
 from marketspark.sources import html, payloads as P
+from marketspark.sources.validation import payload_class
 
 DAY = dt.date(2024, 1, 1)
 TS = dt.datetime(2024, 1, 2, 3, 4, 5, tzinfo=dt.timezone.utc)
@@ -124,3 +125,24 @@ def test_copies_of_a_response_count_once(spark):
     body = '[[1704067200000,"1","3","0.5","2.5","9"]]'
     df = landed(spark, "klines", [body])
     assert P.decode_klines(df.unionByName(df)).count() == 1
+
+
+@pytest.mark.parametrize("source, fn, body", [
+    ("klines", P.decode_klines, '[[99999999999999999999,"1","1","1","5"],[1704067200000,"1","1","1","7"]]'),
+    ("market_chart", P.decode_market_chart, '{"prices":[[99999999999999999999,5],[1704067200000,7]]}'),
+    ("crypto_sentiment", P.decode_crypto_sentiment,
+     '{"data":[{"value":"5","timestamp":"999999999999999"},{"value":"7","timestamp":"1704067200"}]}'),
+    ("stock_sentiment", P.decode_stock_sentiment, '{"fear_and_greed_historical":{"data":[{"x":1e22,"y":5},{"x":1704067200000,"y":7}]}}'),
+])
+def test_an_element_whose_time_fits_no_date_is_skipped(spark, source, fn, body):
+    assert [r.date for r in fn(landed(spark, source, [body])).collect()] == [DAY]
+
+
+def test_labels_split_by_tags_are_found(spark):
+    page = "<tr><th>기준 <b>환율</b></th><td>1,310.50원</td></tr>"
+    assert [r.value for r in html.extract_html_labelled_value(landed(spark, "fx_label", [page])).collect()] == [1310.5]
+
+
+def test_bodies_of_white_space_are_empty(spark):
+    classes = landed(spark, "klines", ["\n\t \r\n", "[]", "[1"]).select("fetch_id", payload_class().alias("class"))
+    assert [r["class"] for r in classes.orderBy("fetch_id").collect()] == ["empty", "empty", "malformed"]

@@ -21,6 +21,9 @@ from marketspark.functions import (
 )
 
 
+from marketspark.functions.numbers import parse_stored
+
+
 def one_col(spark, values, ddl):
     return spark.createDataFrame([(v,) for v in values], f"x {ddl}")
 
@@ -137,3 +140,14 @@ def test_expression_builders_are_reused_within_a_context(spark):
 
     assert kline_elements("body") is kline_elements("body")
     assert kline_elements("body") is not kline_elements("other")
+
+
+def test_numbers_too_long_for_a_double_are_null(spark):
+    df = one_col(spark, ["9" * 400, "1.6828E8", "12"], "string")
+    assert [tuple(r) for r in df.select(parse_amount("x"), parse_stored("x")).collect()] == [
+        (None, None), (None, 168280000.0), (12.0, 12.0)]
+
+
+def test_days_outside_the_calendar_are_null(spark):
+    df = one_col(spark, [1e22, -1e22, float("nan"), 253402300799999.0, 253402300800000.0], "double")
+    assert [r[0] for r in df.select(epoch_to_date("x")).collect()] == [None, None, None, dt.date(9999, 12, 31), None]

@@ -98,6 +98,13 @@ CASES = {
     "daily_run_audit": (jobs.daily_run_audit_job, R.DAILY_RUN_AUDIT_SQL),
     "gold_premium_audit": (jobs.gold_premium_audit_job, R.GOLD_PREMIUM_AUDIT_SQL),
     "intraday_premium": (jobs.intraday_premium_job, R.INTRADAY_PREMIUM_SQL),
+    "live_premium_stream": (jobs.live_premium_stream_job, R.LIVE_PREMIUMS_SQL),
+    "source_outages": (jobs.source_outages_job, R.SOURCE_OUTAGES_SQL),
+    "refresh_changed_premiums": (jobs.refresh_changed_premiums_job, R.CHANGED_PREMIUMS_SQL),
+    "price_versions": (jobs.price_versions_job, R.PRICE_VERSIONS_SQL),
+    "premium_episodes": (jobs.premium_episodes_job, R.PREMIUM_EPISODES_SQL),
+    "coin_peers": (jobs.coin_peers_job, R.COIN_PEERS_SQL),
+    "fallback_check": (jobs.fallback_check_job, R.FALLBACK_CHECK_SQL),
     "sentiment_forward_returns": (jobs.sentiment_forward_returns_job, R.SENTIMENT_FORWARD_RETURNS_SQL),
 }
 

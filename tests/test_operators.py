@@ -207,3 +207,9 @@ def test_premium_outliers_flag_only_jumps_out_of_the_band(spark):
         "coin string, date date, premium_percent double")
     got = premium_outliers(df).select("date", "premium_percent").collect()
     assert [(r.date, r.premium_percent) for r in got] == [(DAY1 + dt.timedelta(days=20), 5.0)]
+
+
+def test_positions_keep_rows_without_series_or_date(spark):
+    df = long_series(spark, [("a", DAY1, 1.0), ("a", None, 2.0), (None, DAY1, 3.0)])
+    got = dedup.sort_by_date(df, ["series"], ["date", "value"])
+    assert {(r.series, r.date, r.position) for r in got.collect()} == {("a", DAY1, 0), ("a", None, 1), (None, DAY1, 0)}

@@ -116,3 +116,15 @@ def test_premium_uses_only_quotes_known_then(spark):
     got = {r.quote_id: (r.foreign_price, r.usd_krw_rate, r.premium_percent) for r in intraday_premium(quotes).collect()}
     assert got == {1: (1.0, 1250.0, 20.0), 8: (2.0, 1250.0, 4.0)}
     assert intraday_premium(quotes.limit(0)).isEmpty()
+
+
+def test_coin_histories_keep_ids_that_look_like_numbers(spark, scratch_dir):
+    from marketspark import jobs
+
+    chart = '{"prices":[[1714953600000,5.5]]}'
+    for name, bodies in (("one", [payload(1, "market_chart", "007", chart)]), ("none", [])):
+        spark.createDataFrame(bodies, PAYLOAD_SCHEMA).write.parquet(f"{scratch_dir}/{name}/payloads.parquet")
+        spark.createDataFrame([], "asset string, exchange string, symbol string, status string").write.parquet(
+            f"{scratch_dir}/{name}/asset_symbols.parquet")
+    assert [r.asset for r in jobs.coin_price_history_job(spark, f"{scratch_dir}/one").collect()] == ["007"]
+    assert jobs.coin_price_history_job(spark, f"{scratch_dir}/none").collect() == []

@@ -3,9 +3,10 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketspark.sources import tables
+from marketspark.sources import decoded, tables
 from marketspark.streaming import jobs as streaming
 
 
@@ -73,7 +74,7 @@ def test_stream_decode_equals_batch_and_quarantines(spark, data_dir, scratch_dir
     stream = streaming.read_payload_stream(spark, landing, "payloads-*.parquet", 1)
     streaming.run_to_completion(streaming.stream_decode_payloads(stream, table, quarantine,
                                                                  os.path.join(scratch_dir, "cp")))
-    batch = streaming.decoded_values(spark.read.parquet(os.path.join(root, "payloads.parquet")))
+    batch = decoded.decoded_values(decoded.classified_values(spark.read.parquet(os.path.join(root, "payloads.parquet"))))
     cols = batch.columns
     got = sorted(map(tuple, spark.read.parquet(table).select(*cols).collect()), key=repr)
     want = sorted(set(map(tuple, batch.collect())), key=repr)
@@ -155,3 +156,60 @@ def test_first_daily_run_after_an_empty_full_run_stores_all_rows(spark, data_dir
     counts = {r.table_name: r.rows for r in refresh.refresh_all_daily(spark, p, b, q, s, scratch_dir, run_date).collect()}
     landed = refresh.landed_by(p, b, run_date)
     assert counts["stock"] == panels.stock_panel(landed[1], landed[0]).count() > 1
+
+
+PAYLOADS = streaming.PAYLOAD_SCHEMA
+
+
+def fetch(fetch_id, source, series, body, day=1, status=200, page=1):
+    """A response made up for the test."""
+    at = dt.datetime(2024, 5, day, 12, tzinfo=dt.timezone.utc)
+    return fetch_id, source, series, page, at.date(), at, status, body
+
+
+CANDLES = '[[1714521600000,"1","1","1","7.5"]]'
+SCORES = '{"data":[{"value":"40","timestamp":"1714521600"}]}'
+
+
+def land(spark, folder, name, rows):
+    spark.createDataFrame(rows, PAYLOADS).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_streams_pass_batches_without_bad_responses_or_prices(spark, scratch_dir):
+    """Batches in turn: good responses only, sentiment only, none at all, then one of each."""
+    batches = {
+        "a": [fetch(1, "klines", "AUSDT", CANDLES)], "b": [fetch(2, "crypto_sentiment", "c", SCORES)], "c": [],
+        "d": [fetch(3, "klines", "BUSDT", CANDLES, 2), fetch(4, "klines", "BUSDT", None, 2, 500)]}
+    for first in ("a", "b", "c"):
+        landing = f"{scratch_dir}/{first}"
+        for name in [first, *batches]:
+            if not os.path.exists(f"{landing}/{name}.parquet"):
+                land(spark, landing, name, batches[name])
+            stream = lambda: streaming.read_payload_stream(spark, f"{landing}/*.parquet", files_per_batch=1)
+            streaming.run_to_completion(streaming.stream_decode_payloads(
+                stream(), f"{landing}/values", f"{landing}/bad", f"{landing}/cp1"))
+            streaming.run_to_completion(streaming.incremental_refresh(stream(), f"{landing}/prices", f"{landing}/cp2", 7))
+        assert {r.fetch_id for r in spark.read.parquet(f"{landing}/values").collect()} == {1, 2, 3}
+        assert [r.fetch_id for r in spark.read.parquet(f"{landing}/bad").collect()] == [4]
+        assert {r.series for r in spark.read.parquet(f"{landing}/prices").collect()} == {"AUSDT", "BUSDT"}
+
+
+def test_upserts_keep_stored_rows_without_a_date(spark, scratch_dir):
+    path, schema = f"{scratch_dir}/t", "series string, date date, value double"
+    upsert = lambda *rows: tables.upsert_table(spark, path, spark.createDataFrame(rows, schema), ["series", "date"])
+    upsert(("a", None, 1.0), ("a", dt.date(2024, 1, 1), 2.0))
+    upsert(("b", None, 3.0))
+    upsert(("b", None, 4.0))
+    got = {tuple(r) for r in upsert().collect()}
+    assert got == {("a", None, 1.0), ("a", dt.date(2024, 1, 1), 2.0), ("b", None, 4.0)}
+
+
+def test_a_table_that_cannot_be_read_is_not_taken_for_a_missing_one(spark, scratch_dir):
+    broken = f"{scratch_dir}/broken"
+    os.makedirs(broken)
+    assert not tables.table_exists(spark, broken) and not tables.table_exists(spark, f"{scratch_dir}/none")
+    with open(f"{broken}/part-0.parquet", "w") as f:
+        f.write("no parquet")
+    rows = spark.createDataFrame([("a", dt.date(2024, 1, 1), 2.0)], "series string, date date, value double")
+    with pytest.raises(Exception, match="part-0"):
+        tables.upsert_table(spark, broken, rows, ["series", "date"])
