@@ -15,10 +15,13 @@ from marketspark.llm.line_quality import judge_documents
 from marketspark.llm.main_text import extract_main_text
 from marketspark.llm.packing import pack_documents
 from marketspark.llm.personal_data import KINDS, personal_spans
+from marketspark.llm.ranked_search import index_documents, search
+from marketspark.llm.repeated_text import remove_repeats
 from marketspark.llm.simhash_copies import near_copies
 from marketspark.llm.source_mix import mix_sources
 from marketspark.llm.url_rules import SPAM_PATTERNS, judge_urls, prefix_rule, wildcard_rule
 from marketspark.llm.warc_archive import read_archive, write_archive
+from marketspark.llm.word_runs import find_word_runs
 from marketspark.sources.tables import work_root
 
 URL_RULES = [
@@ -129,3 +132,28 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
     counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that start earlier in the corpus."""
+    return remove_repeats(documents(spark, sf_dir), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, from a stored index."""
+    path = f"{work_root(spark)}/index-{uuid.uuid4()}"
+    index_documents(documents(spark, sf_dir)).write.parquet(path)
+    return search(spark.read.parquet(path), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), k=10)
+
+
+def word_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document its number of word runs, the one with the most periods, and digests of all
+    runs and of the text without what they repeat."""
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("periods"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return find_word_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
