@@ -7,3 +7,10 @@ code runs on a laptop session and on a large cluster.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers travel with the job: executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
