@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from marketspark.sources.tables import work_root
 
 #: Words of different pieces that one automaton takes.
-SHARD_WORDS = 1 << 16
+SHARD_WORDS = 1 << 17
 #: Rows without id count as the first documents.
 NO_ID = -(1 << 63)
 #: Odd factors of the hashes of characters, words and word groups, and their inverses.
@@ -162,7 +162,8 @@ def first_copies(pieces: DataFrame) -> DataFrame:
 
 
 def cut_out(texts: DataFrame, wanted: DataFrame, window: int, whole: bool) -> DataFrame:
-    """The text of the ``wanted`` pieces, or instead of each piece all its windows."""
+    """The text of the ``wanted`` pieces, or instead of each piece its windows: each different
+    one once, and without anchor the stretches that later windows equal to them cover."""
     version = F.shiftright("place", 32)
     asked = wanted.groupBy("doc", version.alias("version")).agg(
         F.collect_list(F.struct("anchor", "place", "length")).alias("pieces"))
@@ -183,12 +184,20 @@ def cut_out(texts: DataFrame, wanted: DataFrame, window: int, whole: bool) -> Da
         for batch in batches:
             for doc, text, pieces in zip(batch["doc"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["pieces"].to_pylist()):
                 words = word_hashes(text)
-                places = np.concatenate([np.arange(p["place"], p["place"] + p["length"] - window + 1) for p in pieces])
-                starts = places & 0xFFFFFFFF
-                anchor, check = (stretch_hashes(words, starts, starts + window, f).view(np.int64) for f in FACTORS)
-                n = len(places)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (np.full(n, doc), places, np.full(n, window), anchor, check)], names=["doc", "place", "length", "anchor", "print"])
+                for p in pieces:
+                    starts = (p["place"] & 0xFFFFFFFF) + np.arange(p["length"] - window + 1)
+                    anchor, check = (stretch_hashes(words, starts, starts + window, f).view(np.int64) for f in FACTORS)
+                    new = np.zeros(len(starts) + 2, bool)
+                    new[np.unique(anchor, return_index=True)[1] + 1] = new[[0, -1]] = True
+                    bounds = np.flatnonzero(new[1:] != new[:-1])  # of later windows in a row
+                    again, first = bounds[::2], np.flatnonzero(new[1:-1])
+                    places = p["place"] + np.concatenate((first, again))
+                    lengths = np.concatenate((np.full(len(first), 0), bounds[1::2] - again - 1)) + window
+                    none = [None] * len(again)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(places), doc)), pa.array(places), pa.array(lengths),
+                        pa.array([*anchor[first].tolist(), *none], pa.int64()), pa.array([*check[first].tolist(), *none], pa.int64()),
+                    ], names=["doc", "place", "length", "anchor", "print"])
 
     found = texts.join(asked, ["doc", "version"]).select("doc", "text", "pieces")
     return found.mapInArrow(slices, "doc bigint, place bigint, length bigint, anchor bigint, piece binary") if whole else found.mapInArrow(windows, PIECE)
@@ -239,7 +248,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text", id: st
     removed = [
         later_copies(shared, firsts),
         matched(cut_out(texts, mixed.where(F.col("words") <= SHARD_WORDS), window, whole=True), window),
-        later_copies(single, first_copies(single))]
+        later_copies(single, first_copies(single.where("anchor IS NOT NULL"))),
+        single.where("anchor IS NULL").select("doc", "place", "length")]
     stretches = reduce(DataFrame.unionByName, removed).groupBy("doc", F.shiftright("place", 32).alias("version")).agg(
         F.collect_list(F.struct(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).alias("start"), "length")).alias("stretches"))
 
