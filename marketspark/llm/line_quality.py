@@ -79,13 +79,15 @@ def line_passes(line: Column) -> Column:
 
 def judge_documents(
     docs: DataFrame, text: str = "text", min_words: int = 50, max_repeat_percent: int = 50,
-    min_kept_percent: int = 60,
+    min_kept_percent: int = 60, by_script: bool = False,
 ) -> DataFrame:
     """``docs`` with counts, the cleaned text and the verdict of each document.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``,
     ``base_failed``, ``clean_text`` and ``kept``; input columns of these names are
-    replaced. Lines are parted by line feeds. Repeated rows are judged alike.
+    replaced. Lines are parted by line feeds. Repeated rows are judged alike. ``n_words`` counts
+    what spaces part; with ``by_script`` two letters of a script without spaces also count as a
+    word towards ``min_words``, so that texts in any language can pass.
     """
     whole = F.coalesce(docs[text], F.lit(""))
     lines = F.split(whole, "\n")
@@ -101,7 +103,8 @@ def judge_documents(
         "clean_text": F.array_join(F.filter(lines, line_passes), "\n"),
     })
     out = out.withColumns({n: F.col(f"n_words.{n}") for n in ("word_chars", "n_repeat_words", "n_words")})
-    failed = (F.col("n_words") < min_words) | (
+    unspaced = F.floor(F.regexp_count(whole, F.lit(f"[{UNSPACED}]")) / 2) if by_script else F.lit(0)
+    failed = (F.col("n_words") + unspaced < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     enough = F.length("clean_text") * 100 >= F.length(whole) * min_kept_percent
     return out.withColumns({"base_failed": failed, "kept": ~failed & enough})

@@ -35,7 +35,7 @@ INLINE = frozenset(
     "span strike strong sub sup time tt u var wbr".split())
 #: Elements whose lines belong together; all within an article do.
 DIVISIONS = frozenset("div section".split())
-#: Names, in a class, id or role, of parts beside the main text, and words that may go with them.
+#: Words, in a class, id or role, that tell a part beside the main text, and words that may follow them.
 PARTS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promoted related share sharing "
@@ -43,6 +43,10 @@ PARTS = frozenset(
 PLACES = frozenset(
     "area articles bar block bottom box button buttons container content form global icons inner item items left links "
     "list main mobile outer overlay page posts primary right secondary section site slot text thread top unit wrap wrapper".split())
+#: A name with one of these tells what the part around has or lacks.
+OF_OTHERS = frozenset("no not with without has have is show hide enable disable".split())
+#: What a page's own header, not an article's, is named after.
+OF_PAGE = frozenset("header site page main top global".split())
 #: Parts that stay beside the main text even where they are longer.
 NEVER_MAIN = frozenset("nav footer aside button menu".split())
 REPLIES = re.compile(r"comment|disqus", re.I)
@@ -55,6 +59,17 @@ ENDED_BY = {
 PARAGRAPH = frozenset("p")
 
 
+def tells_part(name: str, in_article: bool) -> bool:
+    """Whether a name such as ``reader-comments`` or ``ad-300x250`` is that of a part beside the
+    main text: its last word tells, leaving out places and sizes."""
+    words = [w for w in re.split(r"[^a-z0-9]+", name) if w.isalpha()]
+    while words and words[-1] in PLACES:
+        words.pop()
+    if not words or not OF_OTHERS.isdisjoint(words):
+        return False
+    return words[-1] in PARTS or words[-1] == "header" and not in_article and OF_PAGE.issuperset(words)
+
+
 def beside(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element holds page furniture; an article's own header belongs to it."""
     if name in ASIDE:
@@ -63,8 +78,7 @@ def beside(name: str, attributes: str, in_article: bool) -> bool:
         return False
     for found in NAMES.findall(attributes):
         for whole in "".join(found).lower().split():
-            words = {w for w in re.split(r"[^a-z]+", whole) if w}
-            if not PARTS.isdisjoint(words) and words <= PARTS | PLACES:
+            if tells_part(whole, in_article):
                 return True
     return False
 
@@ -153,6 +167,7 @@ class Line(NamedTuple):
     text: str
     size: int
     home: int
+    in_article: bool = False
 
 
 GAP = [Line("", 0, -1)] * LINES
@@ -172,7 +187,7 @@ def lines_of(html: str) -> Iterator[Line]:
     def line() -> Iterator[Line]:
         nonlocal linked
         if text := " ".join(unescape("".join(parts)).split()):
-            yield Line(text, max(0, len(text) - linked), homes[-1][1])
+            yield Line(text, max(0, len(text) - linked), homes[-1][1], article_end > 0)
         parts.clear()
         linked = 0
 
@@ -222,14 +237,17 @@ def main_text(html: str | None) -> str:
     sums = [sum(line.size for line in lines[k:k + LINES]) for k in range(len(lines))]
     surge = min(SURGE, max(sums, default=0))  # a page of a few words begins at its densest lines
     kept, begun = [], False
-    whole, held = Counter(), Counter()
-    for line, ahead in zip(lines, sums):
+    whole, held, last = Counter(), Counter(), {}
+    for k, (line, ahead) in enumerate(zip(lines, sums)):
         begun = ahead > 0 and (begun or line.size > 0 and ahead >= surge)
         kept.append(begun)
         whole[line.home] += line.size
         held[line.home] += line.size * begun
-    return " ".join(line.text for line, keep in zip(lines, kept) if line.text and (
-        keep or line.size and 2 * held[line.home] > whole[line.home]))
+        if line.size and begun:
+            last[line.home] = k
+    # Lines of links stay in the midst of a text, not after it.
+    return " ".join(line.text for k, (line, keep) in enumerate(zip(lines, kept)) if line.text and (
+        keep or (line.size or line.in_article and k < last.get(line.home, 0)) and 2 * held[line.home] > whole[line.home]))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -75,10 +75,26 @@ def tokens_of(address: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(address), F.lit(TOKEN), F.lit(0)))
 
 
+def bucket(token: str, n: int) -> int:
+    """As ``pmod(xxhash64(token), n)`` in Spark."""
+    return int.from_bytes(xxhash.xxh64_digest(token, seed=42), "big", signed=True) % n
+
+
+def bucket_of(index: Column, token: Column, n: int) -> Column:
+    """The entries of an index of ``n`` buckets that may belong to ``token``: looking a token up
+    takes the same time however many entries there are."""
+    return index[F.pmod(F.xxhash64(token), F.lit(n)).cast("int")]
+
+
 def token_counts(addresses: DataFrame, address: Column, rules: list[UrlRule]) -> dict[str, int]:
     """In how many addresses each token of the rules occurs; a row per rule token at most."""
     known = sorted({t for r in rules for t in r.tokens})
-    found = F.array_intersect(tokens_of(address), F.from_json(F.lit(json.dumps(known)), "array<string>"))
+    n = 2 * len(known) + 1
+    slots: list[list[str]] = [[] for _ in range(n)]
+    for t in known:
+        slots[bucket(t, n)].append(t)
+    index = F.from_json(F.lit(json.dumps(slots)), "array<array<string>>")
+    found = F.filter(tokens_of(address), lambda t: F.array_contains(bucket_of(index, t, n), t))
     rows = addresses.select(F.explode(found).alias("token")).groupBy("token").count().collect()
     return {r["token"]: r["count"] for r in rows}
 
@@ -96,18 +112,16 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", default
     for r in rules:
         token = min(r.tokens, key=lambda t: (counts.get(t, 0), t), default="")
         filed[token].append({"token": token, "regex": r.regex, "rule": r.text, "verdict": r.verdict, "rank": -r.rank})
-    # An array of buckets finds a token's rules in constant time, however many rules there are.
     n = 2 * len(filed) + 1
     slots: list[list[dict]] = [[] for _ in range(n)]
     for token, entries in filed.items():
-        signed = int.from_bytes(xxhash.xxh64_digest(token, seed=42), "big", signed=True)  # as Spark's xxhash64
-        slots[signed % n] += entries
+        slots[bucket(token, n)] += entries
     index = F.from_json(F.lit(json.dumps(slots)), f"array<{CANDIDATES}>")
 
     def best(a: Column) -> Column:
         fetched = F.flatten(F.transform(
             F.concat(F.array(F.lit("")), tokens_of(a)),
-            lambda t: F.filter(index[F.pmod(F.xxhash64(t), F.lit(n)).cast("int")], lambda c: c["token"] == t)))
+            lambda t: F.filter(bucket_of(index, t, n), lambda c: c["token"] == t)))
         matching = F.filter(fetched, lambda c: F.regexp_like(a, c["regex"]))
         return F.array_min(F.transform(matching, lambda c: F.struct(c["rank"], c["rule"], c["verdict"])))
 

@@ -83,6 +83,19 @@ def test_parts_beside_the_text_take_nothing_else_along(html, want):
     assert main_text(html) == want
 
 
+@pytest.mark.parametrize("name", [
+    "header", "site-header", "reader-comments", "user-comments", "post-comments", "comments-area", "ad-300x250", "google-ad", "related-links"])
+def test_the_telling_word_of_a_name_counts(name):
+    aside = f"<div class='{name}'><p>Nothing that a reader of the story came for, at some length.</p></div>"
+    assert main_text(f"{aside}<div>{ARTICLE}</div>{aside}") == WANT
+
+
+def test_an_article_keeps_its_own_header_and_links():
+    links = "".join(f"<li><a href=/{k}>Source {k}</a></li>" for k in range(4))
+    page = f"<article><div class='article-header'><h1>Head</h1></div>{ARTICLE}<ul>{links}</ul>{ARTICLE}</article>"
+    assert main_text(page) == f"Head {WANT} Source 0 Source 1 Source 2 Source 3 {WANT}"
+
+
 def test_short_passages_between_adverts_stay():
     advert = "<div class=ad><p>Buy this.</p></div>"
     assert main_text(f"<div>{ARTICLE}{advert}<p>Then.</p>{advert}<p>The end.</p></div><div>Imprint</div>") == f"{WANT} Then. The end."

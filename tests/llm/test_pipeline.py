@@ -58,3 +58,12 @@ def test_stages_take_effect(spark, scratch_dir):
     assert set(ids[4]) <= set(ids[3]) and max(ids[4].count(i) for i in ids[4]) == 2
     pieces = corpus_pipeline.run(spark, scratch_dir)
     assert {p.doc_id for p in pieces.select("doc_id").distinct().collect()} == set(ids[4])
+
+
+def test_texts_in_scripts_without_spaces_stay(spark):
+    r = random.Random(5)
+    letters = {"zh": (0x4E00, 0x9FA5, "。"), "ja": (0x3041, 0x3096, "。"), "th": (0x0E01, 0x0E2E, " ")}
+    text = lambda first, last, end: "".join("".join(chr(r.randint(first, last)) for _ in range(40)) + end for _ in range(30))
+    rows = [(k, text(*letters[lang]), lang, "s", 0, "", "") for k, lang in enumerate(letters)] + [(9, "一二三。", "zh", "s", 0, "", "")]
+    kept = corpus_pipeline.drop_poor_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(d.lang for d in kept.collect()) == ["ja", "th", "zh"]
