@@ -32,7 +32,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Null and empty texts fail. Repeated rows are judged alike.
     """
-    judged = judge_documents(set_aside(docs)).where("kept")
+    judged = judge_documents(set_aside(docs), by_script=True).where("kept")
     clean = judged.select("doc_id", F.col("clean_text").alias("text"), "rest.*")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
