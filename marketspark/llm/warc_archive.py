@@ -17,6 +17,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketspark.llm.columns import free_name
+from marketspark.llm.exact_copies import mark_suspects
+
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 END = "\r\n\r\n"
 #: Payloads of fewer bytes are stored again: a revisit header would be longer.
@@ -32,17 +35,17 @@ def resolve_revisits(pages: DataFrame, payload: str, id: str, least_bytes: int =
     the smallest id with the same payload, null for that page itself and small payloads.
 
     A row repeated with the original's id is stored as a response too. Rows without id can
-    refer to others, but none refers to them.
+    refer to others, but none refers to them. Only payloads that may have a copy are shuffled.
     """
-    rows = pages.withColumns({
+    names = [*pages.columns, "payload_bytes", "payload_digest"]
+    maybe = free_name([*names, "refers_to", "shared"], "maybe")
+    rows = mark_suspects(pages, F.col(payload), maybe).withColumns({
         "payload_bytes": F.octet_length(payload).cast("long"), "payload_digest": F.sha2(payload, 256)})
-    # Small payloads never refer to others: a key of their own keeps them spread out.
-    key = F.when(F.col("payload_bytes") >= least_bytes, F.col("payload_digest")).otherwise(
-        F.concat(F.lit("id "), F.col(id).cast("string")))
-    originals = rows.where(F.col("payload_bytes") >= least_bytes).groupBy(
-        F.col("payload_digest").alias("shared")).agg(F.min(id).alias("refers_to"))
-    return rows.withColumn("own", key).join(originals, F.col("own") == F.col("shared"), "left").withColumn(
-        "refers_to", F.when(~F.col("refers_to").eqNullSafe(F.col(id)), F.col("refers_to"))).drop("own", "shared")
+    able = F.col(maybe) & (F.col("payload_bytes") >= least_bytes)
+    originals = rows.where(able).groupBy(F.col("payload_digest").alias("shared")).agg(F.min(id).alias("refers_to"))
+    copies = rows.where(able).join(originals, F.col("payload_digest") == F.col("shared"), "left").select(
+        *names, F.when(~F.col("refers_to").eqNullSafe(F.col(id)), F.col("refers_to")).alias("refers_to"))
+    return copies.unionByName(rows.where(~able).select(*names, F.lit(None).cast(pages.schema[id].dataType).alias("refers_to")))
 
 
 def write_archive(
@@ -62,11 +65,12 @@ def write_archive(
     rows = resolve_revisits(narrow, "payload", "id")
     revisit = F.col("refers_to").isNotNull()
     body = F.when(revisit, F.lit("")).otherwise(F.col("payload"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     fields: list[Column] = [
         F.concat(F.lit(record_mark(archive)), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(">")),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Target-URI: "), F.regexp_replace("url", r"[\r\n]+", " ")),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.concat(F.lit("WARC-Payload-Digest: sha256:"), F.col("payload_digest")),
         F.when(revisit, F.concat(F.lit(f"WARC-Profile: {PROFILE}\r\nWARC-Refers-To: <urn:uuid:{archive}#"),
                                  F.col("refers_to").cast("string"), F.lit(">"))),
