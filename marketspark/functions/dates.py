@@ -37,8 +37,10 @@ def epoch_to_date(value: Column | str, unit: str = "ms") -> Column:
     NULL for NaN and for days outside the years 1 to 9999, which no date can hold.
     """
     per_day = {"ms": _MILLIS_PER_DAY, "s": _SECONDS_PER_DAY}[unit]
-    days = _col(value) / F.lit(per_day)
-    return F.when((days >= _FIRST_DAY) & (days < _LAST_DAY + 1), F.date_from_unix_date(F.floor(days).cast("int")))
+    # Within an array the number is read once, however costly its expression.
+    date = lambda days: F.when(
+        (days >= _FIRST_DAY) & (days < _LAST_DAY + 1), F.date_from_unix_date(F.floor(days).cast("int")))
+    return F.transform(F.array(_col(value) / F.lit(per_day)), date)[0]
 
 
 def parse_date(text: Column | str, style: str = "any") -> Column:

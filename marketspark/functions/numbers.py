@@ -26,8 +26,11 @@ def parse_decimal(text: Column | str, pattern: str = DECIMAL_TEXT) -> Column:
     """Read decimal text as a double; anything else is NULL: NaN, infinities, exponents, and
     more digits than a double can hold."""
     t = _col(text)
-    number = F.when(t.rlike(pattern), t.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = t.try_cast("double")
+    finite = F.abs(number) < float("inf")
+    if pattern == DECIMAL_TEXT:  # so few digits always fit, which spares reading them twice
+        finite = (F.length(t) < 309) | finite
+    return F.when(t.rlike(pattern) & finite, number)
 
 
 def parse_stored(text: Column | str) -> Column:
