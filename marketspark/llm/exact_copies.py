@@ -6,8 +6,8 @@ values that two or more documents share and marks them in a bit table of fixed s
 which is broadcast. A marked bit may be due to another value, which costs a needless
 hash but never a wrong result; the last step compares full hashes.
 
-Groups are aggregated before the shuffle and joined back by hash, so one text may make up
-any share of the rows.
+Groups are aggregated before the shuffle. Rows meet their group's figures by hash and by the
+part of the group that their id falls into, so one text may make up any share of the rows.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from marketspark.llm.columns import free_name
 #: Bits of a table of shared values: 2 ** 22 bits are at most 65,536 rows of 64 bits.
 TABLE_BITS = 22
 PREFIX = 256
+#: Parts that the rows of one text are dealt into.
+PARTS = 64
 
 
 def mark_shared(docs: DataFrame, value: Column, maybe: str) -> DataFrame:
@@ -67,15 +69,20 @@ def mark_exact_copies(docs: DataFrame, text: str = "text", id: str = "doc_id") -
     stays only where no copy has one; its ``keep_id`` is null then.
     """
     names = docs.columns
-    maybe, key = free_name(names, "maybe"), free_name(names, "key")
+    maybe, key, part = free_name(names, "maybe"), free_name(names, "key"), free_name(names, "part")
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = mark_suspects(docs.drop("keep_id", "group_size", "kept"), whole, maybe)
     # A row that can't have a copy gets a key of its own, so that such rows spread evenly.
     rows = rows.withColumn(key, F.when(F.col(maybe), F.sha2(whole, 256)).otherwise(
         F.concat(F.lit("id "), F.coalesce(F.col(id), F.xxhash64(whole)).cast("string"))))
-    groups = rows.where(F.col(maybe)).groupBy(F.col(key).alias("group_key")).agg(
+    rows = rows.withColumn(part, F.pmod(F.xxhash64(id), F.lit(PARTS)))
+    parts = rows.where(F.col(maybe)).groupBy(F.col(key).alias("group_key"), F.col(part).alias("group_part")).agg(
         F.max(id).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(groups, F.col(key) == F.col("group_key"), "left").withColumns({
+    groups = parts.groupBy("group_key").agg(
+        F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.collect_list("group_part").alias("parts")
+    ).select("group_key", "keep_id", "group_size", F.explode("parts").alias("group_part"))
+    own_part = (F.col(key) == F.col("group_key")) & (F.col(part) == F.col("group_part"))
+    return rows.join(groups, own_part, "left").withColumns({
         "keep_id": F.coalesce("keep_id", F.col(id)),
         "group_size": F.coalesce("group_size", F.lit(1)),
-    }).withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id))).drop(maybe, key, "group_key")
+    }).withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id))).drop(maybe, key, part, "group_key", "group_part")
