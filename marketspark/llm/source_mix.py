@@ -9,7 +9,8 @@ meets those of other groups in the next level of a reduction tree, until a sourc
 none left. So each source lands within one document of its target.
 
 All coin flips are hashes of the seed and the two documents: reruns agree. Groups are
-dealt by hash and bounded, so a source of any size spreads over the cluster.
+dealt by hash and bounded, so a source of any size spreads over the cluster. Rows alike in
+id, source and size are counted first and then numbered, so that they spread as well.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from marketspark.llm.columns import let
 #: Documents that one task passes the uncertain document along.
 GROUP = 256
 TRIES = 32
+CHUNK = 1 << 16
 #: Probabilities this near to 0 or 1 count as certain; far below a word of any document.
 CERTAIN = 1e-9
 
@@ -106,11 +108,15 @@ def mix_sources(
     often as its source's whole repeats. Null sources form a source of their own. Rows
     repeated with the same id are mixed as separate documents. Needs a checkpoint folder.
     """
-    narrow = docs.select(
-        docs[id].alias("doc"), docs[source].alias("source"),
-        F.coalesce(size, F.lit(0)).cast("long").alias("size")).checkpoint()
-    totals = narrow.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))
+    alike = docs.select(
+        docs[id].alias("id"), docs[source].alias("source"), F.coalesce(size, F.lit(0)).cast("long").alias("size")
+    ).groupBy("id", "source", "size").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    totals = alike.groupBy("source").agg(F.sum(F.col("size") * F.col("rows")).alias("source_size"), F.sum("rows").alias("n"))
+    # Numbered in chunks, so that no array grows with the rows that are alike.
+    chunks = alike.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1, F.lit(CHUNK).cast("long"))).alias("first"))
+    numbers = F.sequence("first", F.least(F.col("first") + CHUNK, F.col("rows")) - 1)
+    narrow = chunks.select("id", "source", "size", F.explode(numbers).alias("number")).select(
+        F.struct("id", "number").alias("doc"), "source", "size")
     targets = source_targets(totals, weights, budget_share, max_repeats)
     mean = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     whole = F.floor(mean + CERTAIN)
@@ -121,14 +127,15 @@ def mix_sources(
 
     parts = [rows.where("p = 0").select(*about, "size", "doc", "p")]
     open_rows, most = rows.where("p > 0"), totals.agg(F.max("n")).first()[0] or 0
+    # A source's last group gets the tries, at whatever level it comes to one.
+    settled_rows = F.when(F.col("n") == 1, settle_last(F.col("rows"), F.lit(seed))).otherwise(settle_group(F.col("rows"), F.lit(seed)))
     level = 0
     while most > 0:
         groups = F.ceil(F.col("n") / GROUP)
         dealt = F.pmod(F.xxhash64(F.lit(seed + level), "doc"), groups)
-        settle = settle_group if most > GROUP else settle_last
         settled = open_rows.groupBy(*about, groups.alias("n"), dealt.alias("dealt")).agg(
             F.sort_array(F.collect_list(F.struct("size", "doc", "p")), asc=False).alias("rows")
-        ).select(*about, "n", settle(F.col("rows"), F.lit(seed)).alias("x")).checkpoint()
+        ).select(*about, "n", settled_rows.alias("x")).checkpoint()
         parts.append(settled.select(*about, F.inline("x.settled")))
         open_rows = settled.select(*about, "x.left.*", "n")
         most = 0 if most <= GROUP else -(-most // GROUP)
@@ -138,5 +145,5 @@ def mix_sources(
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
-    return out.select(F.col("doc").alias(id), F.col("source").alias(source), "size", "source_size", "target",
+    return out.select(F.col("doc.id").alias(id), F.col("source").alias(source), "size", "source_size", "target",
                       (F.col("whole") + F.col("p")).cast("int").alias("copies"))

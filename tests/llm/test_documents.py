@@ -172,6 +172,16 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(docs.limit(0), F.col("n_chars"), [3, 1, 2]).count() == 0
 
 
+def test_mix_spreads_rows_without_ids_and_serves_small_sources(spark):
+    rows = [(None, None, None, "many", 100 + k % 3) for k in range(3000)]
+    rows += [(k, None, None, "few", 50 + 7 * k) for k in range(60)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA), F.col("n_chars"), [3, 5], budget_share=0.9).collect()
+    assert Counter((g.doc_id, g.size) for g in got) == Counter((r[0], r[4]) for r in rows)
+    for name in ("many", "few"):
+        own = [g for g in got if g.source == name]
+        assert abs(sum(g.size * g.copies for g in own) - own[0].target) <= 50, name
+
+
 def plain_spans(text):
     out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     out += [("ip", *m.span()) for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text) if all(int(p) <= 255 for p in m[0].split("."))]
