@@ -30,7 +30,7 @@ from marketspark.functions import (
 )
 from marketspark.operators import align, calendar, columns, dedup, filters, sets
 from marketspark.plans import (
-    audits, dashboard, history, maintenance, monitoring, panels, peers, premiums, refresh, spreads, upkeep)
+    audits, dashboard, history, maintenance, monitoring, panels, peers, premiums, refresh, regimes, spreads, upkeep)
 from marketspark.sources import bars as bar_source
 from marketspark.sources import csv as csv_source
 from marketspark.sources import html, pages, payloads as payload_source, tables, validation
@@ -704,6 +704,14 @@ def premium_episodes_job(spark, root):
     return spreads.premium_episodes(intraday_premium_job(spark, root))
 
 
+def premium_regimes_job(spark, root):
+    """The levels that the daily premium of every coin and of gold kept, and their shifts."""
+    coins = coin_premium_by_coin_job(spark, root).withColumnRenamed("coin", "asset")
+    gold = premiums.gold_premium_history(read(spark, root, "payloads"), read(spark, root, "bars"), history.START)
+    daily = coins.unionByName(gold.withColumn("asset", F.lit("GOLD")), allowMissingColumns=True)
+    return regimes.premium_regimes(daily.select("asset", "date", "premium_percent"))
+
+
 def coin_peers_job(spark, root):
     """For every coin, the five others whose daily returns follow its own most closely."""
     tables.work_root(spark)
