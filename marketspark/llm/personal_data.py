@@ -77,8 +77,8 @@ def find_spans(text: str) -> list[Span]:
     return spans
 
 
-def apart_from(spans: list[Span]) -> Callable[[re.Match[str]], bool]:
-    """Whether a match touches none of ``spans``."""
+def apart_from(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether the text between two places touches none of ``spans``."""
     starts, ends = [], []
     for _, start, end in sorted(spans, key=lambda s: s[1]):
         if ends and start < ends[-1]:
@@ -87,9 +87,9 @@ def apart_from(spans: list[Span]) -> Callable[[re.Match[str]], bool]:
             starts.append(start)
             ends.append(end)
 
-    def apart(m: re.Match[str]) -> bool:
-        before = bisect_left(starts, m.end())  # spans that start before the match ends
-        return not before or ends[before - 1] <= m.start()
+    def apart(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)  # spans that start before the place ends
+        return not before or ends[before - 1] <= start
 
     return apart
 
@@ -110,7 +110,7 @@ def surroundings(text: str, spans: list[Span]) -> Iterator[tuple[int, str]]:
         if m := SENTENCE_END.search(text, end, high):
             high = m.start()
         entity = signed(f"{kind} {text[start:end].lower()}")
-        met.update((entity, m[0].lower()) for a, b in ((low, start), (end, high)) for m in LETTERS.finditer(text, a, b) if outside(m))
+        met.update((entity, m[0].lower()) for a, b in ((low, start), (end, high)) for m in LETTERS.finditer(text, a, b) if outside(*m.span()))
     yield from met
 
 
@@ -175,13 +175,29 @@ def word_places(docs: DataFrame, words: DataFrame) -> DataFrame | None:
         find, f"id {docs.schema['id'].dataType.simpleString()}, copy bigint, word string, start bigint, end bigint")
 
 
+def add_terms(found: DataFrame) -> DataFrame:
+    """``id`` and ``spans`` with the ``terms`` that touch none of them added."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = batch.column(1).to_pylist()
+            for k, terms in enumerate(batch.column(2).to_pylist()):
+                if terms:
+                    apart = apart_from([tuple(s.values()) for s in merged[k]])
+                    merged[k] += [t for t in terms if apart(t["start"], t["end"])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, batch.column(1).type)], names=["id", "spans"])
+
+    return found.select("id", "spans", "terms").mapInArrow(add, f"id {found.schema['id'].dataType.simpleString()}, spans {SPAN_TYPE}")
+
+
 def personal_spans(
     docs: DataFrame, text: str = "text", id: str = "doc_id", evidence: int = 3, disclosure: float = 0.5, information: float = 0.75,
 ) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points; pattern matches by kind,
     then revealing terms, each by start) for every document.
 
-    Null text counts as empty. Repeated rows get the same spans. Needs a checkpoint folder.
+    Null text counts as empty. Repeated rows get the same spans; different texts that share an
+    id, or have none, each get their own. Needs a checkpoint folder.
     """
     rows = docs.select(docs[id].alias("id"), docs[text].alias("text"))
     found = pattern_spans(rows).checkpoint()
@@ -203,12 +219,10 @@ def personal_spans(
     given = F.log2(share) + most
     revealing = met.join(spread, "word").join(held, "entity").where(
         (share >= disclosure) & (given > 0) & (given >= information * most)).select("word").distinct()
-    terms = places.join(revealing, "word").groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
+    terms = places.join(revealing, "word").groupBy(F.col("id").alias("of"), F.col("copy").alias("of_copy")).agg(F.sort_array(F.collect_set(F.struct(
         F.lit(TERM).alias("kind"), "start", "end"))).alias("terms"))
-    apart = lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
-    added = F.filter(F.coalesce("terms", F.array().cast(SPAN_TYPE)), apart)
-    return found.join(terms.withColumnRenamed("id", "of"), F.col("id") == F.col("of"), "left").select(
-        F.col("id").alias(id), F.concat("spans", added).alias("spans"))
+    own = F.col("id").eqNullSafe(F.col("of")) & (F.col("copy") == F.col("of_copy"))
+    return add_terms(found.join(terms, own, "left")).select(F.col("id").alias(id), "spans")
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -224,6 +224,20 @@ def test_terms_that_reveal_a_person(spark):
         assert "Zebulon" not in (g.clean or "") and "@" not in (g.clean or "")
 
 
+def test_terms_are_found_beside_many_addresses_and_without_ids(spark):
+    # Made-up addresses and names; no text has an id.
+    lists = ["".join(f"Zebulon, Quill{n} zeb@example.org, u{n}x{k}@acme.com\n" for k in range(20 * n)) for n in range(1, 8)]
+    docs = spark.createDataFrame([(None, t) for t in lists + ["nothing to see", None]], "doc_id long, text string")
+    got = [r.spans for r in personal_spans(docs).collect()]
+    named = Counter()
+    for text in lists:
+        places = [(m.start(), m.end()) for m in re.finditer("Zebulon", text)]
+        named[tuple(places)] += 1
+        assert any(places == [(s.start, s.end) for s in spans if s.kind == "term" and text[s.start:s.end] == "Zebulon"]
+                   and len(spans) >= 3 * len(places) for spans in got)
+    assert len(got) == 9 and sum(not spans for spans in got) == 2
+
+
 def test_names_in_a_repeated_signature(spark):
     # Made-up people and addresses; every text ends with the same line, or names a frequent entity.
     r = random.Random(5)
