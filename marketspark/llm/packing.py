@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 from unicodedata import is_normalized
 
 import numpy as np
@@ -68,12 +67,6 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-@cache
-def word_ids(path: str) -> WordIds:
-    """One per Python worker, which keeps it from task to task."""
-    return WordIds(path)
-
-
 class Packer:
     """Windows of one task; ``done`` holds finished pieces until they are taken."""
 
@@ -177,7 +170,7 @@ def pack_documents(
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_ids(tokenizer)
+        encoder = WordIds(tokenizer)
         packer = Packer(window, TaskContext.get().partitionId() << 40)
         schema = pa.schema([(c.split()[0], pa.binary() if "binary" in c else pa.int64()) for c in SCHEMA.split(", ")])
 
