@@ -10,8 +10,9 @@ windows have equal anchors, and neighbouring windows mostly the same one: so a d
 into pieces, one for each stretch of windows with one anchor, and the pieces of an anchor are
 a shard. Most shards have a single piece and repeat nothing. Equal pieces count once, the
 later ones being repeats as a whole. Only different pieces of one anchor, as at the ends of
-copied passages, go through an automaton. Where they are too many for one, as around a phrase
-that everybody uses, their windows are compared by hash instead, each in a shard of its own.
+copied passages, and pieces that may repeat themselves go through an automaton. Where they are
+too many for one, as around a phrase that everybody uses, their windows are compared by hash
+instead, each in a shard of its own.
 """
 
 from __future__ import annotations
@@ -69,15 +70,22 @@ def least_of(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut(text: bytes, window: int) -> tuple[np.ndarray, ...]:
-    """Start, length, anchor and hash of every piece of a text, in words."""
+    """Start, length, anchor and hash of every piece of a text, in words, and whether the piece
+    may have a window twice."""
     words, group = word_hashes(text), window * 2 // 5
     if len(words) < window:
-        return (np.zeros(0, np.int64),) * 4
+        return *(np.zeros(0, np.int64),) * 4, np.zeros(0, bool)
     at = np.arange(len(words) - group + 1)
-    anchors = least_of(stretch_hashes(words, at, at + group, FACTORS[1]), window - group + 1)
+    groups, reach = stretch_hashes(words, at, at + group, FACTORS[1]), window - group
+    anchors = least_of(groups, reach + 1)
     starts = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1))
     ends = np.append(starts[1:], len(anchors)) + window - 1
-    return starts, ends - starts, anchors[starts].view(np.int64), stretch_hashes(words, starts, ends, FACTORS[1]).view(np.int64)
+    # Equal windows begin with equal groups; those further apart than ``reach`` need a long piece.
+    n, again = len(anchors), np.zeros(len(anchors), bool)
+    for distance in range(1, reach + 1):
+        again |= groups[:n] == groups[distance:distance + n]
+    again = np.logical_or.reduceat(again, starts) | (ends - starts > window + reach)
+    return starts, ends - starts, anchors[starts].view(np.int64), stretch_hashes(words, starts, ends, FACTORS[1]).view(np.int64), again
 
 
 def cut_documents(texts: DataFrame, window: int) -> DataFrame:
@@ -90,9 +98,9 @@ def cut_documents(texts: DataFrame, window: int) -> DataFrame:
             n = [len(f[0]) for f in found]
             starts, *rest = (np.concatenate(x) for x in zip(*found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (np.repeat(docs, n), np.repeat(versions << 32, n) + starts, *rest)], names=["doc", "place", "length", "anchor", "print"])
+                [pa.array(x) for x in (np.repeat(docs, n), np.repeat(versions << 32, n) + starts, *rest)], names=["doc", "place", "length", "anchor", "print", "again"])
 
-    return texts.mapInArrow(pieces, PIECE)
+    return texts.select("doc", "version", "text").mapInArrow(pieces, f"{PIECE}, again boolean")
 
 
 class Automaton:
@@ -157,8 +165,9 @@ def later_copies(pieces: DataFrame, firsts: DataFrame) -> DataFrame:
     return copies.where(F.struct("doc", "place") != F.col("first")).select("doc", "place", "length")
 
 
-def first_copies(pieces: DataFrame) -> DataFrame:
-    return pieces.groupBy("anchor", "print", "length").agg(F.min(F.struct("doc", "place")).alias("first"))
+def first_copies(pieces: DataFrame, *same: str) -> DataFrame:
+    """The first of equal pieces, with the columns ``same`` that equal pieces share."""
+    return pieces.groupBy("anchor", "print", "length", *same).agg(F.min(F.struct("doc", "place")).alias("first"))
 
 
 def cut_out(texts: DataFrame, wanted: DataFrame, window: int, whole: bool) -> DataFrame:
@@ -232,17 +241,16 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text", id: st
     spark = docs.sparkSession
     whole = F.coalesce(docs[text], F.lit(""))
     texts = docs.select(
-        F.coalesce(docs[id].cast("long"), F.lit(NO_ID)).alias("doc"), F.pmod(F.xxhash64(whole), F.lit(1 << 30)).alias("version"), whole.alias("text"))
+        F.coalesce(docs[id].cast("long"), F.lit(NO_ID)).alias("doc"), F.pmod(F.xxhash64(whole), F.lit(1 << 30)).alias("version"), whole.alias("text"),
+        docs[id].cast("long").alias("id"))
     pieces = cut_documents(texts, window)
-    # A piece of twice as many windows as an anchor can serve once repeats its anchor itself.
-    long = window + window - window * 2 // 5
-    busy = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest")).where((F.col("n") > 1) | (F.col("longest") > long))
+    busy = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
     path = f"{work_root(spark)}/repeated-text-{uuid.uuid4()}"
     pieces.join(busy, "anchor", "left_semi").write.parquet(f"{path}/pieces")
     shared = spark.read.parquet(f"{path}/pieces")
-    first_copies(shared).write.parquet(f"{path}/firsts")
+    first_copies(shared, "again").write.parquet(f"{path}/firsts")
     firsts = spark.read.parquet(f"{path}/firsts")
-    shards = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("words")).where((F.col("n") > 1) | (F.col("words") > long))
+    shards = firsts.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("words"), F.max("again").alias("again")).where("n > 1 or again")
     mixed = firsts.join(shards, "anchor").select("anchor", "first.doc", "first.place", "length", "words")
     single = cut_out(texts, mixed.where(F.col("words") > SHARD_WORDS), window, whole=False)
     removed = [
@@ -267,9 +275,9 @@ def remove_repeats(docs: DataFrame, window: int = 20, text: str = "text", id: st
                 rows.append((n, n - len(words), b" ".join(words)))
             n, removed, kept = zip(*rows) if rows else ([], [], [])
             yield pa.RecordBatch.from_arrays([
-                batch["doc"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
-                names=["doc", "n_words", "n_removed", "kept"])
+                batch["id"], pa.array(n, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
+                names=["id", "n_words", "n_removed", "kept"])
 
-    kept = texts.join(stretches, ["doc", "version"], "left").select("doc", "text", "stretches").mapInArrow(
-        keep, "doc bigint, n_words bigint, n_removed bigint, kept string")
-    return kept.select(F.when(F.col("doc") != NO_ID, F.col("doc")).alias(id), "n_words", "n_removed", "kept")
+    kept = texts.join(stretches, ["doc", "version"], "left").select("id", "text", "stretches").mapInArrow(
+        keep, "id bigint, n_words bigint, n_removed bigint, kept string")
+    return kept.withColumnRenamed("id", id)

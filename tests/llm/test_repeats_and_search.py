@@ -66,6 +66,18 @@ def test_repeats_go_but_for_the_first(spark, monkeypatch, most_words):
     assert sum(w[1] for w in want) > 5000
 
 
+def test_short_texts_that_repeat_themselves(spark):
+    """Each made-up text has words of its own, so nothing but itself can show its repeats."""
+    texts = [" ".join(f"t{n}p{period}w{k % period}" for k in range(n)) for n in range(19, 48) for period in range(1, 28)]
+    got = remove_repeats(table(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_removed, r.kept) for r in got] == without_repeats(texts)
+
+
+def test_the_smallest_id_is_an_id(spark):
+    rows = [(-(1 << 63), "a b", "", ""), (1, "a b", "", "")]
+    assert sorted(r.doc_id for r in remove_repeats(spark.createDataFrame(rows, DOCS)).collect()) == [-(1 << 63), 1]
+
+
 def test_repeats_with_odd_ids_and_no_rows(spark):
     text = " ".join(f"w{k}" for k in range(30))
     rows = [(5, text, "", ""), (5, text, "", ""), (5, "other " + text, "", ""), (None, text, "", ""), (None, None, "", "")]
