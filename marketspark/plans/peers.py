@@ -78,9 +78,13 @@ def coin_peers(prices: DataFrame, n: int = 5, least_days: int = 90) -> DataFrame
     own = F.pmod(F.xxhash64("asset"), F.lit(blocks))
     dealt = series.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("met"))
     left = dealt.withColumnsRenamed({"own": "a", "met": "b"}).groupBy("a", "b")
-    right = dealt.withColumnsRenamed({"own": "b", "met": "a"}).groupBy("a", "b")
+    # Names of its own keep the right side's columns apart from the left's: Spark else drops them
+    # where the result is only counted.
+    names = {"asset": "other_asset", "days": "other_days", "returns": "other_returns"}
+    right = dealt.withColumnsRenamed({"own": "b", "met": "a", **names}).groupBy("a", "b")
 
     def compare(own: pd.DataFrame, other: pd.DataFrame) -> pd.DataFrame:
+        other = other.rename(columns={new: old for old, new in names.items()})
         rows = closest(own, other, n, least_days) if len(own) and len(other) else []
         return pd.DataFrame(rows, columns=["asset", "peer", "common_days", "correlation"])
 

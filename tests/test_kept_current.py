@@ -141,7 +141,9 @@ def test_peers_rank_ties_and_leave_out_constant_returns(spark):
     series = {"a": walk, "b": [2 * w for w in walk], "c": [4 * w for w in walk], "flat": [5.0] * 100, "short": walk[:50],
               "other": [random.uniform(1, 2) for _ in days]}
     rows = [(asset, day, price) for asset, prices in series.items() for day, price in zip(days, prices)]
-    got = rows_of(coin_peers(spark.createDataFrame(rows, "asset string, date date, price double")).where("rank <= 2"))
+    peers = coin_peers(spark.createDataFrame(rows, "asset string, date date, price double"))
+    assert peers.count() == len(peers.collect())
+    got = rows_of(peers.where("rank <= 2"))
     assert [(r[0], r[1], r[2], r[3]) for r in got if r[0] != "other"] == [
         ("a", 1, "b", 99), ("a", 2, "c", 99), ("b", 1, "a", 99), ("b", 2, "c", 99), ("c", 1, "a", 99), ("c", 2, "b", 99)]
     assert {r[4] for r in got if r[0] != "other"} == {1.0}
