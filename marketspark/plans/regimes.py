@@ -2,28 +2,81 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Noise that every series is taken to have, in percentage points: premiums that hardly
 #: move would else shift with each rounding.
 LEAST_NOISE = 0.05
-REGIMES = "asset string, regime int, started_on date, ended_on date, days int, level double, shift double"
 
 
-def noise_of(values: np.ndarray) -> float:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def median(values: Column) -> Column:
+    """The median of an array without nulls; null for an empty one."""
+    middle = lambda v: (F.get(v, F.floor((F.size(v) - 1) / 2).cast("int")) + F.get(v, F.floor(F.size(v) / 2).cast("int"))) / 2
+    return let(F.sort_array(values), middle)
+
+
+def noise_of(values: Column) -> Column:
     """Standard deviation around the level, from the median step between neighbours: shifts
     are rare steps, so they don't count as noise."""
-    steps = np.abs(np.diff(values))
-    return max(LEAST_NOISE, float(np.median(steps)) / (0.6745 * 2 ** 0.5)) if len(steps) else LEAST_NOISE
+    steps = F.transform(F.slice(values, 2, F.size(values)), lambda v, k: F.abs(v - values[k]))
+    return F.greatest(F.lit(LEAST_NOISE), median(steps) / (0.6745 * 2 ** 0.5))
 
 
-def without_spikes(values: pd.Series, noise: float) -> np.ndarray:
+def without_spikes(values: Column, noise: Column) -> Column:
     """``values``, held within five times the noise of the median of the week around them."""
-    around = values.rolling(7, center=True, min_periods=1).median()
-    return values.clip(around - 5 * noise, around + 5 * noise).to_numpy()
+
+    def held(value: Column, k: Column) -> Column:
+        first = F.greatest(k - 3, F.lit(0))
+        around = median(F.slice(values, first + 1, k + 4 - first))
+        return let(around, lambda m: F.greatest(F.least(value, m + 5 * noise), m - 5 * noise))
+
+    return F.transform(values, held)
+
+
+def running_sums(values: Column) -> Column:
+    """Sums of the first 0, 1, 2 ... values."""
+    return F.aggregate(values, F.array(F.lit(0.0)), lambda sums, v: F.array_append(sums, F.element_at(sums, -1) + v))
+
+
+def level_starts(values: Column, penalty: Column, least_days: int) -> Column:
+    """``split_levels`` for a column of arrays."""
+    n = F.size(values)
+
+    def cuts(total: Column, squares: Column) -> Column:
+        """For every number of values, where their last segment starts."""
+
+        def extend(found: Column, end: Column) -> Column:
+            def cost(cost: Column, start: Column) -> Column:
+                gone = total[end] - total[start]
+                return cost + squares[end] - squares[start] - gone * gone / (end - start) + penalty
+
+            # Nothing starts within ``least_days`` but the first segment.
+            able = F.slice(found["costs"], 1, F.greatest(F.lit(1), end - least_days + 1))
+            costs = F.when(end < F.least(n, F.lit(least_days)), F.array(F.lit(float("inf")))).otherwise(F.transform(able, cost))
+            return let(costs, lambda c: let(F.array_min(c), lambda least: F.struct(
+                F.array_append(found["costs"], least).alias("costs"),
+                F.array_append(found["starts"], F.array_position(c, least).cast("int") - 1).alias("starts"))))
+
+        first = F.struct(F.array(F.lit(0.0)).alias("costs"), F.array(F.lit(0)).alias("starts"))
+        return F.aggregate(F.sequence(F.lit(1), n), first, extend, lambda found: found["starts"])
+
+    def back(found: Column) -> Column:
+        before = lambda starts, _: F.when(starts[0] > 0, F.array_prepend(starts, found[starts[0]])).otherwise(starts)
+        return F.aggregate(found, F.array(F.element_at(found, -1)), before)
+
+    mean = F.aggregate(values, F.lit(0.0), lambda a, v: a + v) / n
+    centred = let(mean, lambda m: F.transform(values, lambda v: v - m))
+    return let(centred, lambda c: let(running_sums(c), lambda total: let(
+        running_sums(F.transform(c, lambda v: v * v)), lambda squares: let(cuts(total, squares), back))))
 
 
 def split_levels(values: np.ndarray, penalty: float, least_days: int) -> list[int]:
@@ -31,7 +84,8 @@ def split_levels(values: np.ndarray, penalty: float, least_days: int) -> list[in
     mean plus ``penalty`` for each segment are least in sum.
 
     Each segment has at least ``least_days`` values; shorter series are one segment. Of equal
-    sums, the one with the longest last segment counts.
+    sums, the one with the longest last segment counts. This is for a single series in memory;
+    ``level_starts`` does the same for a column.
     """
     n = len(values)
     centred = values - values.mean()
@@ -64,17 +118,23 @@ def premium_regimes(premiums: DataFrame, least_days: int = 14, strictness: float
     days = premiums.where(finite & F.col("date").isNotNull()).groupBy("asset", "date").agg(
         F.avg("premium_percent").alias("premium_percent"))
 
-    def regimes(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("date", ignore_index=True)
-        values = rows["premium_percent"]
-        noise = noise_of(values.to_numpy())
-        penalty = strictness * noise ** 2 * np.log(len(values) + 1)
-        starts = split_levels(without_spikes(values, noise), penalty, least_days)
-        ends = [*starts[1:], len(values)]
-        levels = pd.Series([values[a:b].median() for a, b in zip(starts, ends)])
-        return pd.DataFrame({
-            "asset": rows["asset"][0], "regime": range(1, len(starts) + 1), "started_on": rows["date"][starts].to_numpy(),
-            "ended_on": rows["date"][[b - 1 for b in ends]].to_numpy(), "days": [b - a for a, b in zip(starts, ends)],
-            "level": levels, "shift": levels.diff()})
-
-    return days.groupBy("asset").applyInPandas(regimes, REGIMES)
+    rows = F.sort_array(F.collect_list(F.struct("date", "premium_percent")))
+
+    def starts(values: Column) -> Column:
+        penalty = lambda noise: strictness * noise * noise * F.log(F.size(values) + F.lit(1))
+        return let(noise_of(values), lambda noise: let(without_spikes(values, noise), lambda calm: let(
+            penalty(noise), lambda p: level_starts(calm, p, least_days))))
+
+    def regimes(rows: Column, starts: Column) -> Column:
+        def regime(start: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(starts, k + 1), F.size(rows))
+            return let(F.slice(rows, start + 1, end - start), lambda own: F.struct(
+                (k + 1).alias("regime"), own[0]["date"].alias("started_on"), F.element_at(own, -1)["date"].alias("ended_on"),
+                F.size(own).alias("days"), median(own["premium_percent"]).alias("level")))
+
+        return F.transform(starts, regime)
+
+    found = days.groupBy("asset").agg(rows.alias("rows")).select("asset", let(F.col("rows"), lambda rows: let(
+        let(rows["premium_percent"], starts), lambda starts: let(regimes(rows, starts), lambda found: F.transform(
+            found, lambda r, k: r.withField("shift", r["level"] - F.get(found, k - 1)["level"]))))).alias("found"))
+    return found.select("asset", F.inline("found"))

@@ -5,8 +5,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from marketspark.plans.regimes import premium_regimes, split_levels
+from marketspark.plans.regimes import level_starts, premium_regimes, split_levels
 
 DAY = dt.date(2024, 1, 1)
 
@@ -29,6 +30,15 @@ def test_cuts_equal_the_best_of_all_cuts(seed):
     assert cost(values, got, penalty) == pytest.approx(min(cost(values, c, penalty) for c in every))
 
 
+@pytest.mark.parametrize("least", [1, 3, 14])
+def test_columns_are_cut_like_single_series(spark, least):
+    r = np.random.default_rng(least)
+    series = [np.repeat(r.normal(0, 3, n), r.integers(1, 30, n))[:n] + r.normal(0, 0.5, n) for n in range(1, 60)]
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(series)], "k int, v array<double>")
+    got = rows.select("k", level_starts(F.col("v"), F.lit(2.0), least).alias("starts")).orderBy("k").collect()
+    assert [g.starts for g in got] == [split_levels(v, 2.0, least) for v in series]
+
+
 def test_planted_shifts_are_found(spark):
     r = np.random.default_rng(5)
     levels = [(0, 400, 1.0), (400, 430, 9.0), (430, 1500, 2.5)]
